@@ -69,6 +69,12 @@ def daily_parquet_export(
     return spark.read.parquet(path)
 
 
+DAILY_PARQUET_EXPORT_SQL = """
+SELECT * FROM bookings
+WHERE updated_at >= TIMESTAMP '2024-04-10 00:00:00' AND updated_at < TIMESTAMP '2024-04-11 00:00:00'
+"""
+
+
 def daily_accounts_parquet_export(
     spark: SparkSession,
     tables_dir: str,
