@@ -26,6 +26,15 @@ DATE_PATTERN = "yyyy-MM-dd"
 # Read-side token for NULL that cannot occur in data, so a quoted empty
 # field reads as the empty string while a bare empty field reads as NULL.
 READ_NULL_TOKEN = "\u0000\u0001null\u0001\u0000"
+# A one-column record holding NULL would be an empty line, which readers
+# skip; one-column exports write NULL as this token instead (so the text
+# \N itself cannot be told from NULL there).
+SINGLE_COLUMN_NULL = "\\N"
+
+
+def null_text(schema: T.StructType) -> str:
+    """How NULL is written for ``schema``: empty, or a token for one column."""
+    return SINGLE_COLUMN_NULL if len(schema.fields) == 1 else ""
 
 UNEXPORTABLE = (T.StructType, T.ArrayType, T.MapType)
 
@@ -64,7 +73,7 @@ def _text_of(col: Column, dtype: T.DataType) -> Column:
     return col.cast("string")
 
 
-def field_expr(col: Column, dtype: T.DataType, sep: str = ",") -> Column:
+def field_expr(col: Column, dtype: T.DataType, sep: str = ",", null: str = "") -> Column:
     """One CSV field: quoted when needed, NULL as empty, empty as ``""``."""
     text = _text_of(col, dtype)
     needs_quotes = (
@@ -77,13 +86,14 @@ def field_expr(col: Column, dtype: T.DataType, sep: str = ",") -> Column:
         | (text == F.lit(""))
     )
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(text)
+    return F.when(text.isNull(), F.lit(null)).when(needs_quotes, quoted).otherwise(text)
 
 
 def record_expr(schema: T.StructType, sep: str = ",") -> Column:
     """The whole record (without line separator) for a row of ``schema``."""
     check_exportable(schema)
-    fields = [field_expr(F.col(f"`{f.name}`"), f.dataType, sep) for f in schema.fields]
+    null = null_text(schema)
+    fields = [field_expr(F.col(f"`{f.name}`"), f.dataType, sep, null) for f in schema.fields]
     return F.concat_ws(sep, *fields)
 
 
@@ -98,7 +108,7 @@ def header_line(schema: T.StructType, sep: str = ",") -> str:
     return sep.join(q(f.name) for f in schema.fields)
 
 
-def read_options(sep: str = ",", header: bool = True) -> dict:
+def read_options(sep: str = ",", header: bool = True, schema: T.StructType | None = None) -> dict:
     """Reader options that read this dialect back exactly."""
     return {
         "header": header,
@@ -107,7 +117,7 @@ def read_options(sep: str = ",", header: bool = True) -> dict:
         "escape": '"',
         "multiLine": True,
         "mode": "FAILFAST",
-        "nullValue": READ_NULL_TOKEN,
+        "nullValue": SINGLE_COLUMN_NULL if schema is not None and len(schema.fields) == 1 else READ_NULL_TOKEN,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "timestampNTZFormat": TIMESTAMP_NTZ_PATTERN,

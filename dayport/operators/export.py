@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dayport import fs
 from dayport.functions import csvtext
@@ -27,6 +28,8 @@ FIVE_GB = 5 * 10**9
 # Above this many input partitions the partition-offset table is joined
 # normally instead of being broadcast.
 _BROADCAST_OFFSET_ROWS = 200_000
+# Group name of a single-folder export.
+_ONE_GROUP = "all"
 
 
 class RecordTooLargeError(ValueError):
@@ -69,115 +72,226 @@ class CsvFile:
     bytes: int
 
 
-def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataFrame, int]:
+def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataFrame, dict]:
     """Give each staged record a file number so no file exceeds ``cap``.
 
-    Records are ordered by their row id (partition, then position).  A
-    record's start offset is the bytes of all records before it; records
-    whose start offsets fall in the same window of ``budget`` bytes share
-    a file, which bounds each file by ``header + budget + max_width - 1``.
+    Records of one group (column ``_grp``) are ordered by their row id
+    (input partition, then position).  A record's start offset is the bytes
+    of all records of its group before it; records whose start offsets fall
+    in the same window of ``budget`` bytes share a file, which bounds each
+    file by ``header + budget + max_width - 1 = cap``.  Only one row per
+    (group, input partition) is collected on the driver.
     """
     spark = staged.sparkSession
     pid = F.shiftright(F.col("_rid"), 33)
     totals = (
-        staged.groupBy(pid.alias("_pid"))
+        staged.groupBy("_grp", pid.alias("_pid"))
         .agg(F.sum("_width").alias("bytes"), F.max("_width").alias("maxw"))
         .collect()
     )
     if not totals:
-        return staged.withColumn("_file", F.lit(0).cast("long")), 1
+        return staged.withColumn("_file", F.lit(0).cast("long")), {}
     max_width = max(r.maxw for r in totals)
-    total = sum(r.bytes for r in totals)
     if header_bytes + max_width > cap:
         raise RecordTooLargeError(
             f"a record of {max_width} bytes plus a {header_bytes}-byte header exceeds the {cap}-byte cap"
         )
-    if header_bytes + total <= cap:
-        return staged.withColumn("_file", F.lit(0).cast("long")), 1
     budget = cap - header_bytes - max_width + 1
-    base_rows, running = [], 0
-    for r in sorted(totals, key=lambda r: r._pid):
-        base_rows.append((int(r._pid), running))
-        running += int(r.bytes)
-    bases = spark.createDataFrame(base_rows, "_pid long, _base long")
+    base_rows, files_per_group, running = [], {}, {}
+    for r in sorted(totals, key=lambda r: (r._grp, r._pid)):
+        start = running.get(r._grp, 0)
+        base_rows.append((r._grp, int(r._pid), start))
+        running[r._grp] = start + int(r.bytes)
+    single = set()
+    for grp, total in running.items():
+        if header_bytes + total <= cap:
+            single.add(grp)
+            files_per_group[grp] = 1
+        else:
+            files_per_group[grp] = int(math.floor((total - 1) / budget)) + 1
+    bases = spark.createDataFrame(base_rows, "_grp string, _pid long, _base long")
     if len(base_rows) <= _BROADCAST_OFFSET_ROWS:
         bases = F.broadcast(bases)
-    w = Window.partitionBy("_pid").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
-    with_start = (
+    w = Window.partitionBy("_grp", "_pid").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("_base") + F.sum("_width").over(w) - F.col("_width")
+    file_no = F.floor(start / F.lit(budget)).cast("long")
+    if single:
+        file_no = F.when(F.col("_grp").isin(sorted(single)), F.lit(0).cast("long")).otherwise(file_no)
+    assigned = (
         staged.withColumn("_pid", pid)
-        .join(bases, "_pid")
-        .withColumn("_start", F.col("_base") + F.sum("_width").over(w) - F.col("_width"))
-        .withColumn("_file", F.floor(F.col("_start") / F.lit(budget)).cast("long"))
-        .drop("_pid", "_base", "_start")
+        .join(bases, ["_grp", "_pid"])
+        .withColumn("_file", file_no)
+        .drop("_pid", "_base")
     )
-    n_files = int(math.floor((total - 1) / budget)) + 1
-    return with_start, n_files
+    return assigned, files_per_group
 
 
-def write_capped_csv(
+def write_capped_csv_groups(
     df: DataFrame,
-    dest: str,
+    group_col: str | None,
+    dest_of: dict[str, str] | None,
+    dest: str | None = None,
     max_file_bytes: int = FIVE_GB,
     sep: str = ",",
     extension: str = "csv",
     header: bool = True,
-) -> list[CsvFile]:
-    """Write ``df`` as CSV files of at most ``max_file_bytes`` each.
-
-    Every file starts with the header and holds whole records.  Fails before
-    writing anything when the source has nested columns or when one record
-    plus the header exceeds the cap.  Replaces ``dest`` as a whole.
+    empty_groups: list[str] | None = None,
+) -> dict[str, list[CsvFile]]:
+    """Write each group of ``df`` as its own folder of size-capped CSV files.
+
+    With ``group_col=None`` the whole input is one group written to
+    ``dest``.  Otherwise ``dest_of`` maps each group value (as text) to its
+    folder.  All groups are rendered, sized and written in one pass; each
+    folder is then published on its own.  Every file starts with the header
+    and holds whole records; groups in ``empty_groups`` without rows (and a
+    single-folder export of an empty input) get one header-only file.
     """
     spark = df.sparkSession
-    csvtext.check_exportable(df.schema)
-    head = csvtext.header_line(df.schema, sep) if header else None
+    csvtext.check_exportable(df.drop(group_col).schema if group_col else df.schema)
+    data_schema = df.drop(group_col).schema if group_col else df.schema
+    head = csvtext.header_line(data_schema, sep) if header else None
     header_bytes = len(head.encode("utf-8")) + 1 if header else 0
+    grp = F.col(group_col).cast("string") if group_col else F.lit(_ONE_GROUP)
+    if group_col is None:
+        dest_of = {_ONE_GROUP: dest}
+        empty_groups = [_ONE_GROUP]
 
     # 1. Render records once and stage them, so every later pass sees the
     #    same rows with the same ids (and lineage is cut).
     rows_dir = new_run_dir(spark, "csv-records")
+    rendered = df.select(grp.alias("_grp"), csvtext.record_expr(data_schema, sep).alias("_record"))
     (
-        csvtext.with_record(df, sep)
-        .select("_record", "_width")
+        rendered.withColumn("_width", F.octet_length("_record").cast("long") + F.lit(1))
         .withColumn("_rid", F.monotonically_increasing_id())
         .write.parquet(rows_dir)
     )
     staged = spark.read.parquet(rows_dir)
 
-    # 2. File numbers from global byte offsets.
-    assigned, n_files = _assign_files(staged, max_file_bytes, header_bytes)
-
-    # 3. One task per file: the header row sorts first in each file.
-    lines = assigned.select(
-        F.col("_file"), F.lit(1).alias("_ord"), F.col("_record").alias("value")
-    )
+    # 2. File numbers from per-group byte offsets.
+    assigned, files_per_group = _assign_files(staged, max_file_bytes, header_bytes)
+    for g in empty_groups or []:
+        files_per_group.setdefault(g, 1)
+    unknown = set(files_per_group) - set(dest_of)
+    if unknown:
+        raise ValueError(f"no destination for groups {sorted(unknown)}")
+    n_files = sum(files_per_group.values())
+
+    # 3. One task per file; the header row sorts first in each file.
+    lines = assigned.select("_grp", "_file", F.lit(1).alias("_ord"), F.col("_record").alias("value"))
     if header:
-        heads = spark.range(n_files).select(
-            F.col("id").alias("_file"), F.lit(0).alias("_ord"), F.lit(head).alias("value")
+        heads = spark.createDataFrame(
+            [(g, k, 0, head) for g, n in sorted(files_per_group.items()) for k in range(n)],
+            "_grp string, _file long, _ord int, value string",
         )
         lines = lines.unionByName(heads)
-    staged_out = fs.staging_sibling(dest)
+    out_root = fs.staging_sibling(dest if group_col is None else next(iter(dest_of.values())))
     try:
         (
-            lines.repartition(n_files, "_file")
-            .sortWithinPartitions("_file", "_ord")
-            .select("_file", "value")
-            .write.partitionBy("_file")
+            lines.repartition(max(1, n_files), "_grp", "_file")
+            .sortWithinPartitions("_grp", "_file", "_ord")
+            .select("_grp", "_file", "value")
+            .write.partitionBy("_grp", "_file")
             .option("compression", "none")
-            .text(staged_out)
+            .option("maxRecordsPerFile", 0)
+            .text(out_root)
         )
-        files = _flatten(spark, staged_out, extension)
+        written = {}
+        for g in sorted(files_per_group):
+            group_dir = f"{out_root}/_grp={_partition_text(g)}"
+            staged_dest = fs.staging_sibling(dest_of[g])
+            fs.mkdirs(spark, staged_dest)
+            files = _flatten(spark, group_dir, staged_dest, extension, out_root)
+            fs.publish(spark, staged_dest, dest_of[g])
+            written[g] = [CsvFile(f.name, f"{dest_of[g].rstrip('/')}/{f.name}", f.bytes) for f in files]
+    finally:
+        fs.delete_own_staging(spark, out_root)
+    return written
+
+
+def write_capped_csv(
+    df: DataFrame,
+    dest: str,
+    max_file_bytes: int = FIVE_GB,
+    sep: str = ",",
+    extension: str = "csv",
+    header: bool = True,
+) -> list[CsvFile]:
+    """Write ``df`` as CSV files of at most ``max_file_bytes`` each.
+
+    Every file starts with the header and holds whole records.  Fails before
+    writing anything when the source has nested columns or when one record
+    plus the header exceeds the cap.  Replaces ``dest`` as a whole.
+    """
+    out = write_capped_csv_groups(
+        df, None, None, dest, max_file_bytes=max_file_bytes, sep=sep, extension=extension, header=header
+    )
+    return out[_ONE_GROUP]
+
+
+def _partition_text(value: str) -> str:
+    """How Spark names a string partition value in a folder name."""
+    if value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    escaped = []
+    for ch in value:
+        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20:
+            escaped.append("%{:02X}".format(ord(ch)))
+        else:
+            escaped.append(ch)
+    return "".join(escaped)
+
+
+def _prepend_header(header: str):
+    """Arrow function putting ``header`` before the first row of a partition."""
+
+    def run(batches):
+        import pyarrow as pa
+
+        first = True
+        for batch in batches:
+            if first and batch.num_rows > 0:
+                yield pa.RecordBatch.from_pydict({"value": [header]}, schema=batch.schema)
+                first = False
+            yield batch
+
+    return run
+
+
+def write_parallel_csv(df: DataFrame, dest: str, sep: str = ",", extension: str = "csv") -> list[CsvFile]:
+    """Write ``df`` as CSV with one file per input partition, each headed.
+
+    No shuffle: records are rendered in place and a header row is put in
+    front of each non-empty partition by an Arrow function that only
+    touches the first batch.  An empty input gives one header-only file.
+    """
+    spark = df.sparkSession
+    csvtext.check_exportable(df.schema)
+    head = csvtext.header_line(df.schema, sep)
+    lines = df.select(csvtext.record_expr(df.schema, sep).alias("value"))
+    with_header = lines.mapInArrow(_prepend_header(head), "value string")
+    staged = fs.staging_sibling(dest)
+    try:
+        with_header.write.option("compression", "none").option("maxRecordsPerFile", 0).text(staged)
+        parts = [f for f in fs.list_dir(spark, staged) if not f.is_dir and _is_data(f.path)]
+        if not parts:
+            spark.createDataFrame([(head,)], "value string").coalesce(1).write.mode("append").text(staged)
+            parts = [f for f in fs.list_dir(spark, staged) if not f.is_dir and _is_data(f.path)]
+        files = []
+        for i, part in enumerate(parts):
+            name = f"part-{i:05d}.{extension}"
+            fs.rename(spark, part.path, f"{staged}/{name}")
+            files.append(CsvFile(name, f"{dest.rstrip('/')}/{name}", part.length))
     except Exception:
-        fs.delete_own_staging(spark, staged_out)
+        fs.delete_own_staging(spark, staged)
         raise
-    fs.publish(spark, staged_out, dest)
-    return [CsvFile(f.name, f"{dest.rstrip('/')}/{f.name}", f.bytes) for f in files]
+    fs.publish(spark, staged, dest)
+    return files
 
 
-def _flatten(spark, folder: str, extension: str) -> list[CsvFile]:
-    """Move ``_file=K/part-*`` to ``part-KKKKK.<ext>`` inside a staging folder."""
+def _flatten(spark, group_dir: str, target: str, extension: str, staging_root: str) -> list[CsvFile]:
+    """Move ``_file=K/part-*`` of one group to ``<target>/part-KKKKK.<ext>``."""
     out = []
-    for sub in fs.list_dir(spark, folder):
+    for sub in fs.list_dir(spark, group_dir):
         if not sub.is_dir or "_file=" not in sub.path:
             continue
         k = int(sub.path.rstrip("/").rsplit("_file=", 1)[1])
@@ -185,12 +299,8 @@ def _flatten(spark, folder: str, extension: str) -> list[CsvFile]:
         for i, part in enumerate(parts):
             suffix = "" if len(parts) == 1 else f"-{i:03d}"
             name = f"part-{k:05d}{suffix}.{extension}"
-            fs.rename(spark, part.path, f"{folder}/{name}")
-            out.append(CsvFile(name, f"{folder}/{name}", part.length))
-        for leftover in fs.list_dir(spark, sub.path):
-            if not leftover.is_dir and not _is_data(leftover.path):
-                _delete_own_file(spark, leftover.path, folder)
-        _delete_own_file(spark, sub.path, folder)
+            fs.rename(spark, part.path, f"{target}/{name}")
+            out.append(CsvFile(name, f"{target}/{name}", part.length))
     return sorted(out, key=lambda f: f.name)
 
 
@@ -199,19 +309,17 @@ def _is_data(path: str) -> bool:
     return not (name.startswith("_") or name.startswith("."))
 
 
-def _delete_own_file(spark, path: str, staging_root: str) -> None:
-    """Delete a file or emptied folder inside this run's staging folder."""
-    if ".staging-" not in staging_root or not path.startswith(staging_root):
-        raise ValueError(f"refusing to delete {path} outside staging {staging_root}")
-    fsys, jp = fs._fs(spark, path)
-    fsys.delete(jp, False)
-
+def read_csv_folder(spark, path: str | list[str], schema, sep: str = ",", extension: str = "csv",
+                    header: bool = True) -> DataFrame:
+    """Read export folders back, typed by ``schema``; malformed rows fail."""
+    from dayport.sources.files import escape_glob
 
-def read_csv_folder(spark, path: str, schema, sep: str = ",", extension: str = "csv", header: bool = True) -> DataFrame:
-    """Read an export folder back, typed by ``schema``; malformed rows fail."""
+    paths = [path] if isinstance(path, str) else list(path)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     return (
         spark.read.schema(schema)
-        .options(**csvtext.read_options(sep, header))
+        .options(**csvtext.read_options(sep, header, schema))
         .option("pathGlobFilter", f"*.{extension}")
-        .csv(path)
+        .csv([escape_glob(p) for p in paths])
     )
