@@ -139,3 +139,31 @@ def publish(spark: SparkSession, staged: str, dest: str) -> str | None:
             rename(spark, aside, dest)
         raise
     return aside
+
+
+def delete_own_replaced(spark: SparkSession, path: str) -> None:
+    """Delete a replaced version that the current run itself had published."""
+    fs, jp = _fs(spark, path)
+    if ".replaced-" not in jp.getName():
+        raise ValueError(f"refusing to delete {path}: not a replaced version")
+    if fs.exists(jp):
+        fs.delete(jp, True)
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time (orders files for file-stream sources)."""
+    fs, jp = _fs(spark, path)
+    fs.setTimes(jp, millis, -1)
+
+
+def publish_if_absent(spark: SparkSession, staged: str, dest: str) -> bool:
+    """Move a staged folder to ``dest`` unless ``dest`` already exists.
+
+    Used for per-batch outputs of streams: a replayed batch finds its
+    output already published and leaves it as it is.
+    """
+    if exists(spark, dest):
+        delete_own_staging(spark, staged)
+        return False
+    rename(spark, staged, dest)
+    return True
