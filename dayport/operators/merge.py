@@ -61,28 +61,32 @@ def merge_latest(
     """
     schema = schema or changes.schema
     cols = [f.name for f in schema.fields]
-    incoming = latest_per_key(changes.select(*[F.col(f"`{c}`") for c in cols]), key, order_cols).withColumn(
-        BUCKET_COL, bucket_of(key, buckets)
-    )
+    incoming = changes.select(*[F.col(f"`{c}`") for c in cols])
     path = fs.staging_sibling(f"{table.rstrip('/')}/merge")
-    touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
+    if buckets == 1:
+        touched = [0]
+    else:
+        touched = [r[0] for r in incoming.select(bucket_of(key, buckets)).distinct().collect()]
     if not touched:
         return []
     existing_dirs = [f"{table.rstrip('/')}/{BUCKET_COL}={b}" for b in touched]
     existing_dirs = [d for d in existing_dirs if fs.exists(spark, d)]
+    both = incoming
     if existing_dirs:
-        stored = (
-            spark.read.schema(schema)
-            .option("basePath", table)
-            .parquet(*existing_dirs)
-            .withColumn(BUCKET_COL, bucket_of(key, buckets))
-        )
+        stored = spark.read.schema(schema).option("basePath", table).parquet(*existing_dirs).select(*cols)
         both = stored.unionByName(incoming)
-    else:
-        both = incoming
-    merged = latest_per_key(both.drop(BUCKET_COL), key, order_cols).withColumn(BUCKET_COL, bucket_of(key, buckets))
+    # One shuffle: hash-partitioned by bucket, which also clusters each key,
+    # so the per-key reduction and the per-bucket write share it.
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    merged = (
+        both.withColumn(BUCKET_COL, bucket_of(key, buckets))
+        .repartition(len(touched), BUCKET_COL)
+        .groupBy(BUCKET_COL, key)
+        .agg(F.max_by(row, rank_of(order_cols, cols)).alias("_r"))
+        .select(BUCKET_COL, "_r.*")
+    )
     try:
-        merged.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(path)
+        merged.write.partitionBy(BUCKET_COL).parquet(path)
         for b in touched:
             staged = f"{path}/{BUCKET_COL}={b}"
             dest = f"{table.rstrip('/')}/{BUCKET_COL}={b}"

@@ -74,6 +74,25 @@ SELECT * FROM bookings
 WHERE updated_at >= TIMESTAMP '2024-04-10 00:00:00' AND updated_at < TIMESTAMP '2024-04-11 00:00:00'
 """
 
+DAILY_ACCOUNTS_PARQUET_EXPORT_SQL = """
+SELECT * FROM accounts
+WHERE updated_at >= TIMESTAMP '2024-04-10 00:00:00' AND updated_at < TIMESTAMP '2024-04-11 00:00:00'
+"""
+
+RANGE_EXPORT_BY_DAY_SQL = """
+SELECT CAST(updated_at AS DATE) AS export_day, * FROM bookings
+WHERE updated_at >= TIMESTAMP '2024-04-01 00:00:00' AND updated_at < TIMESTAMP '2024-05-01 00:00:00'
+"""
+
+BACKFILL_MISSED_DAYS_SQL = """
+WITH r AS (SELECT * FROM job_runs WHERE job_name = 'parquet_unload' AND source_table = 'public.bookings'),
+cal AS (SELECT unnest(generate_series(min(logical_date), max(logical_date), INTERVAL 1 DAY))::DATE AS d FROM r),
+missed AS (SELECT d FROM cal WHERE d NOT IN (SELECT logical_date FROM r WHERE state = 'success'))
+SELECT m.d AS export_day, b.* FROM missed m JOIN bookings b ON CAST(b.updated_at AS DATE) = m.d
+"""
+
+FULL_SNAPSHOT_EXPORT_SQL = "SELECT * FROM bookings"
+
 
 def daily_accounts_parquet_export(
     spark: SparkSession,

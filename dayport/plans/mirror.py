@@ -54,7 +54,9 @@ def booking_mirror_upsert(spark: SparkSession, tables_dir: str, out_root: str |
 
 BOOKING_MIRROR_UPSERT_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC, loaded_at DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC, loaded_at DESC,
+    account_id DESC NULLS LAST, created_at DESC NULLS LAST, status DESC NULLS LAST, amount DESC NULLS LAST,
+    currency DESC NULLS LAST, channel DESC NULLS LAST, guest_note DESC NULLS LAST) AS rn
   FROM bookings WHERE updated_at IS NOT NULL)
 WHERE rn = 1
 """

@@ -108,7 +108,9 @@ def latest_booking_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LATEST_BOOKING_VERSIONS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM bookings),
-r AS (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC NULLS LAST, loaded_at DESC) AS rn,
+r AS (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY updated_at DESC NULLS LAST, loaded_at DESC,
+          account_id DESC NULLS LAST, created_at DESC NULLS LAST, status DESC NULLS LAST, amount DESC NULLS LAST,
+          currency DESC NULLS LAST, channel DESC NULLS LAST, guest_note DESC NULLS LAST) AS rn,
         count(*) OVER (PARTITION BY booking_id) AS versions FROM d)
 SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
 """
