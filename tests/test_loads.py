@@ -33,7 +33,7 @@ TARGET = T.StructType(
 
 def _brute_force(content: str, sep: str = ","):
     """Reference split with Python's csv module (no NULL/empty distinction)."""
-    text = content[1:] if content.startswith("﻿") else content
+    text = content[1:] if content.startswith("\ufeff") else content
     rows = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=sep) if r]
     return [[f for f in r] for r in rows]
 
@@ -48,7 +48,7 @@ def test_splitter_matches_csv_module(table, crlf, bom):
         return '"' + v.replace('"', '""') + '"'
 
     end = "\r\n" if crlf else "\n"
-    content = ("﻿" if bom else "") + "".join(",".join(quote(v) for v in row) + end for row in table)
+    content = ("\ufeff" if bom else "") + "".join(",".join(quote(v) for v in row) + end for row in table)
     got = [[f if f is not None else "" for f in rec[4]] for rec in split_records(content)]
     assert got == _brute_force(content)
     assert all(rec[3] for rec in split_records(content))
@@ -57,7 +57,7 @@ def test_splitter_matches_csv_module(table, crlf, bom):
 def test_null_empty_blank_lines_raw_and_numbering():
     # Made-up records: quoted empty, bare empty, a quoted line break,
     # blank lines and CRLF endings.
-    content = '﻿1,"",,x\r\n\n2,"a\nb",3,"q""q"\n\r\n3,,,\n'
+    content = '\ufeff1,"",,x\r\n\n2,"a\nb",3,"q""q"\n\r\n3,,,\n'
     recs = list(split_records(content))
     assert [r[0] for r in recs] == [1, 2, 3]
     assert recs[0][1] == '1,"",,x' and recs[0][2] is True
@@ -123,9 +123,6 @@ def _files(spark, rows):
     return spark.createDataFrame(rows, "object_key string, content string")
 
 
-COLUMNS = None
-
-
 def test_bulk_load_appends_and_duplicates(spark, target):
     files = _files(spark, [("bkt/in/a.csv", "1,2024-01-01 00:00:00,1.00,a\n2,,,\n")])
     loads.bulk_load(spark, _specs(spark), None, files, 1)
