@@ -7,8 +7,9 @@ folder (with one empty Parquet file, or one header-only CSV file).
 
 The size-capped CSV export splits records over files by their byte offset in
 one global order: each record's width is known exactly because the record is
-rendered by :mod:`dayport.functions.csvtext`.  Per-partition byte totals (one
-row per input partition) are the only thing collected on the driver.
+rendered by :mod:`dayport.functions.csvtext`.  Byte offsets are computed
+from per-partition totals with a distributed running sum; the driver sees
+one summary row per output folder.
 """
 
 from __future__ import annotations
@@ -79,44 +80,47 @@ def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataF
     (input partition, then position).  A record's start offset is the bytes
     of all records of its group before it; records whose start offsets fall
     in the same window of ``budget`` bytes share a file, which bounds each
-    file by ``header + budget + max_width - 1 = cap``.  Only one row per
-    (group, input partition) is collected on the driver.
+    file by ``header + budget + max_width - 1 = cap``.  The per-partition
+    totals stay distributed (a running sum over them gives each partition's
+    base offset); only one row per group reaches the driver.
     """
     spark = staged.sparkSession
     pid = F.shiftright(F.col("_rid"), 33)
-    totals = (
+    before = Window.partitionBy("_grp").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets_dir = new_run_dir(spark, "csv-offsets")
+    (
         staged.groupBy("_grp", pid.alias("_pid"))
         .agg(F.sum("_width").alias("bytes"), F.max("_width").alias("maxw"))
-        .collect()
+        .withColumn("_base", F.coalesce(F.sum("bytes").over(before), F.lit(0)).cast("long"))
+        .write.parquet(offsets_dir)
     )
-    if not totals:
+    offsets = spark.read.parquet(offsets_dir)
+    groups = offsets.groupBy("_grp").agg(
+        F.sum("bytes").alias("total"), F.max("maxw").alias("maxw"), F.count(F.lit(1)).alias("parts")
+    ).collect()
+    if not groups:
         return staged.withColumn("_file", F.lit(0).cast("long")), {}
-    max_width = max(r.maxw for r in totals)
+    max_width = max(g.maxw for g in groups)
     if header_bytes + max_width > cap:
         raise RecordTooLargeError(
             f"a record of {max_width} bytes plus a {header_bytes}-byte header exceeds the {cap}-byte cap"
         )
-    budget = cap - header_bytes - max_width + 1
-    base_rows, files_per_group, running = [], {}, {}
-    for r in sorted(totals, key=lambda r: (r._grp, r._pid)):
-        start = running.get(r._grp, 0)
-        base_rows.append((r._grp, int(r._pid), start))
-        running[r._grp] = start + int(r.bytes)
-    single = set()
-    for grp, total in running.items():
-        if header_bytes + total <= cap:
-            single.add(grp)
-            files_per_group[grp] = 1
+    files_per_group, budgets = {}, {}
+    for g in groups:
+        # A group that fits whole goes to one file; otherwise its own widest
+        # record sets how much of each window may be filled.
+        if header_bytes + g.total <= cap:
+            budgets[g._grp], files_per_group[g._grp] = 0, 1
         else:
-            files_per_group[grp] = int(math.floor((total - 1) / budget)) + 1
-    bases = spark.createDataFrame(base_rows, "_grp string, _pid long, _base long")
-    if len(base_rows) <= _BROADCAST_OFFSET_ROWS:
+            budgets[g._grp] = cap - header_bytes - g.maxw + 1
+            files_per_group[g._grp] = int(math.floor((g.total - 1) / budgets[g._grp])) + 1
+    budget = F.create_map(*[x for k, v in budgets.items() for x in (F.lit(k), F.lit(v).cast("long"))])[F.col("_grp")]
+    bases = offsets.select("_grp", "_pid", "_base")
+    if sum(g.parts for g in groups) <= _BROADCAST_OFFSET_ROWS:
         bases = F.broadcast(bases)
     w = Window.partitionBy("_grp", "_pid").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("_base") + F.sum("_width").over(w) - F.col("_width")
-    file_no = F.floor(start / F.lit(budget)).cast("long")
-    if single:
-        file_no = F.when(F.col("_grp").isin(sorted(single)), F.lit(0).cast("long")).otherwise(file_no)
+    file_no = F.when(budget == 0, F.lit(0).cast("long")).otherwise(F.floor(start / budget).cast("long"))
     assigned = (
         staged.withColumn("_pid", pid)
         .join(bases, ["_grp", "_pid"])

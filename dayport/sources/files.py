@@ -58,6 +58,20 @@ def read_csv_typed(
     return spark.read.schema(schema).options(**opts).csv([escape_glob(p) for p in plist])
 
 
+def read_parquet_objects(spark: SparkSession, storage_root: str, prefix: str, schema: T.StructType) -> DataFrame:
+    """Parquet objects whose key starts with ``prefix``, bound by position to ``schema``.
+
+    ``prefix`` is a key prefix, not necessarily a folder: every file whose
+    path starts with ``<storage_root>/<prefix>`` is read.  Values are cast to
+    the target's types; a value that does not fit fails the read.
+    """
+    pattern = escape_glob(f"{storage_root.rstrip('/')}/{prefix}") + "*"
+    df = spark.read.option("recursiveFileLookup", "true").parquet(pattern)
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"objects have {len(df.columns)} columns, the target {len(schema.fields)}")
+    return df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+
+
 def read_with_options(
     spark: SparkSession,
     paths: str | list[str],

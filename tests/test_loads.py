@@ -145,6 +145,18 @@ def test_bulk_load_needs_input_and_target(spark, target):
         loads.bulk_load(spark, _specs(spark, table="missing"), None, files, 1)
 
 
+def test_parquet_spec_reads_objects_by_key_prefix(spark, target, tmp_path):
+    rows = spark.createDataFrame([(1, None, decimal.Decimal("2.50"), "a"), (2, None, None, None)], TARGET)
+    # Parquet objects named with a key prefix that is not a folder.
+    rows.coalesce(1).write.parquet(str(tmp_path / "store" / "bkt" / "exp" / "data_1.csv000_part"))
+    specs = _specs(spark, prefix="exp/data_1.csv", options="FORMAT AS PARQUET")
+    with pytest.raises(loads.UnsupportedFormatError):
+        loads.bulk_load(spark, specs, None, _files(spark, []), 1)
+    result = loads.bulk_load(spark, specs, None, _files(spark, []), 1, storage_root=str(tmp_path / "store"))
+    assert result.loaded == 2
+    assert rows_of(spark.table(target)) == rows_of(rows)
+
+
 def test_options_tab_header_and_unknown_format(spark, tmp_path):
     specs = spark.createDataFrame(
         [
