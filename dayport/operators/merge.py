@@ -75,15 +75,16 @@ def merge_latest(
     if existing_dirs:
         stored = spark.read.schema(schema).option("basePath", table).parquet(*existing_dirs).select(*cols)
         both = stored.unionByName(incoming)
-    # One shuffle: hash-partitioned by bucket, which also clusters each key,
-    # so the per-key reduction and the per-bucket write share it.
+    # Reduce per key first (combined map-side, so a key repeated in a third of
+    # the changes is collapsed before any shuffle), then gather each bucket's
+    # reduced rows -- one per key, so buckets stay even -- into one writer.
     row = F.struct(*[F.col(f"`{c}`") for c in cols])
     merged = (
-        both.withColumn(BUCKET_COL, bucket_of(key, buckets))
-        .repartition(len(touched), BUCKET_COL)
-        .groupBy(BUCKET_COL, key)
+        both.groupBy(key)
         .agg(F.max_by(row, rank_of(order_cols, cols)).alias("_r"))
-        .select(BUCKET_COL, "_r.*")
+        .select("_r.*")
+        .withColumn(BUCKET_COL, bucket_of(key, buckets))
+        .repartition(len(touched), BUCKET_COL)
     )
     try:
         merged.write.partitionBy(BUCKET_COL).parquet(path)

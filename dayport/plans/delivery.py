@@ -25,23 +25,23 @@ def export_files(objects: DataFrame, root: str = CSV_EXPORT_ROOT) -> DataFrame:
     )
 
 
-def _intact() -> tuple:
-    """(intact, short) conditions for an attempt joined with its file size."""
-    ok = F.col("outcome") == F.lit("ok")
-    return ok & (F.col("bytes_sent") == F.col("size_bytes")), ok & (F.col("bytes_sent") != F.col("size_bytes"))
-
-
 def reconcile(objects: DataFrame, attempts: DataFrame) -> DataFrame:
     """One status per export file: delivered, short, failed or never_attempted."""
     files = export_files(objects).select("object_key", "size_bytes")
-    tries = attempts.select("object_key", "attempt_id", "outcome", "bytes_sent", "started_at")
+    # Attempts are first reduced per (file, outcome is ok, bytes sent), map-side,
+    # so a file with very many retries reaches the join as a few rows.
+    tries = attempts.groupBy(
+        "object_key", (F.col("outcome") == F.lit("ok")).alias("_ok"), "bytes_sent"
+    ).agg(F.count("attempt_id").alias("_n"), F.max("started_at").alias("_last"))
     joined = files.join(tries, "object_key", "left")
-    intact, short = _intact()
+    ok = F.coalesce(F.col("_ok"), F.lit(False))
+    intact = ok & (F.col("bytes_sent") == F.col("size_bytes"))
+    short = ok & (F.col("bytes_sent") != F.col("size_bytes"))
     per_file = joined.groupBy("object_key", "size_bytes").agg(
-        F.count("attempt_id").alias("attempts"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("attempts"),
         F.coalesce(F.bool_or(intact), F.lit(False)).alias("_intact"),
         F.coalesce(F.bool_or(short), F.lit(False)).alias("_short"),
-        F.max("started_at").alias("last_attempt_at"),
+        F.max("_last").alias("last_attempt_at"),
     )
     status = (
         F.when(F.col("_intact"), "delivered")
@@ -168,7 +168,8 @@ def latency_by_day(objects: DataFrame, attempts: DataFrame) -> DataFrame:
     ).where(F.col("export_day").isNotNull())
     good = (
         attempts.where(F.col("outcome") == F.lit("ok"))
-        .select("object_key", "bytes_sent", "finished_at")
+        .groupBy("object_key", "bytes_sent")
+        .agg(F.min("finished_at").alias("finished_at"))
     )
     delivered_at = (
         files.join(good, "object_key")

@@ -161,8 +161,8 @@ def late_rows(bookings: DataFrame, runs: DataFrame, job_name: str = "csv_export_
               source_table: str = "public.bookings") -> DataFrame:
     """Rows that landed after the first good export of their creation day.
 
-    The run side is one row per day; the join is an equi-join on the
-    creation date, which Spark broadcasts when that side is small.
+    The run side is one row per covered day (bounded by the calendar) and is
+    broadcast, so a day holding most of the rows never meets in one task.
     """
     exports = (
         runs.where(
@@ -176,7 +176,7 @@ def late_rows(bookings: DataFrame, runs: DataFrame, job_name: str = "csv_export_
     return (
         bookings.where(F.col("created_at").isNotNull())
         .withColumn("created_day", F.to_date("created_at"))
-        .join(exports, "created_day")
+        .join(F.broadcast(exports), "created_day")
         .where(F.col("loaded_at") > F.col("export_started_at"))
     )
 

@@ -17,6 +17,8 @@ from dayport.session import pin_utc, read_table
 EXPORT_BUCKET = "lakeside-exports"
 CSV_EXPORT_ROOT = "lakeside-exports/data_directory/"
 LANDING_ROOT = "lakeside-landing/incoming/"
+# Largest table of repeated contents (one row each) that is broadcast.
+MAX_BROADCAST_GROUPS = 2_000_000
 
 
 def list_objects(objects: DataFrame, prefix: str) -> DataFrame:
@@ -84,8 +86,9 @@ def stale_objects(objects: DataFrame, runs: DataFrame, root: str = CSV_EXPORT_RO
     dated = objects.where(keys.has_prefix("object_key", root)).select(
         "object_key", keys.day_folder("object_key", root).alias("export_day"), "last_modified"
     )
+    # One row per covered day: bounded by the calendar, so broadcast.
     return (
-        dated.join(latest, "export_day")
+        dated.join(F.broadcast(latest), "export_day")
         .where(F.col("last_modified") < F.col("run_started_at"))
         .select("object_key", "export_day", "last_modified", "run_started_at")
     )
@@ -198,6 +201,11 @@ def resent_objects(objects: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
         .where(F.col("_members") > 1)
         .select("etag", "size_bytes", F.col("_first.object_key").alias("original_key"))
     )
+    # One row per repeated content: broadcast it when its size is checked to
+    # be small, so a content shared by a third of all objects is not joined
+    # in one task; beyond that the shuffle join relies on AQE's skew split.
+    if originals.count() <= MAX_BROADCAST_GROUPS:
+        originals = F.broadcast(originals)
     return (
         landed.join(originals, ["etag", "size_bytes"])
         .where(F.col("object_key") != F.col("original_key"))
