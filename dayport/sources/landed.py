@@ -120,9 +120,20 @@ def _splitter(sep: str, skip_lines: int):
     return run
 
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def landed_records(files: DataFrame, sep: str = ",", skip_lines: int = 0) -> DataFrame:
-    """One row per record of every object in ``files`` (object_key, content)."""
-    ship_package(files.sparkSession)
+    """One row per record of every object in ``files`` (object_key, content).
+
+    Whole objects travel to Python in Arrow batches; unless the session
+    already bounds them, batches are limited to 64 MiB so a batch of many
+    large objects does not have to fit in a worker's memory at once.
+    """
+    spark = files.sparkSession
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(64 * 1024 * 1024))
     return files.select("object_key", "content").mapInArrow(_splitter(sep, skip_lines), RECORD_SCHEMA)
 
 
