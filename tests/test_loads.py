@@ -6,7 +6,6 @@ import csv
 import datetime as dt
 import decimal
 import io
-import os
 
 import pytest
 from hypothesis import given, settings
