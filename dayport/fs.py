@@ -42,6 +42,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(jp).toString())
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The qualified, percent-encoded URI of ``path`` (the form of ``_metadata.file_path``)."""
+    fs, jp = _fs(spark, path)
+    return str(fs.makeQualified(jp).toUri().toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jp = _fs(spark, path)
     return bool(fs.exists(jp))

@@ -41,7 +41,12 @@ def compact_folders(spark: SparkSession, folders: list[str], target_bytes: int,
     n_total = sum(plan.values())
     index = {q: i for i, q in enumerate(qualified)}
     folder_of = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
-    folder_no = F.create_map(*[x for q in qualified for x in (F.lit(q), F.lit(index[q]))])[folder_of]
+    # File paths are reported percent-encoded; map both spellings of a folder.
+    spellings = {}
+    for q in qualified:
+        spellings[q] = index[q]
+        spellings[fs.uri(spark, q).rstrip("/")] = index[q]
+    folder_no = F.create_map(*[x for s, i in spellings.items() for x in (F.lit(s), F.lit(i))])[folder_of]
     files_of = F.create_map(*[x for q in qualified for x in (F.lit(index[q]), F.lit(plan[q]))])
     rows = (
         spark.read.schema(schema).parquet(*qualified)
@@ -61,6 +66,17 @@ def compact_folders(spark: SparkSession, folders: list[str], target_bytes: int,
             part = f"{staged}/_folder={index[q]}"
             if not fs.exists(spark, part):
                 spark.createDataFrame([], schema).coalesce(1).write.parquet(part)
+            # Input bytes overstate the data when a folder held many tiny files
+            # (per-file overhead); size again from what was written until the
+            # folder meets its bound.  The file count drops on every round.
+            for attempt in range(8):
+                files = data_files(spark, part)
+                wanted = max(1, math.ceil(sum(f.length for f in files) / target_bytes))
+                if len(files) <= wanted + 1:
+                    break
+                again = f"{staged}/_again{attempt}={index[q]}"
+                spark.read.schema(schema).parquet(part).repartition(min(wanted, len(files) - 1)).write.parquet(again)
+                part = again
             written[q] = len(data_files(spark, part))
             fs.publish(spark, part, q)
     finally:

@@ -9,6 +9,7 @@ private temporary folder is created and registered as the checkpoint dir.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -60,15 +61,23 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    local_zip = os.path.join(tempfile.mkdtemp(prefix="dayport-pkg-"), "dayport.zip")
-    with zipfile.ZipFile(local_zip, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(pkg_dir):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(base, f)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_dir))
-                    zf.write(full, rel)
-    sc.addPyFile(local_zip)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    # Written into the shared work folder (not a machine-local one), from
+    # where Spark distributes it to every executor.
+    target = f"{new_run_dir(spark, 'package')}/dayport.zip"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 

@@ -34,6 +34,35 @@ def contents_from_table(files: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lookup
 
 
+def contents_from_store(storage_root: str) -> Callable[[DataFrame], DataFrame]:
+    """Content lookup reading only the batch's objects, as whole texts.
+
+    Objects live as files at ``<storage_root>/<object_key>``.  The keys of
+    one micro-batch (bounded by the listing source's trigger limits) are
+    resolved to file URIs on the driver and read in one parallel scan.
+    """
+    root = storage_root.rstrip("/")
+
+    def lookup(keys: DataFrame) -> DataFrame:
+        from dayport.sources.files import escape_glob
+
+        spark = keys.sparkSession
+        wanted = [r.object_key for r in keys.select("object_key").distinct().collect()]
+        if not wanted:
+            return spark.createDataFrame([], "object_key string, content string")
+        paths = [(fs.qualify(spark, f"{root}/{k}"), k) for k in wanted]
+        names = spark.createDataFrame(paths, "_uri string, object_key string")
+        # Whole files as bytes, decoded as UTF-8: byte-exact, final line end kept.
+        texts = (
+            spark.read.format("binaryFile")
+            .load([escape_glob(p) for p, _ in paths])
+            .select(F.col("path").alias("_uri"), F.decode("content", "UTF-8").alias("content"))
+        )
+        return texts.join(F.broadcast(names), "_uri").select("object_key", "content")
+
+    return lookup
+
+
 def _write_batch(spark: SparkSession, df: DataFrame, dest: str) -> None:
     staged = fs.staging_sibling(dest)
     df.write.parquet(staged)

@@ -197,3 +197,20 @@ def test_failed_export_keeps_previous_output(spark, out):
         write_capped_csv(bad, f"{out}/f")
     assert rows_of(read_csv_folder(spark, f"{out}/f", good.schema)) == [(1, "keep")]
     assert fs.exists(spark, f"{out}/f")
+
+
+def test_compaction_keeps_rows_and_bounds_files(spark, out):
+    from dayport.operators.compact import compact_folders, data_files
+
+    df = spark.createDataFrame([(i, "n" * (i % 50)) for i in range(3000)], "id int, s string")
+    folders = [f"{out}/day one.parquet", f"{out}/day*two.parquet", f"{out}/empty.parquet"]
+    df.where("id % 2 = 0").repartition(40).write.parquet(folders[0])
+    df.where("id % 2 = 1").repartition(40).write.parquet(folders[1])
+    df.limit(0).coalesce(1).write.parquet(folders[2])
+    before = [rows_of(spark.read.parquet(f.replace("*", "\\*"))) for f in folders]
+    written = compact_folders(spark, folders, 4096, df.schema)
+    for f, rows in zip(folders, before):
+        assert rows_of(spark.read.parquet(f.replace("*", "\\*"))) == rows
+        total = sum(x.length for x in data_files(spark, f))
+        assert len(data_files(spark, f)) <= -(-total // 4096) + 1
+    assert len(written) == 3

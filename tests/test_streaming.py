@@ -89,3 +89,18 @@ def test_upsert_latest_change_wins_nulls_lowest(spark, tmp_path):
     got = rows_of(upsert.read_current(spark, table, spark.createDataFrame([], schema).schema))
     assert got == [(1, _ts(2024, 4, 2), "one-new"), (2, _ts(2024, 4, 1), "two-set")]
     assert spark.read.parquet(table).where(F.col("id") == 1).count() == 1
+
+
+def test_contents_from_store_reads_only_listed_objects(spark, tmp_path):
+    from dayport.streaming.landed_load import contents_from_store
+
+    # Made-up objects, one with characters that are special in paths.
+    store = tmp_path / "store"
+    texts = {"b/in/a.csv": "1,x\n", "b/in/sp ace*1.csv": "2,\"y\"\r\n", "b/in/other.csv": "3\n"}
+    for key, text in texts.items():
+        path = store / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode("utf-8"))
+    keys = spark.createDataFrame([("b/in/a.csv",), ("b/in/sp ace*1.csv",)], "object_key string")
+    got = dict(tuple(r) for r in contents_from_store(str(store))(keys).collect())
+    assert got == {k: texts[k] for k in ("b/in/a.csv", "b/in/sp ace*1.csv")}
