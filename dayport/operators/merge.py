@@ -1,11 +1,16 @@
 """Upsert into a current-state table: one row per key, the latest change wins.
 
-The table is a Parquet folder hash-bucketed by key (``bucket=<n>``
-sub-folders).  A merge reduces the incoming changes to one row per key
-(map-side, by ``max_by``), reads only the buckets those keys hash to,
-keeps per key the greater of stored and incoming row, and swaps each
-rewritten bucket in whole.  Replaying a merge yields the same buckets, so
-merges are idempotent; buckets no change touches are never read or written.
+The table is kept merge-on-read: a folded ``base`` plus one ``delta`` per
+merge.  A merge reduces its changes to one row per key (``max_by``, combined
+map-side) and writes them as a delta named by its label -- the day or the
+micro-batch -- so its cost follows the size of the changes, not of the
+table, and merging the same label again replaces that delta (idempotent).
+Reading reduces base and deltas by key in one partially-aggregated shuffle.
+Folding rewrites the base from that reduction and retires the folded deltas;
+a reader between the two steps still sees the same current state.
+
+Ordering: per key the greatest row by the ordering columns, NULL lowest,
+with the whole row as a final tie-break so the result is deterministic.
 """
 
 from __future__ import annotations
@@ -16,7 +21,8 @@ from pyspark.sql import types as T
 
 from dayport import fs
 
-BUCKET_COL = "bucket"
+BASE = "base"
+DELTAS = "deltas"
 
 
 def rank_of(order_cols: list[str], columns: list[str]) -> Column:
@@ -38,72 +44,89 @@ def latest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
     )
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _deltas(spark: SparkSession, table: str) -> list[str]:
+    return [f.path for f in fs.list_dir(spark, f"{table.rstrip('/')}/{DELTAS}") if f.is_dir and not _hidden(f.path)]
 
 
-def merge_latest(
+def _hidden(path: str) -> bool:
+    return path.rstrip("/").rsplit("/", 1)[1].startswith((".", "_"))
+
+
+def write_delta(
     spark: SparkSession,
     table: str,
     changes: DataFrame,
     key: str,
     order_cols: list[str],
-    buckets: int,
+    label: str,
     schema: T.StructType | None = None,
     own: set[str] | None = None,
-) -> list[int]:
-    """Merge ``changes`` into the bucketed current-state folder ``table``.
+) -> str:
+    """Merge ``changes`` into ``table`` as the delta ``label``.
 
-    Returns the bucket numbers rewritten.  ``schema`` is the row schema
-    (defaults to the changes' schema).  ``own`` collects the bucket folders
-    this run published: a version replaced again within the same run is
-    deleted, earlier runs' versions are only moved aside.
+    ``own`` collects the folders this run published; a delta of this run
+    that is replaced again is deleted, earlier runs' versions are moved aside.
     """
-    schema = schema or changes.schema
-    cols = [f.name for f in schema.fields]
-    incoming = changes.select(*[F.col(f"`{c}`") for c in cols])
-    path = fs.staging_sibling(f"{table.rstrip('/')}/merge")
-    if buckets == 1:
-        touched = [0]
-    else:
-        touched = [r[0] for r in incoming.select(bucket_of(key, buckets)).distinct().collect()]
-    if not touched:
-        return []
-    existing_dirs = [f"{table.rstrip('/')}/{BUCKET_COL}={b}" for b in touched]
-    existing_dirs = [d for d in existing_dirs if fs.exists(spark, d)]
-    both = incoming
-    if existing_dirs:
-        stored = spark.read.schema(schema).option("basePath", table).parquet(*existing_dirs).select(*cols)
-        both = stored.unionByName(incoming)
-    # Reduce per key first (combined map-side, so a key repeated in a third of
-    # the changes is collapsed before any shuffle), then gather each bucket's
-    # reduced rows -- one per key, so buckets stay even -- into one writer.
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    merged = (
-        both.groupBy(key)
-        .agg(F.max_by(row, rank_of(order_cols, cols)).alias("_r"))
-        .select("_r.*")
-        .withColumn(BUCKET_COL, bucket_of(key, buckets))
-        .repartition(len(touched), BUCKET_COL)
-    )
+    cols = [f.name for f in (schema or changes.schema).fields]
+    dest = f"{table.rstrip('/')}/{DELTAS}/{label}"
+    staged = fs.staging_sibling(dest)
     try:
-        merged.write.partitionBy(BUCKET_COL).parquet(path)
-        for b in touched:
-            staged = f"{path}/{BUCKET_COL}={b}"
-            dest = f"{table.rstrip('/')}/{BUCKET_COL}={b}"
-            if fs.exists(spark, staged):
-                aside = fs.publish(spark, staged, dest)
-                if own is not None:
-                    if aside is not None and dest in own:
-                        fs.delete_own_replaced(spark, aside)
-                    own.add(dest)
-    finally:
-        fs.delete_own_staging(spark, path)
-    return sorted(touched)
-
-
-def read_state(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The current-state table (all buckets), in ``schema``'s columns."""
-    if not fs.exists(spark, table):
+        latest_per_key(changes.select(*[F.col(f"`{c}`") for c in cols]), key, order_cols).write.parquet(staged)
+    except Exception:
+        fs.delete_own_staging(spark, staged)
+        raise
+    _publish(spark, staged, dest, own)
+    return dest
+
+
+def _publish(spark: SparkSession, staged: str, dest: str, own: set[str] | None) -> None:
+    aside = fs.publish(spark, staged, dest)
+    if own is not None:
+        if aside is not None and dest in own:
+            fs.delete_own_replaced(spark, aside)
+        own.add(dest)
+
+
+def read_current(spark: SparkSession, table: str, schema: T.StructType, key: str, order_cols: list[str]) -> DataFrame:
+    """The current state: base and all deltas reduced to one row per key."""
+    parts = [f"{table.rstrip('/')}/{BASE}"] if fs.exists(spark, f"{table.rstrip('/')}/{BASE}") else []
+    parts += _deltas(spark, table)
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(table).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(*parts).select(*schema.names)
+    if parts == [f"{table.rstrip('/')}/{BASE}"]:
+        return rows
+    return latest_per_key(rows, key, order_cols)
+
+
+def fold(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    key: str,
+    order_cols: list[str],
+    own: set[str] | None = None,
+) -> int:
+    """Rewrite the base from base plus deltas, then retire the folded deltas.
+
+    Returns the number of deltas folded.  Deltas written by this run (in
+    ``own``) are deleted; others are moved aside into hidden folders.
+    """
+    deltas = _deltas(spark, table)
+    if not deltas:
+        return 0
+    base = f"{table.rstrip('/')}/{BASE}"
+    staged = fs.staging_sibling(base)
+    try:
+        read_current(spark, table, schema, key, order_cols).write.parquet(staged)
+    except Exception:
+        fs.delete_own_staging(spark, staged)
+        raise
+    _publish(spark, staged, base, own)
+    own_labels = {p.rstrip("/").rsplit("/", 1)[1] for p in (own or set()) if f"/{DELTAS}/" in p}
+    for d in deltas:
+        aside = fs.replaced_sibling(d)
+        fs.rename(spark, d, aside)
+        if d.rstrip("/").rsplit("/", 1)[1] in own_labels:
+            fs.delete_own_replaced(spark, aside)
+    return len(deltas)

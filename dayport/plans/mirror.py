@@ -2,54 +2,55 @@
 
 Starting from an empty mirror, each day's slice (rows updated that day) is
 merged in order: per booking_id the row with the latest ``updated_at`` (ties:
-latest ``loaded_at``) wins.  Merges rewrite only the hash buckets their keys
-touch, and re-applying a day leaves the mirror as it is.
+latest ``loaded_at``) wins; rows with a NULL ``updated_at`` never enter.
+Each merge writes only that day's changes (merge-on-read, see
+:mod:`dayport.operators.merge`), so its cost follows the day, not the
+mirror; re-applying a day replaces its own delta and changes nothing.  The
+mirror is folded every ``fold_every`` days and at the end of the run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayport.functions.days import day_range, day_slice
-from dayport.operators.merge import merge_latest, read_state
+from dayport.operators.merge import fold, read_current, write_delta
 from dayport.session import new_run_dir, pin_utc, read_table
 
+KEY = "booking_id"
 ORDER = ["updated_at", "loaded_at"]
-# Aim for buckets of about this many source bytes.
-BUCKET_BYTES = 256 * 1024 * 1024
 
 
-def merge_day(spark: SparkSession, mirror: str, source: DataFrame, day: dt.date, buckets: int,
-              own: set[str] | None = None) -> list[int]:
-    """Merge one day's updated slice of ``source`` into the mirror folder."""
-    return merge_latest(spark, mirror, day_slice(source, "updated_at", day), "booking_id", ORDER, buckets, source.schema, own)
+def merge_day(spark: SparkSession, mirror: str, source: DataFrame, day: dt.date,
+              own: set[str] | None = None) -> str:
+    """Merge one day's updated slice of ``source`` into the mirror."""
+    return write_delta(
+        spark, mirror, day_slice(source, "updated_at", day), KEY, ORDER, f"day={day.isoformat()}", source.schema, own
+    )
 
 
-def source_buckets(spark: SparkSession, path: str) -> int:
-    """A bucket count for a mirror of the table at ``path`` (from its size)."""
-    from dayport import fs
-
-    total = sum(f.length for f in fs.list_files_recursive(spark, path))
-    return max(1, math.ceil(total / BUCKET_BYTES))
+def read_mirror(spark: SparkSession, mirror: str, schema) -> DataFrame:
+    return read_current(spark, mirror, schema, KEY, ORDER)
 
 
 def booking_mirror_upsert(spark: SparkSession, tables_dir: str, out_root: str | None = None,
-                          buckets: int | None = None) -> DataFrame:
+                          fold_every: int = 32) -> DataFrame:
     """Build the mirror day by day from the first to the last update day."""
     pin_utc(spark)
     bookings = read_table(spark, tables_dir, "bookings")
     bounds = bookings.agg(F.min(F.to_date("updated_at")), F.max(F.to_date("updated_at"))).first()
     mirror = f"{out_root or new_run_dir(spark, 'booking_mirror')}/mirror"
-    n = buckets or source_buckets(spark, f"{tables_dir.rstrip('/')}/bookings.parquet")
     own: set[str] = set()
     if bounds[0] is not None:
-        for day in day_range(bounds[0], bounds[1]):
-            merge_day(spark, mirror, bookings, day, n, own)
-    return read_state(spark, mirror, bookings.schema)
+        for i, day in enumerate(day_range(bounds[0], bounds[1]), start=1):
+            merge_day(spark, mirror, bookings, day, own)
+            if i % fold_every == 0:
+                fold(spark, mirror, bookings.schema, KEY, ORDER, own)
+        fold(spark, mirror, bookings.schema, KEY, ORDER, own)
+    return read_mirror(spark, mirror, bookings.schema)
 
 
 BOOKING_MIRROR_UPSERT_SQL = """

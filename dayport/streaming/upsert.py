@@ -1,24 +1,22 @@
 """Streaming upsert of changes into a current-state table keyed by id.
 
-A streaming aggregation keeps, per key, the greatest row by the ordering
-columns (NULLs lowest) in the state store; in update mode each micro-batch
-emits only the keys whose row changed.  Those rows are merged into the
-hash-bucketed current-state folder (see :mod:`dayport.operators.merge`),
-rewriting only touched buckets.  A replayed batch re-merges the same rows
-and leaves the same table, so restarts from the checkpoint are safe.
-
-For large key spaces use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+Each micro-batch is merged into the table as its own delta (see
+:mod:`dayport.operators.merge`): the batch's changes reduced to one row per
+key, the latest change winning (NULL ordering values lowest).  A batch
+replayed after a restart from the checkpoint writes the same delta again,
+which replaces the earlier one, so restarts neither lose nor double a
+change.  No streaming state is kept: the table itself is the state, and it
+is folded every ``fold_every`` batches so reads stay cheap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dayport.operators.merge import merge_latest, rank_of, read_state
+from dayport import fs
+from dayport.operators.merge import DELTAS, fold, read_current, write_delta
 
 
 def start_upsert(
@@ -27,30 +25,24 @@ def start_upsert(
     order_cols: list[str],
     table: str,
     checkpoint: str,
-    buckets: int = 16,
+    fold_every: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the upsert stream into the bucketed table at ``table``."""
+    """Start the upsert stream into the table folder ``table``."""
     spark = changes.sparkSession
-    cols = changes.columns
     schema = changes.schema
-    latest = (
-        changes.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), rank_of(order_cols, cols)).alias("_r"))
-        .select("_r.*")
-    )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, table, batch, key, order_cols, buckets, schema)
+        write_delta(spark, table, batch, key, order_cols, f"batch={batch_id:012d}", schema)
+        deltas = [f for f in fs.list_dir(spark, f"{table.rstrip('/')}/{DELTAS}") if f.is_dir]
+        if len([f for f in deltas if not f.path.rsplit("/", 1)[1].startswith(".")]) >= fold_every:
+            fold(spark, table, schema, key, order_cols)
 
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = changes.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    return read_state(spark, table, schema)
+def read_upserted(spark: SparkSession, table: str, schema: T.StructType, key: str, order_cols: list[str]) -> DataFrame:
+    """The current state of the upserted table."""
+    return read_current(spark, table, schema, key, order_cols)

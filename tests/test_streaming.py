@@ -82,13 +82,18 @@ def test_upsert_latest_change_wins_nulls_lowest(spark, tmp_path):
     later = [(1, _ts(2024, 4, 2), "one-new"), (2, _ts(2024, 4, 1), "two-set"), (1, None, "one-null")]
     src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
     fs.mkdirs(spark, src)
+    def start(stream):
+        return upsert.start_upsert(stream, "id", ["updated_at"], table, ckpt, fold_every=2)
+
     _arrive(spark, src, first, schema, 0)
-    _run(spark, src, schema, lambda s: upsert.start_upsert(s, "id", ["updated_at"], table, ckpt, buckets=4))
+    _run(spark, src, schema, start)
     _arrive(spark, src, later, schema, 1)
-    _run(spark, src, schema, lambda s: upsert.start_upsert(s, "id", ["updated_at"], table, ckpt, buckets=4))
-    got = rows_of(upsert.read_current(spark, table, spark.createDataFrame([], schema).schema))
-    assert got == [(1, _ts(2024, 4, 2), "one-new"), (2, _ts(2024, 4, 1), "two-set")]
-    assert spark.read.parquet(table).where(F.col("id") == 1).count() == 1
+    _run(spark, src, schema, start)
+    struct = spark.createDataFrame([], schema).schema
+    got = upsert.read_upserted(spark, table, struct, "id", ["updated_at"])
+    assert rows_of(got) == [(1, _ts(2024, 4, 2), "one-new"), (2, _ts(2024, 4, 1), "two-set")]
+    # Folded after the second batch: the base alone holds one row per key.
+    assert spark.read.parquet(f"{table}/base").where(F.col("id") == 1).count() == 1
 
 
 def test_contents_from_store_reads_only_listed_objects(spark, tmp_path):
