@@ -37,28 +37,32 @@ class RecordTooLargeError(ValueError):
     """A single record plus the header cannot fit under the byte cap."""
 
 
-def _writers(df: DataFrame, writers: int | None) -> DataFrame:
-    """Spread the write over at least the cluster's parallelism.
-
-    Large inputs already arrive in many scan partitions and are written
-    as they are, without a shuffle.  Tiny inputs that arrive in fewer
-    partitions than the cluster has cores are spread round-robin, so the
-    folder is still written by several writers.
+def _writers(df: DataFrame, writers: int | None, rebalance: bool = False) -> DataFrame:
+    """Choose how many tasks write a folder.
+
+    ``writers`` fixes the count.  ``rebalance`` (for filtered slices, whose
+    rows may be spread thinly over every scan split) adds a REBALANCE so
+    adaptive execution sizes the writers' partitions to its advisory size:
+    no swarm of tiny files, and a large slice is still written in parallel.
+    Otherwise large inputs are written as their scan splits come, without a
+    shuffle, and tiny inputs are spread over the cluster's parallelism.
     """
     if writers is not None:
         return df.repartition(writers)
+    if rebalance:
+        return df.hint("rebalance")
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
 
 
-def write_parquet_folder(df: DataFrame, dest: str, writers: int | None = None) -> str:
+def write_parquet_folder(df: DataFrame, dest: str, writers: int | None = None, rebalance: bool = False) -> str:
     """Write ``df`` as Parquet at ``dest``, replacing the folder as a whole."""
     spark = df.sparkSession
     staged = fs.staging_sibling(dest)
     try:
-        _writers(df, writers).write.mode("errorifexists").parquet(staged)
+        _writers(df, writers, rebalance).write.mode("errorifexists").parquet(staged)
     except Exception:
         fs.delete_own_staging(spark, staged)
         raise

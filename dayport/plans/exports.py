@@ -39,7 +39,7 @@ def export_parquet_day(
     also when the slice is empty; other days' folders are not touched.
     """
     dest = f"{root.rstrip('/')}/{dated_name(template, day)}"
-    return write_parquet_folder(day_slice(df, ts_col, day), dest, writers)
+    return write_parquet_folder(day_slice(df, ts_col, day), dest, writers, rebalance=writers is None)
 
 
 def daily_parquet_export_run(
@@ -136,7 +136,8 @@ def export_day_range(
     The source is scanned once: the rows of all requested days are written
     in one pass partitioned by day into a staging folder, then each day's
     sub-folder is published on its own.  Days without rows get an empty,
-    readable folder.
+    readable folder.  The write is rebalanced by day, so file sizes follow
+    the adaptive advisory size instead of the source's layout.
     """
     spark = df.sparkSession
     if not days:
@@ -154,6 +155,9 @@ def export_day_range(
             df.where(cond)
             .withColumn("_day", day_col)
             .where(F.col("_day").isin(wanted))
+            # Rebalanced by day: adaptive execution sizes each day's writers
+            # and splits a day that holds most of the rows.
+            .hint("rebalance", "_day")
             .write.partitionBy("_day")
             .parquet(staged)
         )
