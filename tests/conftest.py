@@ -45,6 +45,15 @@ def tables() -> str:
     return os.path.join(_data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(_data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def duck(tables):
     con = duckdb.connect()

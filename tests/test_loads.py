@@ -191,3 +191,26 @@ def test_landed_tables_parse(spark, tables):
     profile = loads.landed_file_profile(spark, tables, 1)
     assert profile.agg(F.sum("records")).first()[0] == total
     assert set(counts) <= {None, "bad_value", "field_count"}
+
+
+def test_jdbc_append_to_missing_table_fails_without_creating_it(spark):
+    from dayport.operators.load import append_jdbc, jdbc_table_exists
+
+    url = "jdbc:derby:memory:missing_target_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(1, "a")], "id long, s string")
+    with pytest.raises(TargetMissingError):
+        append_jdbc(rows, url, "no_such_table", props)
+    assert not jdbc_table_exists(spark, url, "no_such_table", props)
+    rows.limit(0).write.jdbc(url, "present", properties=props)
+    append_jdbc(rows, url, "present", props, partitions=2)
+    assert spark.read.jdbc(url, "present", properties=props).count() == 1
+
+
+def test_unknown_target_type_fails_the_mapping(spark):
+    columns = spark.createDataFrame(
+        [("s.t", 1, "a", "BIGINT", False), ("s.t", 2, "g", "GEOMETRY", True)],
+        "table_name string, ordinal int, column_name string, data_type string, nullable boolean",
+    )
+    with pytest.raises(Exception, match="unknown target type"):
+        loads.schema_mapping(columns).collect()

@@ -102,3 +102,32 @@ def test_mirror_matches_sql_on_smallest_tables(spark, tables_small):
     con.execute(f"CREATE VIEW bookings AS SELECT * FROM read_parquet('{tables_small}/bookings.parquet')")
     got = rows_of(mirror.booking_mirror_upsert(spark, tables_small))
     assert got == duck_rows(con, mirror.BOOKING_MIRROR_UPSERT_SQL)
+
+
+ODD_CASES = [c for c in CASES if c[0] in {
+    "delivery_reconciliation", "remote_path_collisions", "delivery_retry_stats", "delivery_latency_by_day",
+    "orphaned_temporary_objects", "stale_export_objects", "storage_usage_by_prefix", "prefix_tree_usage",
+    "resent_object_detection", "run_freshness", "missed_run_days", "run_duration_profile",
+    "never_exported_rows", "timestamp_anomalies", "exact_duplicate_rows", "latest_booking_versions",
+    "slice_volume_by_day", "late_rows_missed_by_export", "export_volume_anomaly", "approx_top_accounts",
+    "load_spec_resolution", "target_schema_mapping", "daily_parquet_export", "export_csv_roundtrip",
+}]
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_tables):
+    import os
+
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in os.listdir(odd_tables):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{odd_tables}/{f}')")
+    return con
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_job_matches_sql_on_odd_tables(spark, odd_tables, odd_duck, name, job, sql):
+    assert rows_of(job(spark, odd_tables)) == duck_rows(odd_duck, sql)
