@@ -72,9 +72,15 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict, partition
     out.write.jdbc(url, table, mode="append", properties=properties)
 
 
-def first_bad(staged: DataFrame, limit: int = 3) -> tuple[int, list]:
-    """Count of rejected records and a few examples from a staged load."""
-    bad = staged.where(F.col("reason").isNotNull())
-    n = bad.count()
-    examples = [(r.object_key, r.record_no, r.reason) for r in bad.select("object_key", "record_no", "reason").limit(limit).collect()] if n else []
-    return n, examples
+def record_counts(staged: DataFrame) -> tuple[int, int]:
+    """(good, bad) record counts of a staged load, in one aggregation."""
+    row = staged.agg(
+        F.count_if(F.col("reason").isNull()).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")
+    ).first()
+    return int(row.good or 0), int(row.bad or 0)
+
+
+def bad_examples(staged: DataFrame, limit: int = 3) -> list:
+    """A few rejected records (object, record number, reason) for messages."""
+    bad = staged.where(F.col("reason").isNotNull()).select("object_key", "record_no", "reason")
+    return [tuple(r) for r in bad.limit(limit).collect()]
