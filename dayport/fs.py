@@ -116,6 +116,19 @@ def delete_own_staging(spark: SparkSession, path: str) -> None:
         fs.delete(jp, True)
 
 
+def delete_own_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder made by :func:`dayport.session.new_run_dir`
+    in the current run (staged records, offsets), once nothing reads it."""
+    import re
+
+    fs, jp = _fs(spark, path)
+    parent = jp.getParent()
+    if parent is None or parent.getName() != "dayport" or not re.fullmatch(r"[a-z_\-]+-[0-9a-f]{12}", jp.getName()):
+        raise ValueError(f"refusing to delete {path}: not a run folder")
+    if fs.exists(jp):
+        fs.delete(jp, True)
+
+
 def staging_sibling(path: str) -> str:
     """A hidden, unique sibling of ``path`` to stage a new version in."""
     parent, _, name = path.rstrip("/").rpartition("/")

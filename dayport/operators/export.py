@@ -77,7 +77,7 @@ class CsvFile:
     bytes: int
 
 
-def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataFrame, dict]:
+def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataFrame, dict, str | None]:
     """Give each staged record a file number so no file exceeds ``cap``.
 
     Records of one group (column ``_grp``) are ordered by their row id
@@ -103,9 +103,11 @@ def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataF
         F.sum("bytes").alias("total"), F.max("maxw").alias("maxw"), F.count(F.lit(1)).alias("parts")
     ).collect()
     if not groups:
-        return staged.withColumn("_file", F.lit(0).cast("long")), {}
+        fs.delete_own_run_dir(spark, offsets_dir)
+        return staged.withColumn("_file", F.lit(0).cast("long")), {}, None
     max_width = max(g.maxw for g in groups)
     if header_bytes + max_width > cap:
+        fs.delete_own_run_dir(spark, offsets_dir)
         raise RecordTooLargeError(
             f"a record of {max_width} bytes plus a {header_bytes}-byte header exceeds the {cap}-byte cap"
         )
@@ -131,7 +133,7 @@ def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataF
         .withColumn("_file", file_no)
         .drop("_pid", "_base")
     )
-    return assigned, files_per_group
+    return assigned, files_per_group, offsets_dir
 
 
 def write_capped_csv_groups(
@@ -173,14 +175,27 @@ def write_capped_csv_groups(
         .withColumn("_rid", F.monotonically_increasing_id())
         .write.parquet(rows_dir)
     )
-    staged = spark.read.parquet(rows_dir)
+    try:
+        return _write_assigned(
+            spark, spark.read.parquet(rows_dir), head, header_bytes, max_file_bytes, dest, group_col,
+            dest_of, empty_groups, extension,
+        )
+    finally:
+        fs.delete_own_run_dir(spark, rows_dir)
+
 
+def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, group_col, dest_of,
+                    empty_groups, extension) -> dict[str, list[CsvFile]]:
+    """Steps 2 and 3 of :func:`write_capped_csv_groups` over the staged records."""
+    header = head is not None
     # 2. File numbers from per-group byte offsets.
-    assigned, files_per_group = _assign_files(staged, max_file_bytes, header_bytes)
+    assigned, files_per_group, offsets_dir = _assign_files(staged, max_file_bytes, header_bytes)
     for g in empty_groups or []:
         files_per_group.setdefault(g, 1)
     unknown = set(files_per_group) - set(dest_of)
     if unknown:
+        if offsets_dir is not None:
+            fs.delete_own_run_dir(spark, offsets_dir)
         raise ValueError(f"no destination for groups {sorted(unknown)}")
     n_files = sum(files_per_group.values())
 
@@ -213,6 +228,8 @@ def write_capped_csv_groups(
             written[g] = [CsvFile(f.name, f"{dest_of[g].rstrip('/')}/{f.name}", f.bytes) for f in files]
     finally:
         fs.delete_own_staging(spark, out_root)
+        if offsets_dir is not None:
+            fs.delete_own_run_dir(spark, offsets_dir)
     return written
 
 
