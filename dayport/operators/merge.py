@@ -61,17 +61,24 @@ def write_delta(
     label: str,
     schema: T.StructType | None = None,
     own: set[str] | None = None,
+    reduce: bool = True,
 ) -> str:
     """Merge ``changes`` into ``table`` as the delta ``label``.
 
+    With ``reduce`` the delta holds one row per key (smaller deltas, one
+    shuffle); without it the changes are written as they come (no shuffle),
+    which is as correct because reads and folds reduce per key anyway.
     ``own`` collects the folders this run published; a delta of this run
     that is replaced again is deleted, earlier runs' versions are moved aside.
     """
     cols = [f.name for f in (schema or changes.schema).fields]
     dest = f"{table.rstrip('/')}/{DELTAS}/{label}"
     staged = fs.staging_sibling(dest)
+    rows = changes.select(*[F.col(f"`{c}`") for c in cols])
+    if reduce:
+        rows = latest_per_key(rows, key, order_cols)
     try:
-        latest_per_key(changes.select(*[F.col(f"`{c}`") for c in cols]), key, order_cols).write.parquet(staged)
+        rows.write.parquet(staged)
     except Exception:
         fs.delete_own_staging(spark, staged)
         raise

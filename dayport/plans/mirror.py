@@ -26,9 +26,14 @@ ORDER = ["updated_at", "loaded_at"]
 
 def merge_day(spark: SparkSession, mirror: str, source: DataFrame, day: dt.date,
               own: set[str] | None = None) -> str:
-    """Merge one day's updated slice of ``source`` into the mirror."""
+    """Merge one day's updated slice of ``source`` into the mirror.
+
+    A day's slice is written as it is (one scan, no shuffle); the per-key
+    reduction happens when the mirror is read or folded.
+    """
     return write_delta(
-        spark, mirror, day_slice(source, "updated_at", day), KEY, ORDER, f"day={day.isoformat()}", source.schema, own
+        spark, mirror, day_slice(source, "updated_at", day), KEY, ORDER, f"day={day.isoformat()}", source.schema, own,
+        reduce=False,
     )
 
 
