@@ -29,6 +29,9 @@ RECORD_SCHEMA = (
 )
 _QUOTED = re.compile(r'"([^"]*(?:""[^"]*)*)"')
 BOM = "\ufeff"
+# Records per Arrow batch handed back to Spark, so a large object's records
+# never sit in memory all at once.
+RECORDS_PER_BATCH = 10_000
 
 
 def split_records(content: str, sep: str = ",", skip_lines: int = 0):
@@ -114,6 +117,9 @@ def _splitter(sep: str, skip_lines: int):
                     cols["crlf"].append(crlf)
                     cols["well_formed"].append(ok)
                     cols["fields"].append(fields)
+                    if len(cols["object_key"]) >= RECORDS_PER_BATCH:
+                        yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                        cols = {name: [] for name in schema.names}
                 if cols["object_key"]:
                     yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
