@@ -86,6 +86,19 @@ def write_delta(
     return dest
 
 
+def adopt_delta(spark: SparkSession, table: str, folder: str, label: str, own: set[str] | None = None) -> str:
+    """Merge an already written Parquet folder of changes as the delta ``label``.
+
+    The folder (rows in the table's schema, e.g. one day of a slice written
+    for many days in one pass) is moved into place; nothing is rewritten.
+    """
+    dest = f"{table.rstrip('/')}/{DELTAS}/{label}"
+    staged = fs.staging_sibling(dest)
+    fs.rename(spark, folder, staged)
+    _publish(spark, staged, dest, own)
+    return dest
+
+
 def _publish(spark: SparkSession, staged: str, dest: str, own: set[str] | None) -> None:
     aside = fs.publish(spark, staged, dest)
     if own is not None:
