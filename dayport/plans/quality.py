@@ -122,18 +122,29 @@ def accounts_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slice_volume(bookings: DataFrame) -> DataFrame:
-    """Rows the created-day and updated-day exports select, per calendar day."""
-    created = bookings.where(F.col("created_at").isNotNull()).select(
-        F.to_date("created_at").alias("day"),
-        F.lit(1).alias("c"),
-        F.lit(0).alias("u"),
-        F.lit(None).cast("long").alias("bid"),
-    )
-    updated = bookings.where(F.col("updated_at").isNotNull()).select(
-        F.to_date("updated_at").alias("day"), F.lit(0).alias("c"), F.lit(1).alias("u"), F.col("booking_id").alias("bid")
+    """Rows the created-day and updated-day exports select, per calendar day.
+
+    One scan: each row yields a "created" and an "updated" entry (dropped
+    when its timestamp is NULL), and one aggregation counts both.
+    """
+    entries = F.array(
+        F.struct(
+            F.to_date("created_at").alias("day"),
+            F.lit(1).alias("c"),
+            F.lit(0).alias("u"),
+            F.lit(None).cast("long").alias("bid"),
+        ),
+        F.struct(
+            F.to_date("updated_at").alias("day"),
+            F.lit(0).alias("c"),
+            F.lit(1).alias("u"),
+            F.col("booking_id").alias("bid"),
+        ),
     )
     return (
-        created.unionByName(updated)
+        bookings.select(F.explode(entries).alias("e"))
+        .select("e.*")
+        .where(F.col("day").isNotNull())
         .groupBy("day")
         .agg(
             F.sum("c").cast("long").alias("created_rows"),
