@@ -214,3 +214,15 @@ def test_compaction_keeps_rows_and_bounds_files(spark, out):
         total = sum(x.length for x in data_files(spark, f))
         assert len(data_files(spark, f)) <= -(-total // 4096) + 1
     assert len(written) == 3
+
+
+def test_roundtrip_diff_is_a_multiset_difference(spark):
+    from dayport.plans.csvjobs import roundtrip_diff
+
+    # Made-up sides: a repeated row, NULLs, and a row only on one side.
+    schema = "id int, s string"
+    source = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, None), (3, "x")], schema)
+    loaded = spark.createDataFrame([(1, "a"), (2, None), (4, "y"), (4, "y")], schema)
+    got = rows_of(roundtrip_diff(source, loaded))
+    assert got == [(1, "a", "source"), (1, "a", "source"), (3, "x", "source"), (4, "y", "loaded"), (4, "y", "loaded")]
+    assert roundtrip_diff(source, source).count() == 0
