@@ -226,3 +226,23 @@ def test_roundtrip_diff_is_a_multiset_difference(spark):
     got = rows_of(roundtrip_diff(source, loaded))
     assert got == [(1, "a", "source"), (1, "a", "source"), (3, "x", "source"), (4, "y", "loaded"), (4, "y", "loaded")]
     assert roundtrip_diff(source, source).count() == 0
+
+
+def test_parquet_day_export_replaces_only_its_day_and_empty_day_stays_readable(spark, out):
+    import datetime as dt
+
+    from dayport.plans.exports import export_parquet_day
+
+    # Made-up changes on two days.
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 14, 5)), (2, dt.datetime(2024, 1, 15, 6)), (3, dt.datetime(2024, 1, 15, 7))],
+        "id int, updated_at timestamp_ntz",
+    )
+    export_parquet_day(df, "updated_at", "2024-01-14", out)
+    export_parquet_day(df, "updated_at", "2024-01-15", out)
+    export_parquet_day(df.where("id = 3"), "updated_at", "2024-01-15", out)
+    assert [r.id for r in spark.read.parquet(f"{out}/exported_data_2024-01-15.parquet").collect()] == [3]
+    assert [r.id for r in spark.read.parquet(f"{out}/exported_data_2024-01-14.parquet").collect()] == [1]
+    export_parquet_day(df, "updated_at", "2024-01-20", out)
+    empty = spark.read.parquet(f"{out}/exported_data_2024-01-20.parquet")
+    assert empty.count() == 0 and empty.columns == ["id", "updated_at"]
