@@ -143,6 +143,32 @@ def landed_records(files: DataFrame, sep: str = ",", skip_lines: int = 0) -> Dat
     return files.select("object_key", "content").mapInArrow(_splitter(sep, skip_lines), RECORD_SCHEMA)
 
 
+def read_objects(spark, storage_root: str, prefix: str) -> DataFrame:
+    """Objects stored as files under ``<storage_root>/<prefix>...`` as (object_key, content).
+
+    ``prefix`` is a literal key prefix (it need not end at a folder);
+    glob characters in it are escaped.  Files are read whole as bytes and
+    decoded as UTF-8, so content is byte-exact (line ends and a byte-order
+    mark kept); the key is the path after the storage root.  A file must be
+    below 2 GiB, Spark's limit for one value.
+    """
+    from dayport import fs
+    from dayport.sources.files import escape_glob
+
+    root = fs.qualify(spark, storage_root).rstrip("/")
+    pattern = escape_glob(f"{root}/{prefix}") + "*"
+    try:
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return spark.createDataFrame([], "object_key string, content string")
+        raise
+    return found.select(
+        F.expr(f"substring(path, {len(root) + 2})").alias("object_key"),
+        F.decode("content", "UTF-8").alias("content"),
+    ).where(F.col("object_key").startswith(F.lit(prefix)))
+
+
 def under_prefix(files: DataFrame, prefix: str) -> DataFrame:
     """Objects whose key starts with ``prefix``, taken literally."""
     return files.where(F.col("object_key").startswith(F.lit(prefix)))

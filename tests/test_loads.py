@@ -214,3 +214,24 @@ def test_unknown_target_type_fails_the_mapping(spark):
     )
     with pytest.raises(Exception, match="unknown target type"):
         loads.schema_mapping(columns).collect()
+
+
+def test_loads_read_objects_straight_from_storage(spark, target, tmp_path):
+    from dayport.sources.landed import read_objects
+
+    # Made-up landed objects as files, one with CRLF and a byte-order mark.
+    store = tmp_path / "store"
+    objects = {
+        "bkt/in/2024/a.csv": "1,2024-01-01 00:00:00,1.00,a\n",
+        "bkt/in/2024/b*.csv": "\ufeff2,,,\r\n3,,,\"q\"\r\n",
+        "bkt/other/c.csv": "9,,,\n",
+    }
+    for key, text in objects.items():
+        (store / key).parent.mkdir(parents=True, exist_ok=True)
+        (store / key).write_bytes(text.encode("utf-8"))
+    files = read_objects(spark, str(store), "bkt/in/")
+    assert dict(tuple(r) for r in files.collect()) == {k: v for k, v in objects.items() if k.startswith("bkt/in/")}
+    result = loads.bulk_load(spark, _specs(spark), None, files, 1)
+    assert result.loaded == 3
+    assert sorted(r.id for r in spark.table(target).collect()) == [1, 2, 3]
+    assert read_objects(spark, str(store), "bkt/none/").count() == 0
