@@ -78,3 +78,17 @@ def test_listing_is_literal_and_skips_markers(spark, tmp_path):
     star = list_files(spark, str(root / "*000.csv")).collect()
     assert [os.path.basename(r.path) for r in star] == ["*000.csv"]
     assert list_files(spark, str(root / "none")).count() == 0
+
+
+def test_command_line_runs_a_job(spark, tables, tmp_path, duck):
+    from dayport.__main__ import run
+
+    n = run(spark, ["daily_parquet_export", "--tables", tables, "--param", "run_date=2024-04-11",
+                    "--output", str(tmp_path / "rows")])
+    expected = duck.execute(
+        "SELECT count(*) FROM bookings WHERE updated_at >= TIMESTAMP '2024-04-10' AND updated_at < TIMESTAMP '2024-04-11'"
+    ).fetchone()[0]
+    assert n == expected
+    assert run(spark, ["list_export_files", "--tables", tables, "--param", "prefix=lakeside-exports/"]) > 0
+    with pytest.raises(SystemExit):
+        run(spark, ["daily_parquet_export", "--tables", tables, "--param", "run_date"])
