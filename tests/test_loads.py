@@ -235,3 +235,11 @@ def test_loads_read_objects_straight_from_storage(spark, target, tmp_path):
     assert result.loaded == 3
     assert sorted(r.id for r in spark.table(target).collect()) == [1, 2, 3]
     assert read_objects(spark, str(store), "bkt/none/").count() == 0
+
+
+def test_csv_to_parquet_rerun_replaces_partitions(spark, tables, tmp_path):
+    once = rows_of(loads.bookings_csv_to_parquet(spark, tables, 1, out_root=str(tmp_path)))
+    twice = rows_of(loads.bookings_csv_to_parquet(spark, tables, 1, out_root=str(tmp_path)))
+    assert once == twice and len(once) > 0
+    days = [p.name for p in (tmp_path / "bookings_raw").iterdir() if p.name.startswith("created_day=")]
+    assert "created_day=__HIVE_DEFAULT_PARTITION__" in days or all(r[-1] is not None for r in once)
