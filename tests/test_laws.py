@@ -128,3 +128,20 @@ def test_failure_model_not_worse_than_base_rate(spark, tables_small, tables):
     assert pdf.failure_probability.between(0, 1).all()
     assert brier <= brier_base + 0.02
     assert 0.0 <= auc <= 1.0
+
+
+def test_listing_prefixes_are_literal_at_larger_scale(spark, tables):
+    import duckdb
+
+    from dayport.plans import storage
+
+    big = os.path.join(os.path.dirname(tables), "sf0.1")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW landed_objects AS SELECT * FROM read_parquet('{big}/landed_objects.parquet')")
+    for prefix in ("lakeside-exports/data_directory/2024-04-10/", "lakeside-exports/data_directory/2024-04-10/*"):
+        got = sorted(tuple(r) for r in storage.list_export_files(spark, big, prefix).collect())
+        want = sorted(con.execute(
+            "SELECT object_key, size_bytes FROM landed_objects WHERE starts_with(object_key, ?)", [prefix]
+        ).fetchall())
+        assert got == want
+    assert storage.list_export_files(spark, big, "no/such/prefix/").count() == 0
