@@ -92,3 +92,31 @@ def test_command_line_runs_a_job(spark, tables, tmp_path, duck):
     assert run(spark, ["list_export_files", "--tables", tables, "--param", "prefix=lakeside-exports/"]) > 0
     with pytest.raises(SystemExit):
         run(spark, ["daily_parquet_export", "--tables", tables, "--param", "run_date"])
+
+
+def test_deletes_are_limited_to_own_staging_and_run_folders(spark, tmp_path):
+    from dayport import fs
+
+    keep = tmp_path / "user-data"
+    keep.mkdir()
+    (keep / "f.txt").write_text("x")
+    for delete in (fs.delete_own_staging, fs.delete_own_replaced, fs.delete_own_run_dir):
+        with pytest.raises(ValueError):
+            delete(spark, str(keep))
+    assert (keep / "f.txt").exists()
+
+
+def test_publish_swaps_and_keeps_the_old_version_aside(spark, tmp_path):
+    from dayport import fs
+
+    dest = tmp_path / "day"
+    dest.mkdir()
+    (dest / "old.txt").write_text("old")
+    staged = fs.staging_sibling(str(dest))
+    os.makedirs(staged)
+    with open(os.path.join(staged, "new.txt"), "w") as f:
+        f.write("new")
+    aside = fs.publish(spark, staged, str(dest))
+    assert sorted(os.listdir(dest)) == ["new.txt"]
+    assert aside is not None and sorted(os.listdir(aside)) == ["old.txt"]
+    assert os.path.basename(aside).startswith(".day.replaced-")
