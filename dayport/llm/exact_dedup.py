@@ -32,7 +32,9 @@ def mark_copies(
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
     docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
-    norm, salt, hot_keep, hot_size, place = unused(docs, "norm", "salt", "hot_keep", "hot_size", "place")
+    norm, salt, hot_keep, hot_size, place, start, mix = unused(
+        docs, "norm", "salt", "hot_keep", "hot_size", "place", "start", "mix"
+    )
     best = F.min if keep == "smallest" else F.max
     keyed = docs.withColumn(norm, lower_ascii(text_or_empty(text_col)))
     keyed = keyed.withColumn("text_sha256", F.sha2(F.col(norm), 256))
@@ -47,13 +49,17 @@ def mark_copies(
         .where(F.col(hot_size) > max(share, 100))
     )
     spread = F.pmod(F.xxhash64(id_col), F.ceil(F.col(hot_size) / share))
+    # Sampled borders pass through the driver, so they hold the first characters
+    # only; a hash parts texts that begin alike.
     dealt = (
         keyed.join(F.broadcast(hot), "text_sha256", "left")
         .withColumn(salt, F.coalesce(spread, F.lit(0)))
-        .repartitionByRange(norm, salt)
+        .withColumn(start, F.substring(norm, 1, 32))
+        .withColumn(mix, F.xxhash64(norm))
+        .repartitionByRange(start, mix, salt)
     )
     order = F.col(id_col).asc_nulls_last() if keep == "smallest" else F.col(id_col).desc_nulls_last()
-    group = Window.partitionBy(norm, salt).orderBy(order)
+    group = Window.partitionBy(start, mix, salt, norm).orderBy(order)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         dealt.withColumn("keep_id", F.first(id_col).over(whole))
