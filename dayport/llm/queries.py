@@ -6,9 +6,10 @@ digest of every row of the table it works on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dayport.llm import exact_dedup
+from dayport.llm import exact_dedup, mixing, secrets, toxicity
 from dayport.session import read_table
 
 
@@ -30,3 +31,44 @@ SELECT doc_id, max(doc_id) OVER g AS keep_id, count(*) OVER g AS group_size,
        sha256(norm) AS text_sha256
 FROM d WINDOW g AS (PARTITION BY norm)
 """
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts, and where they lie."""
+    base = [rule.kind for rule in secrets.BASE_RULES]
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(joined(of(*base)), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that four fifths of the labels teach."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
+    return docs.select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), toxicity.score(model, "text").alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix with weighted sources takes."""
+    plan = mixing.plan_mix(read_table(spark, tables_dir, "documents"))
+    return plan.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )
