@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayport.llm import exact_dedup, mixing, secrets, toxicity
+from dayport.llm import exact_dedup, mixing, passages, secrets, toxicity
 from dayport.session import read_table
 
 
@@ -72,3 +72,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    cut = passages.drop_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
