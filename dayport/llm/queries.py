@@ -6,10 +6,12 @@ digest of every row of the table it works on.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayport.llm import exact_dedup, mixing, passages, secrets, toxicity
+from dayport.llm import exact_dedup, mixing, pages, passages, pieces, secrets, toxicity
 from dayport.session import read_table
 
 
@@ -78,3 +80,27 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of earlier ones."""
     cut = passages.drop_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """A SentencePiece BPE model; by default the one in the folder TOKENIZER_DIR."""
+    return pieces.read_model(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def varied_pieces(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document as piece ids with merge-dropout, and whether they decode to its text."""
+    model = piece_model(model_path)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = docs.withColumn("pieces", pieces.encode("text", model))
+    return coded.select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        (pieces.decode("pieces", model) == F.coalesce("text", F.lit(""))).alias("lossless"),
+        "pieces",
+    )
