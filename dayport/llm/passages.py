@@ -29,7 +29,7 @@ _MINIMISER = 3
 #: Bytes of document text for each bucket; its strings take about three times as much.
 _BUCKET = 6 << 20
 #: Strings that a task remembers.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 100_000
 #: Documents without an id come after all others.
 _NO_ID = np.iinfo(np.int64).max
 _PACKED = "bucket int, docs binary, marks binary, firsts binary, lengths binary, words binary"
@@ -115,30 +115,36 @@ def _repeats(k: int) -> Callable[[pa.Table], pa.Table]:
         mark, lengths = np.frombuffer(joined["marks"], np.uint32), np.frombuffer(joined["lengths"], np.int32)
         if bucket["bucket"][0].as_py() < 0:
             return ranges(doc, mark, first, lengths)
-        packed = [pa.decompress(b[8:], int.from_bytes(b[:8], "little"), "zstd", asbytes=True) for b in bucket["words"].to_pylist()]
-        words = Words([s for p in packed for s in p.split(b"\n")])
-        at = np.flatnonzero(words.whole(k))
-        window = words.runs(k)[at]
-        source = words.text[at]
+        strings: list[bytes] = []
+        for packed in bucket["words"].to_pylist():
+            size = int.from_bytes(packed[:8], "little")
+            strings += pa.decompress(packed[8:], size, "zstd", asbytes=True).split(b"\n")
+        raws, parts = [], []
+        for start, part in chunks(pa.array(strings, pa.binary())):
+            words = Words(part)
+            at = np.flatnonzero(words.whole(k))
+            text = words.text[at]
+            place = at - (np.cumsum(words.counts) - words.counts)[text]
+            number = np.full(len(at), len(raws))
+            parts.append((words.runs(k)[at], start + text, place, number, words.starts[at], words.ends[at + k - 1]))
+            raws.append(words.raw)
+        del strings
+        window, source, place, number, starts, ends = (np.concatenate(p) for p in zip(*parts))
         order = np.lexsort([doc[source], window])
-        window, source, at = window[order], source[order], at[order]
         # Equal neighbours form a group, whose first window is of its smallest document.
-        head = np.maximum.accumulate(np.where(np.diff(window, prepend=~window[:1]) != 0, np.arange(len(window)), 0))
-        later = np.flatnonzero(doc[source] > doc[source[head]])
-        raw, starts, ends = words.raw, words.starts, words.ends
-        a, b = at[later], at[head[later]]
-        same = [
-            raw[i:j] == raw[m:n]
-            for i, j, m, n in zip(starts[a].tolist(), ends[a + k - 1].tolist(), starts[b].tolist(), ends[b + k - 1].tolist())
-        ]
-        hit = np.sort(a[np.array(same, bool)])
+        new = np.diff(window[order], prepend=~window[order[:1]]) != 0
+        head = order[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        later = doc[source[order]] > doc[source[head]]
+        order, head = order[later], head[later]
+        spans = (x.tolist() for i in (order, head) for x in (number[i], starts[i], ends[i]))
+        same = [raws[p][i:j] == raws[q][m:n] for p, i, j, q, m, n in zip(*spans)]
+        hit = np.sort(order[np.array(same, bool)])
         if not len(hit):
             return ranges(*(np.zeros(0, np.int64),) * 4)
-        source = words.text[hit]
-        new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(source, prepend=-1) != 0))
+        source, place = source[hit], place[hit]
+        new = np.flatnonzero((np.diff(place, prepend=-2) != 1) | (np.diff(source, prepend=-1) != 0))
         windows = np.diff(np.append(new, len(hit)))
-        offset = hit[new] - (np.cumsum(words.counts) - words.counts)[source[new]]
-        return ranges(doc[source[new]], mark[source[new]], first[source[new]] + offset, windows)
+        return ranges(doc[source[new]], mark[source[new]], first[source[new]] + place[new], windows)
 
     return find
 

@@ -55,7 +55,7 @@ class Words:
         self.counts = np.bincount(self.text, minlength=len(texts))
         self.hashes = np.zeros(0, np.uint64)
         if len(self.starts):
-            within = np.arange(len(codes), dtype=np.int64) - np.repeat(starts, ends - starts + 1)
+            within = np.arange(len(codes), dtype=np.int32) - np.repeat(starts.astype(np.int32), ends - starts + 1)
             powers = np.full(int(within.max()) + 2, _ODD)
             powers[0] = 1
             np.multiply.accumulate(powers, out=powers)
