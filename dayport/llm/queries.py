@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayport.llm import exact_dedup, mixing, pages, passages, pieces, secrets, toxicity
+from dayport.llm import exact_dedup, jaccard, mixing, pages, passages, pieces, secrets, toxicity
 from dayport.session import read_table
 
 
@@ -104,3 +104,9 @@ def varied_pieces(spark: SparkSession, tables_dir: str, model_path: str | None =
         (pieces.decode("pieces", model) == F.coalesce("text", F.lit(""))).alias("lossless"),
         "pieces",
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are alike to 85 % or more."""
+    groups = jaccard.group_similar(read_table(spark, tables_dir, "documents"), n=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
