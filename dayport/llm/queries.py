@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayport.llm import exact_dedup, jaccard, mixing, pages, passages, pieces, secrets, toxicity
+from dayport.llm import exact_dedup, fingerprints, jaccard, mixing, pages, passages, pieces, secrets, toxicity
 from dayport.session import read_table
 
 
@@ -110,3 +110,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are alike to 85 % or more."""
     groups = jaccard.group_similar(read_table(spark, tables_dir, "documents"), n=4, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited copy, and how alike they are."""
+    return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
