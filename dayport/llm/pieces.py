@@ -13,6 +13,7 @@ need no access to it.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from zlib import crc32
@@ -26,11 +27,21 @@ from pyspark.sql import functions as F
 from dayport.llm.columns import text_or_empty
 from dayport.llm.words import mixed
 
-_MASK = (1 << 64) - 1
+_MASK = (1 << 32) - 1
+_NEVER = 1 << 40
+#: Characters up to which a list is quicker than a heap.
+_SHORT = 48
 #: Encoded words that a worker keeps, over all variants.
 _KEPT = 900_000
 
 
+def _draw(key: int, rank: int, place: int) -> int:
+    """A 32-bit hash that decides whether a candidate merge is skipped."""
+    x = (key + rank * 0x9E3779B1 + place * 0x85EBCA77) & _MASK
+    x = (x ^ x >> 15) * 0x2C1B3C6D & _MASK
+    return x ^ x >> 13
+
+
 class Pieces:
     """A model's pieces, with blanks where the model writes U+2581.
 
@@ -40,8 +51,9 @@ class Pieces:
     def __init__(self, model: bytes):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ids: dict[str, int] = {}
-        self.rank: dict[str, float] = {}
+        self.rank: dict[str, int] = {}
         self.spelled: list[bytes] = []
+        scores: dict[str, float] = {}
         self.byte = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(not processor.is_byte(i) for i in self.byte):
             raise ValueError("the model has no byte fallback, so some texts could not be decoded")
@@ -54,29 +66,55 @@ class Pieces:
             else:
                 self.spelled.append(piece.encode())
                 self.ids[piece] = i
-                self.rank[piece] = -processor.get_score(i)
+                scores[piece] = processor.get_score(i)
+        order = {score: i for i, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self.rank = {piece: order[score] for piece, score in scores.items()}
         # Merges never cross a blank after a letter, nor a line feed, if no piece does.
         apart = not any(re.search(r"[^ ] |\n.|.\n", piece, re.DOTALL) for piece in self.ids)
         self.words = re.compile(r"\n| *[^ \n]+| +" if apart else r"(?s).+")
 
     def encode_word(self, word: str, key: int = 0, dropout: float = 0.0) -> bytes:
         """The ids of a word's pieces, as 32-bit numbers."""
-        rank, ids = self.rank, self.ids
-        symbols = list(word)
+        merge = self._merge_short if len(word) <= _SHORT else self._merge_long
+        ids, found = self.ids, []
+        for symbol in merge(word, key & _MASK, int(dropout * (1 << 32))):
+            known = ids.get(symbol)
+            found.extend([known] if known is not None else [self.byte[b] for b in symbol.encode()])
+        return array("i", found).tobytes()
+
+    def _merge_short(self, word: str, key: int, limit: int) -> list[str]:
+        """Merge with the agenda as a plain list: the rank of each neighbouring pair."""
+        rank, symbols = self.rank.get, list(word)
+        agenda = [rank(a + b, _NEVER) for a, b in zip(word, word[1:])]
+        while agenda:
+            best = min(agenda)
+            if best == _NEVER:
+                break
+            i = agenda.index(best)
+            if limit and _draw(key, best, i) < limit:
+                agenda[i] = _NEVER
+                continue
+            symbols[i] = piece = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(piece + symbols[i + 1], _NEVER)
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + piece, _NEVER)
+        return symbols
+
+    def _merge_long(self, word: str, key: int, limit: int) -> list[str]:
+        """Merge with the agenda as a heap, for words without end."""
+        rank, symbols = self.rank, list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         agenda = [(rank[p], i, p) for i, p in enumerate(map("".join, zip(word, word[1:]))) if p in rank]
         heapify(agenda)
-        limit = int(dropout * (1 << 32))
         while agenda:
-            _, i, piece = heappop(agenda)
+            best, i, piece = heappop(agenda)
             j = after[i]
             if j >= len(symbols) or not symbols[i] or symbols[i] + symbols[j] != piece:
                 continue
-            if limit:
-                draw = (key ^ ids[piece] * 0x9E3779B97F4A7C15 ^ i * 0xC2B2AE3D27D4EB4F) & _MASK
-                draw = (draw ^ draw >> 29) * 0xBF58476D1CE4E5B9 & _MASK
-                if draw >> 32 < limit:
-                    continue
+            if limit and _draw(key, best, i) < limit:
+                continue
             symbols[i], symbols[j] = piece, ""
             after[i] = k = after[j]
             if k < len(symbols):
@@ -85,12 +123,7 @@ class Pieces:
                     heappush(agenda, (rank[p], i, p))
             if (h := before[i]) >= 0 and (p := symbols[h] + piece) in rank:
                 heappush(agenda, (rank[p], h, p))
-        found = []
-        for symbol in symbols:
-            if symbol:
-                known = ids.get(symbol)
-                found.extend([known] if known is not None else [self.byte[b] for b in symbol.encode()])
-        return np.array(found, np.int32).tobytes()
+        return [symbol for symbol in symbols if symbol]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text that the pieces spell, without the blank put before it."""
@@ -164,7 +197,8 @@ def encode(
         values = pa.array(np.frombuffer(b"".join(found), np.int32))
         return pa.ListArray.from_arrays(pa.array(offsets), values)
 
-    return ids(text_or_empty(text))
+    # Marked so that a plan that uses the ids twice doesn't work them out twice.
+    return ids.asNondeterministic()(text_or_empty(text))
 
 
 def decode(ids: str | Column, model: bytes) -> Column:
