@@ -33,6 +33,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Documents and elements that one task compares at once; larger groups are
 #: split into blocks and compared block by block.
 _DOCS, _ELEMENTS = 4096, 4_000_000
+#: The share of all sets that makes an element common.
+_COMMON = 0.005
 
 
 def shingle_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +84,7 @@ class Bands:
         self.low, self.high = np.array(self.low), np.array(self.high)
         self.top = self.high * 100 // percent  # the largest set that may be like one of the band
         most = (100 - percent) * (self.high + self.top) // (100 + percent)
-        self.spare = most // 10 + 1
+        self.spare = most * 3 // 20 + 1
         self.single, self.double = np.array([self._allocate(int(h), int(m + s + 1)) for h, m, s in zip(self.high, most, self.spare)]).T
 
     @staticmethod
@@ -103,8 +105,19 @@ class Bands:
         double = min((0, weight // 4, weight // 2), key=cost)
         return weight - 2 * double, double
 
-    def signatures(self, element: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All signatures of some sets, and the set each belongs to."""
+    def signatures(
+        self, element: np.ndarray, count: np.ndarray, common: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All signatures of some sets, and the set each belongs to.
+
+        A signature of common elements alone (or of none) would name many
+        candidates and say little.  Similar sets share more signatures than one
+        by as many as a band has to spare, so these are left out, unless a set
+        has so many that they may be all it shares with another.
+        """
+        rare = np.ones(len(element), np.int64)
+        if common is not None and len(common):
+            rare -= common[np.minimum(np.searchsorted(common, element), len(common) - 1)] == element
         owner = np.repeat(np.arange(len(count)), count)
         first = np.searchsorted(self.top, count)  # the first band that a set of this size belongs to
         last = np.searchsorted(self.high, count)
@@ -117,25 +130,23 @@ class Bands:
             place = np.full(len(count), -1)
             place[chosen] = np.arange(len(chosen))
             at = place[owner]
-            x, at = element[at >= 0], at[at >= 0]
+            x, one, at = element[at >= 0], rare[at >= 0], at[at >= 0]
             x = mixed(x ^ (band[at].astype(np.uint64) * _ODD))
             within = ((x >> _HALF) * segments[at].astype(np.uint64)) >> _HALF
             x = mixed(x + _ODD)
             slot = begin[at] + within.astype(np.int64)
             slots = int(segments.sum())
             low, high = _sums(x, slot, slots)
-            held = np.bincount(slot, minlength=slots)
+            held = np.bincount(slot, one, slots)
             set_ = np.repeat(np.arange(len(chosen)), segments)
             number = np.arange(slots) - begin[set_]
             salt = mixed((band[set_] << 32).astype(np.uint64) + number.astype(np.uint64))
             twice = number >= self.single[band][set_]
-            # A segment without elements (or one deletion from it) says little.  It
-            # is left out unless a set has so many that they may be all two sets share.
             idle = np.bincount(set_, np.where(twice, 2 * (held <= 1), held == 0), len(chosen))
             says = (idle > self.spare[band])[set_]
             keep = says | (held > 0)
             found.append((_named(low, high, salt)[keep], chosen[set_[keep]]))
-            less = twice[slot] & (says[slot] | (held[slot] > 1))
+            less = twice[slot] & (says[slot] | (held[slot] > one))
             rest = slot[less]
             found.append(
                 (_named(low[rest] - (x[less] & _LOW), high[rest] - (x[less] >> _HALF), salt[rest]), chosen[set_[rest]])
@@ -149,10 +160,15 @@ def _bands(percent: int) -> Bands:
 
 
 def _digests(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, mark, text) to (id, mark, size of the set, its 128-bit hash, half of that)."""
+    """(id, mark, text) to (id, mark, size of the set, its 128-bit hash, half of that).
+
+    Rows without a hash count elements instead: ``short`` is one that at least
+    ``_COMMON`` of a batch's sets hold, ``mark`` how many do.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            seen = []
             for start, texts in chunks(batch.column(2)):
                 element, count = shingle_sets(texts, n)
                 node = _set_hashes(element, count)
@@ -160,6 +176,15 @@ def _digests(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 short = np.frombuffer(b"".join(node), np.int64)[::2]
                 columns = [here.column(0), here.column(1), pa.array(count.astype(np.int64)), pa.array(node, pa.binary()), pa.array(short)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "n_shingles", "node", "short"])
+                seen.append(element)
+            if seen:
+                element, often = np.unique(np.concatenate(seen), return_counts=True)
+                found = often >= max(2, _COMMON * batch.num_rows)
+                rows = int(found.sum())
+                empty = [pa.nulls(rows, kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+                often, element = pa.array(often[found].astype(np.int64)), pa.array(element[found].view(np.int64))
+                columns = [empty[0], often, empty[1], empty[2], element]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "n_shingles", "node", "short"])
 
     return digest
 
@@ -171,12 +196,14 @@ def _set_hashes(element: np.ndarray, count: np.ndarray) -> list[bytes]:
     return [raw[i : i + 16] for i in range(0, len(raw), 16)]
 
 
-def _signed(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Texts to rows (signature, node, other).
+def _signed(
+    n: int, percent: int, common: np.ndarray
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to rows (signature, node).
 
-    Within a batch only the first set of a signature goes on under it; others
-    are tied to that set at once (``other`` is set), so that a signature which
-    many documents share becomes few rows.
+    Within a batch only the first set of a signature goes on under it; each
+    other one shares a signature of their own with that set, so that what many
+    documents have becomes few rows.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +212,7 @@ def _signed(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             for _, texts in chunks(batch.column(0)):
                 element, count = shingle_sets(texts, n)
                 node = np.frombuffer(b"".join(_set_hashes(element, count)), np.int64)[::2]
-                signature, owner = _bands(percent).signatures(element, count)
+                signature, owner = _bands(percent).signatures(element, count, common)
                 parts.append((signature.view(np.int64), node[owner]))
             if not parts:
                 continue
@@ -196,15 +223,10 @@ def _signed(n: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             head = node[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
             tied = ~new & (node != head)
             pairs = np.unique(np.stack([head[tied], node[tied]], axis=1), axis=0)
-            rows = int(new.sum())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([signature[new], pairs[:, 0]])),
-                    pa.array(np.concatenate([node[new], pairs[:, 0]])),
-                    pa.array(np.concatenate([np.zeros(rows, np.int64), pairs[:, 1]]), mask=np.arange(rows + len(pairs)) < rows),
-                ],
-                ["signature", "node", "other"],
-            )
+            a, b = pairs[:, 0], pairs[:, 1]
+            own = mixed(mixed(a.view(np.uint64)) + b.view(np.uint64)).view(np.int64)
+            columns = [np.concatenate([signature[new], own, own]), np.concatenate([node[new], a, b])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "node"])
 
     return sign
 
@@ -215,21 +237,15 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        other = batch.column(2)
-        tied = other.is_valid().to_numpy(zero_copy_only=False)
-        signature, node = batch.column(0).to_numpy()[~tied], batch.column(1).to_numpy()[~tied]
-        head = node[:0]
-        if len(node):
-            new = np.diff(signature, prepend=~signature[:1]) != 0
-            at = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            head = node[at]
-            if last is not None and signature[0] == last[0]:
-                head = np.where(at == 0, last[1], head)
-            last = (signature[-1], head[-1])
+        signature, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        new = np.diff(signature, prepend=~signature[:1]) != 0
+        at = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        head = node[at]
+        if last is not None and signature[0] == last[0]:
+            head = np.where(at == 0, last[1], head)
+        last = (signature[-1], head[-1])
         differ = head != node
-        a = np.concatenate([head[differ], batch.column(1).to_numpy()[tied]])
-        b = np.concatenate([node[differ], other.drop_null().to_numpy()])
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(head[differ]), pa.array(node[differ])], ["a", "b"])
 
 
 def _sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -324,11 +340,17 @@ def group_similar(
         F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), text_or_empty(text_col).alias("text")
     )
     # Small rows that several later steps need.
-    digests = texts.mapInArrow(_digests(n), "id long, mark long, n_shingles long, node binary, short long").checkpoint()
+    rows = texts.mapInArrow(_digests(n), "id long, mark long, n_shingles long, node binary, short long").checkpoint()
+    digests = rows.where("node IS NOT NULL")
+    # Of all elements, those that one set in 1 / _COMMON holds: as many as an
+    # average set has, times 1 / _COMMON, at most.
+    often = rows.where("node IS NULL").groupBy("short").agg(F.sum("mark").alias("sets"))
+    common = often.where(F.col("sets") >= _COMMON * digests.count()).select("short").toPandas()
+    common = np.sort(common.short.to_numpy(np.int64).view(np.uint64))
 
     edges = (
         texts.select("text")
-        .mapInArrow(_signed(n, percent), "signature long, node long, other long")
+        .mapInArrow(_signed(n, percent, common), "signature long, node long")
         .repartition("signature")
         .sortWithinPartitions("signature")
         .mapInArrow(_tie, "a long, b long")
@@ -349,7 +371,7 @@ def group_similar(
     same = texts.id.eqNullSafe(F.col("doc_id")) & (texts.mark == F.col("doc_mark"))
     block = F.pmod(F.xxhash64("node"), F.col("group.blocks"))
     linked = (
-        texts.join(chosen, same)
+        texts.join(chosen.hint("merge"), same)
         .select("group", "node", "text")
         .mapInArrow(_sets(n), "group struct<group:long,blocks:long>, node binary, size long, elements binary")
         .withColumn("block", block)
