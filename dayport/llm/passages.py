@@ -1,7 +1,7 @@
 """Passages that an earlier document already has.
 
 A window is ``k`` consecutive words of one document.  Windows that share their
-minimiser (the run of three words with the smallest hash in them) follow each
+minimiser (the two words with the smallest hash in them) follow each
 other, so they travel as one string, a super-k-mer, to the minimiser's bucket.
 Equal windows have equal minimisers and meet there; sorting places them next to
 each other, and comparing their words tells which documents share them.
@@ -25,15 +25,17 @@ from dayport.llm.columns import text_or_empty, unused
 from dayport.llm.words import Words, chunks
 from dayport.session import ship_package
 
-_MINIMISER = 3
+_MINIMISER = 2
 #: Bytes of document text for each bucket; its strings take about three times as much.
 _BUCKET = 6 << 20
+#: Bytes of text whose strings are packed together, and how hard.
+_TOGETHER, _LEVEL = 4 << 20, 6
 #: Strings that a task remembers.
 _REMEMBERED = 100_000
 #: Documents without an id come after all others.
 _NO_ID = np.iinfo(np.int64).max
-_PACKED = "bucket int, docs binary, marks binary, firsts binary, lengths binary, words binary"
-_SCHEMA = pa.schema([("bucket", pa.int32())] + [(c, pa.binary()) for c in ("docs", "marks", "firsts", "lengths", "words")])
+_PACKED = "bucket int, strings int, size long, packed binary"
+_SCHEMA = pa.schema([("bucket", pa.int32()), ("strings", pa.int32()), ("size", pa.int64()), ("packed", pa.binary())])
 _FOUND = pa.schema([("id", pa.int64()), ("mark", pa.int64()), ("first", pa.int32()), ("windows", pa.int32())])
 
 
@@ -62,7 +64,7 @@ def _pack(k: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
         smallest: dict[bytes, int] = {}
         for batch in batches:
             ids = batch.column(0).fill_null(_NO_ID).to_numpy()
-            for start, texts in chunks(batch.column(1)):
+            for start, texts in chunks(batch.column(1), _TOGETHER):
                 words = Words(texts)
                 first, windows, minimiser = super_kmers(words, k)
                 if not len(first):
@@ -90,13 +92,12 @@ def _pack(k: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 rows = []
                 for part in np.split(order, borders[1:]):
                     done = bucket[part[0]] < 0
-                    lengths = windows[part] if done else (end - begin)[part]
-                    packed = b"" if done else b"\n".join([strings[i] for i in part.tolist()])
-                    arrays = (doc[part], mark[part], word_of_text[part].astype(np.int32), lengths.astype(np.int32))
-                    size = len(packed).to_bytes(8, "little")
-                    rows.append(
-                        (int(bucket[part[0]]), *(a.tobytes() for a in arrays), size + pa.compress(packed, "zstd", asbytes=True))
-                    )
+                    # Differences of ids are small numbers, which compress well.
+                    arrays = (np.diff(doc[part], prepend=0), mark[part], word_of_text[part].astype(np.int32))
+                    last = windows[part].astype(np.int32).tobytes() if done else b"\n".join([strings[i] for i in part.tolist()])
+                    body = b"".join([*(a.tobytes() for a in arrays), last])
+                    packed = pa.Codec("zstd", compression_level=_LEVEL).compress(body, asbytes=True)
+                    rows.append((int(bucket[part[0]]), len(part), len(body), packed))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SCHEMA)], schema=_SCHEMA)
 
     return pack
@@ -110,15 +111,17 @@ def _repeats(k: int) -> Callable[[pa.Table], pa.Table]:
         return pa.table([pa.array(c) for c in columns], schema=_FOUND)
 
     def find(bucket: pa.Table) -> pa.Table:
-        joined = {c: b"".join(bucket[c].to_pylist()) for c in ("docs", "marks", "firsts", "lengths")}
-        doc, first = np.frombuffer(joined["docs"], np.int64), np.frombuffer(joined["firsts"], np.int32)
-        mark, lengths = np.frombuffer(joined["marks"], np.uint32), np.frombuffer(joined["lengths"], np.int32)
-        if bucket["bucket"][0].as_py() < 0:
-            return ranges(doc, mark, first, lengths)
-        strings: list[bytes] = []
-        for packed in bucket["words"].to_pylist():
-            size = int.from_bytes(packed[:8], "little")
-            strings += pa.decompress(packed[8:], size, "zstd", asbytes=True).split(b"\n")
+        parts, strings, settled = [], [], bucket["bucket"][0].as_py() < 0
+        for count, size, packed in zip(*(bucket[c].to_pylist() for c in ("strings", "size", "packed"))):
+            body = pa.decompress(packed, size, "zstd", asbytes=True)
+            begins = (0, 8 * count, 12 * count)
+            kinds = (np.int64, np.uint32, np.int32)
+            parts.append([np.frombuffer(body, kind, count, at) for kind, at in zip(kinds, begins)])
+            strings += np.frombuffer(body, np.int32, count, 16 * count).tolist() if settled else body[16 * count :].split(b"\n")
+        doc = np.concatenate([np.cumsum(p[0]) for p in parts])
+        mark, first = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
+        if settled:
+            return ranges(doc, mark, first, np.array(strings))
         raws, parts = [], []
         for start, part in chunks(pa.array(strings, pa.binary())):
             words = Words(part)
