@@ -23,6 +23,8 @@ from dayport.session import work_root
 
 #: Bins (a power of two) and bits kept of each.
 BINS, BITS = 128, 8
+#: Rows without an id come before all others.
+_NO_ID = -(1 << 63)
 _SHIFT = 64 - BINS.bit_length() + 1
 #: Bins that an empty one tries one by one before it looks at all.
 _TRIES = 6
@@ -40,7 +42,7 @@ def _probes() -> list[list[int]]:
 
 
 def fingerprint(text: str | Column, n: int = 5) -> Column:
-    """The fingerprint of a text: one byte for each bin, as an array of int.
+    """The fingerprint of a text: one byte for each bin, as an array of tinyint (less 128).
 
     Words are parted by blanks and tabs to carriage returns; a text of fewer
     than ``n`` words has them all as its one shingle.  Null, empty and blank
@@ -79,7 +81,7 @@ def fingerprint(text: str | Column, n: int = 5) -> Column:
         return F.transform(bins, fill)
 
     def low(bins: Column) -> Column:
-        return F.transform(bins, lambda x: F.coalesce(x, F.lit(0)).bitwiseAND(F.lit((1 << BITS) - 1)).cast("int"))
+        return F.transform(bins, lambda x: (F.coalesce(x, F.lit(0)).bitwiseAND(F.lit((1 << BITS) - 1)) - 128).cast("byte"))
 
     hashed = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(F.size(h) > 0, shingles(h)).otherwise(F.array().cast("array<bigint>")))
     sorted_ = _let(hashed, lambda s: F.sort_array(F.concat(s, empties)))
@@ -88,7 +90,7 @@ def fingerprint(text: str | Column, n: int = 5) -> Column:
 
 def packed(print_: str | Column) -> Column:
     """A fingerprint as a string of hex digits, two for each bin."""
-    return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x), BITS // 4, "0")), "")
+    return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x + F.lit(128)), 2, "0")), "")
 
 
 def likeness(one: str | Column, other: str | Column) -> Column:
@@ -105,7 +107,7 @@ def likeness(one: str | Column, other: str | Column) -> Column:
 def following(docs: DataFrame) -> DataFrame:
     """For each distinct (id, mark, n_chars): the next one's id and mark, after the last the first.
 
-    Order is by id (null first), then mark.  Ids are dealt out by ranges; a
+    Order is by id, then mark.  Ids are dealt out by ranges; a
     range's last row takes the first row of the next range, of which there is
     one small row for each range.
     """
@@ -140,9 +142,13 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     near_next (the likeness to the next document).  A null text is the empty
     text; fully repeated rows count once in the order and are all returned.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    texts = texts.withColumn("mark", F.xxhash64("text")).withColumn("n_chars", F.char_length("text"))
-    chain = following(texts)
+    # Both joins below use the same columns of this, so the texts are shuffled once.
+    texts = docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
+        F.xxhash64(text_or_empty(text_col)).alias("mark"),
+        text_or_empty(text_col).alias("text"),
+    )
+    chain = following(texts.select("id", "mark", F.char_length("text").alias("n_chars")))
 
     # The next document sends as many of its first characters as are needed.
     wanted = chain.select(
@@ -152,16 +158,19 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col("mark").alias("to_mark"),
         F.floor(F.col("n_chars") / 2).cast("int").alias("half"),
     )
+    repeated = Window.partitionBy("id", "mark").orderBy("id")
     sent = (
-        texts.join(wanted, texts.id.eqNullSafe(wanted.of_id) & (texts.mark == wanted.of_mark))
-        .select("to_id", "to_mark", "of_id", "of_mark", F.substring("text", F.lit(1), F.col("half")).alias("piece"))
-        .groupBy("to_id", "to_mark", "of_id", "of_mark")
-        .agg(F.max("piece").alias("piece"))
+        texts.join(wanted.hint("merge"), (F.col("id") == F.col("of_id")) & (F.col("mark") == F.col("of_mark")))
+        .select("id", "mark", "to_id", "to_mark", F.substring("text", F.lit(1), F.col("half")).alias("piece"))
+        .withColumn("copy", F.row_number().over(repeated))
+        .where("copy = 1")
+        .select(F.col("id").alias("of_id"), F.col("mark").alias("of_mark"), "to_id", "to_mark", "piece")
     )
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 2)).cast("int"))
+    n_chars = F.char_length("text")
+    kept = F.substring("text", F.lit(1), (n_chars - F.floor(n_chars / 2)).cast("int"))
     prints = (
-        texts.join(sent, texts.id.eqNullSafe(sent.to_id) & (texts.mark == sent.to_mark))
-        .select("id", "mark", "n_chars", "of_id", "of_mark", "text", F.concat(kept, "piece").alias("edited"))
+        texts.join(sent.hint("merge"), (F.col("id") == F.col("to_id")) & (F.col("mark") == F.col("to_mark")))
+        .select("id", "mark", n_chars.alias("n_chars"), "of_id", "of_mark", "text", F.concat(kept, "piece").alias("edited"))
         .select(
             "id", "mark", "n_chars", "of_id", "of_mark",
             F.sha2("edited", 256).alias("edited_sha256"),
@@ -173,8 +182,8 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     others = prints.select(F.col("id").alias("to_id"), F.col("mark").alias("to_mark"), F.col("print").alias("next_print"))
     others = others.dropDuplicates(["to_id", "to_mark"])
-    return prints.join(others, prints.of_id.eqNullSafe(others.to_id) & (prints.of_mark == others.to_mark)).select(
-        F.col("id").alias(id_col),
+    return prints.join(others, (prints.of_id == others.to_id) & (prints.of_mark == others.to_mark)).select(
+        F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_col),
         F.col("n_chars").cast("long").alias("n_chars"),
         "edited_sha256",
         packed("print").alias("fingerprint"),
