@@ -27,19 +27,25 @@ from pyspark.sql import functions as F
 from dayport.llm.columns import text_or_empty
 from dayport.llm.words import mixed
 
-_MASK = (1 << 32) - 1
+_SLOTS = 1 << 16
 _NEVER = 1 << 40
+_LETTER, _STOP = "[A-Za-z\u00C0-\u024F]", "[.,;:!?]"
 #: Characters up to which a list is quicker than a heap.
 _SHORT = 48
 #: Encoded words that a worker keeps, over all variants.
 _KEPT = 900_000
 
 
-def _draw(key: int, rank: int, place: int) -> int:
-    """A 32-bit hash that decides whether a candidate merge is skipped."""
-    x = (key + rank * 0x9E3779B1 + place * 0x85EBCA77) & _MASK
-    x = (x ^ x >> 15) * 0x2C1B3C6D & _MASK
-    return x ^ x >> 13
+@lru_cache(maxsize=64)
+def skips(key: int, dropout: float) -> bytes:
+    """What a keyed hash decides for each slot: 1 if a candidate merge there is skipped.
+
+    A merge's slot follows from its piece and its place in the word.
+    """
+    if not dropout:
+        return b""
+    draws = mixed(np.arange(_SLOTS, dtype=np.uint64) + mixed(np.array([key], np.uint64)))
+    return (draws >> np.uint64(11) < np.uint64(int(dropout * (1 << 53)))).astype(np.uint8).tobytes()
 
 
 class Pieces:
@@ -72,17 +78,20 @@ class Pieces:
         # Merges never cross a blank after a letter, nor a line feed, if no piece does.
         apart = not any(re.search(r"[^ ] |\n.|.\n", piece, re.DOTALL) for piece in self.ids)
         self.words = re.compile(r"\n| *[^ \n]+| +" if apart else r"(?s).+")
+        # Nor do they join a letter with a stop after it, so "end." and "end," share their word.
+        if apart and not any(re.search(_LETTER + _STOP, piece) for piece in self.ids):
+            self.words = re.compile(rf" *{_LETTER}+(?={_STOP})|{self.words.pattern}")
 
     def encode_word(self, word: str, key: int = 0, dropout: float = 0.0) -> bytes:
         """The ids of a word's pieces, as 32-bit numbers."""
         merge = self._merge_short if len(word) <= _SHORT else self._merge_long
         ids, found = self.ids, []
-        for symbol in merge(word, key & _MASK, int(dropout * (1 << 32))):
+        for symbol in merge(word, skips(key, dropout)):
             known = ids.get(symbol)
             found.extend([known] if known is not None else [self.byte[b] for b in symbol.encode()])
         return array("i", found).tobytes()
 
-    def _merge_short(self, word: str, key: int, limit: int) -> list[str]:
+    def _merge_short(self, word: str, skip: bytes) -> list[str]:
         """Merge with the agenda as a plain list: the rank of each neighbouring pair."""
         rank, symbols = self.rank.get, list(word)
         agenda = [rank(a + b, _NEVER) for a, b in zip(word, word[1:])]
@@ -91,7 +100,7 @@ class Pieces:
             if best == _NEVER:
                 break
             i = agenda.index(best)
-            if limit and _draw(key, best, i) < limit:
+            if skip and skip[best * 613 + i * 8191 & _SLOTS - 1]:
                 agenda[i] = _NEVER
                 continue
             symbols[i] = piece = symbols[i] + symbols.pop(i + 1)
@@ -102,7 +111,7 @@ class Pieces:
                 agenda[i - 1] = rank(symbols[i - 1] + piece, _NEVER)
         return symbols
 
-    def _merge_long(self, word: str, key: int, limit: int) -> list[str]:
+    def _merge_long(self, word: str, skip: bytes) -> list[str]:
         """Merge with the agenda as a heap, for words without end."""
         rank, symbols = self.rank, list(word)
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
@@ -113,7 +122,7 @@ class Pieces:
             j = after[i]
             if j >= len(symbols) or not symbols[i] or symbols[i] + symbols[j] != piece:
                 continue
-            if limit and _draw(key, best, i) < limit:
+            if skip and skip[best * 613 + i * 8191 & _SLOTS - 1]:
                 continue
             symbols[i], symbols[j] = piece, ""
             after[i] = k = after[j]
