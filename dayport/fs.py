@@ -116,6 +116,16 @@ def delete_own_staging(spark: SparkSession, path: str) -> None:
         fs.delete(jp, True)
 
 
+def delete_own_unfinished(spark: SparkSession, staged: str, finished: set[str]) -> None:
+    """Delete files in a staging folder of the current run that are not among the finished ones."""
+    fs, jp = _fs(spark, staged)
+    if ".staging-" not in jp.getName():
+        raise ValueError(f"refusing to delete in {staged}: not a staging folder")
+    for f in list_files_recursive(spark, staged):
+        if f.path not in finished:
+            fs.delete(_jpath(spark, f.path), False)
+
+
 def delete_own_run_dir(spark: SparkSession, path: str) -> None:
     """Delete an intermediate folder made by :func:`dayport.session.new_run_dir`
     in the current run (staged records, offsets), once nothing reads it."""

@@ -77,6 +77,8 @@ def compact_folders(spark: SparkSession, folders: list[str], target_bytes: int,
                 again = f"{staged}/_again{attempt}={index[q]}"
                 spark.read.schema(schema).parquet(part).repartition(min(wanted, len(files) - 1)).write.parquet(again)
                 part = again
+            else:
+                raise RuntimeError(f"{q} still has {len(data_files(spark, part))} files; its previous version stays")
             written[q] = len(data_files(spark, part))
             fs.publish(spark, part, q)
     finally:

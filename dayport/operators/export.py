@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +26,6 @@ from dayport.functions import csvtext
 from dayport.session import new_run_dir
 
 FIVE_GB = 5 * 10**9
-# Above this many input partitions the partition-offset table is joined
-# normally instead of being broadcast.
-_BROADCAST_OFFSET_ROWS = 200_000
 # Group name of a single-folder export.
 _ONE_GROUP = "all"
 
@@ -44,16 +41,12 @@ def _writers(df: DataFrame, writers: int | None, rebalance: bool = False) -> Dat
     rows may be spread thinly over every scan split) adds a REBALANCE so
     adaptive execution sizes the writers' partitions to its advisory size:
     no swarm of tiny files, and a large slice is still written in parallel.
-    Otherwise large inputs are written as their scan splits come, without a
-    shuffle, and tiny inputs are spread over the cluster's parallelism.
+    Otherwise the input is written as its scan splits come, without a shuffle.
     """
     if writers is not None:
         return df.repartition(writers)
     if rebalance:
         return df.hint("rebalance")
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
     return df
 
 
@@ -80,58 +73,66 @@ class CsvFile:
 def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataFrame, dict, str | None]:
     """Give each staged record a file number so no file exceeds ``cap``.
 
-    Records of one group (column ``_grp``) are ordered by their row id
-    (input partition, then position).  A record's start offset is the bytes
-    of all records of its group before it; records whose start offsets fall
-    in the same window of ``budget`` bytes share a file, which bounds each
-    file by ``header + budget + max_width - 1 = cap``.  The per-partition
+    A record that takes more than half of what a file holds gets a file of its
+    own.  The others are ordered by their row id (input partition, then
+    position); those whose start offsets fall in the same window of ``budget``
+    bytes share a file, which bounds each file by ``header + budget +
+    max_width - 1 = cap`` and fills it at least by half.  The per-partition
     totals stay distributed (a running sum over them gives each partition's
     base offset); only one row per group reaches the driver.
     """
     spark = staged.sparkSession
+    free = cap - header_bytes
     pid = F.shiftright(F.col("_rid"), 33)
+    wide = (2 * F.col("_width") > free).cast("long")
+    small = F.when(wide == 0, F.col("_width")).otherwise(0)
     before = Window.partitionBy("_grp").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets_dir = new_run_dir(spark, "csv-offsets")
     (
         staged.groupBy("_grp", pid.alias("_pid"))
-        .agg(F.sum("_width").alias("bytes"), F.max("_width").alias("maxw"))
-        .withColumn("_base", F.coalesce(F.sum("bytes").over(before), F.lit(0)).cast("long"))
+        .agg(
+            F.sum("_width").alias("bytes"), F.max("_width").alias("maxw"),
+            F.sum(small).alias("small"), F.max(small).alias("max_small"), F.sum(wide).alias("wide"),
+        )
+        .withColumn("_base", F.coalesce(F.sum("small").over(before), F.lit(0)).cast("long"))
+        .withColumn("_wide", F.coalesce(F.sum("wide").over(before), F.lit(0)).cast("long"))
         .write.parquet(offsets_dir)
     )
     offsets = spark.read.parquet(offsets_dir)
     groups = offsets.groupBy("_grp").agg(
-        F.sum("bytes").alias("total"), F.max("maxw").alias("maxw"), F.count(F.lit(1)).alias("parts")
+        F.sum("bytes").alias("total"), F.max("maxw").alias("maxw"), F.sum("small").alias("small"),
+        F.max("max_small").alias("max_small"), F.sum("wide").alias("wide"),
     ).collect()
     if not groups:
         fs.delete_own_run_dir(spark, offsets_dir)
         return staged.withColumn("_file", F.lit(0).cast("long")), {}, None
     max_width = max(g.maxw for g in groups)
-    if header_bytes + max_width > cap:
+    if max_width > free:
         fs.delete_own_run_dir(spark, offsets_dir)
         raise RecordTooLargeError(
             f"a record of {max_width} bytes plus a {header_bytes}-byte header exceeds the {cap}-byte cap"
         )
-    files_per_group, budgets = {}, {}
+    files_per_group, budgets, shared = {}, {}, {}
     for g in groups:
-        # A group that fits whole goes to one file; otherwise its own widest
-        # record sets how much of each window may be filled.
-        if header_bytes + g.total <= cap:
-            budgets[g._grp], files_per_group[g._grp] = 0, 1
-        else:
-            budgets[g._grp] = cap - header_bytes - g.maxw + 1
-            files_per_group[g._grp] = int(math.floor((g.total - 1) / budgets[g._grp])) + 1
-    budget = F.create_map(*[x for k, v in budgets.items() for x in (F.lit(k), F.lit(v).cast("long"))])[F.col("_grp")]
-    bases = offsets.select("_grp", "_pid", "_base")
-    if sum(g.parts for g in groups) <= _BROADCAST_OFFSET_ROWS:
-        bases = F.broadcast(bases)
+        # A group that fits whole goes to one file.
+        whole = g.total <= free
+        budgets[g._grp] = 0 if whole else free - g.max_small + 1
+        shared[g._grp] = 1 if whole else -(-g.small // budgets[g._grp])
+        files_per_group[g._grp] = shared[g._grp] + (0 if whole else g.wide)
+
+    def of_group(values: dict) -> Column:
+        return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v).cast("long"))])[F.col("_grp")]
+
     w = Window.partitionBy("_grp", "_pid").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.col("_base") + F.sum("_width").over(w) - F.col("_width")
-    file_no = F.when(budget == 0, F.lit(0).cast("long")).otherwise(F.floor(start / budget).cast("long"))
+    start = F.col("_base") + F.sum(small).over(w) - F.col("_width")
+    own = of_group(shared) + F.col("_wide") + F.sum(wide).over(w) - 1
+    budget = of_group(budgets)
+    file_no = F.when(budget == 0, 0).when(wide == 1, own).otherwise(F.floor(start / budget)).cast("long")
     assigned = (
         staged.withColumn("_pid", pid)
-        .join(bases, ["_grp", "_pid"])
+        .join(offsets.select("_grp", "_pid", "_base", "_wide"), ["_grp", "_pid"])
         .withColumn("_file", file_no)
-        .drop("_pid", "_base")
+        .drop("_pid", "_base", "_wide")
     )
     return assigned, files_per_group, offsets_dir
 
@@ -190,8 +191,8 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
     header = head is not None
     # 2. File numbers from per-group byte offsets.
     assigned, files_per_group, offsets_dir = _assign_files(staged, max_file_bytes, header_bytes)
-    for g in empty_groups or []:
-        files_per_group.setdefault(g, 1)
+    empty = set(empty_groups or []) - set(files_per_group)
+    files_per_group |= dict.fromkeys(empty, 1)
     unknown = set(files_per_group) - set(dest_of)
     if unknown:
         if offsets_dir is not None:
@@ -202,11 +203,10 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
     # 3. One task per file; the header row sorts first in each file.
     lines = assigned.select("_grp", "_file", F.lit(1).alias("_ord"), F.col("_record").alias("value"))
     if header:
-        heads = spark.createDataFrame(
-            [(g, k, 0, head) for g, n in sorted(files_per_group.items()) for k in range(n)],
-            "_grp string, _file long, _ord int, value string",
-        )
-        lines = lines.unionByName(heads)
+        # One for each file that has records, and for each group without any.
+        columns = (F.lit(0).alias("_ord"), F.lit(head).alias("value"))
+        bare = spark.createDataFrame([(g, 0) for g in sorted(empty)], "_grp string, _file long")
+        lines = lines.unionByName(assigned.select("_grp", "_file").distinct().unionByName(bare).select("*", *columns))
     out_root = fs.staging_sibling(dest if group_col is None else next(iter(dest_of.values())))
     try:
         (

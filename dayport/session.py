@@ -29,7 +29,8 @@ def work_root(spark: SparkSession) -> str:
     """Return the shared folder for staging and job outputs.
 
     Uses the session's checkpoint dir (``spark.checkpoint.dir``); creates a
-    private temporary one only when the session names none.
+    private temporary one only when the session names none and runs in one
+    process.  On a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -39,6 +40,8 @@ def work_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="dayport-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

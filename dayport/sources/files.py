@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
+from dayport import fs
 from dayport.functions import csvtext
 
 _GLOB_CHARS = "\\*?[]{}"
@@ -20,23 +20,29 @@ def escape_glob(path: str) -> str:
     return "".join("\\" + c if c in _GLOB_CHARS else c for c in path)
 
 
-def list_files(spark: SparkSession, folder: str, extension: str | None = None) -> DataFrame:
-    """Files below ``folder`` as ``(path, length)``, read as a table.
+def _is_data(relative: str) -> bool:
+    """False for hidden names and for what a Spark write leaves beside its files."""
+    return not any(part.startswith(".") or part in ("_SUCCESS", "_temporary") for part in relative.split("/"))
 
-    The listing runs as a Spark scan (parallel for many sub-folders) and
-    never reads file contents.  Hidden and ``_``-prefixed names (success
-    markers, staging folders) are skipped.  A missing folder gives an empty
-    listing, as an object-store listing of an absent prefix would.
+
+def list_files(spark: SparkSession, folder: str, extension: str | None = None, prefix: str = "") -> DataFrame:
+    """Files below ``folder`` as ``(path, length)``, listed without reading them.
+
+    Every file is listed, also empty ones and names that start with ``_``,
+    which Spark's own readers skip; only hidden names and the markers of a
+    Spark write are not.  ``prefix`` keeps files whose path below the folder
+    starts with it, literally.  A missing folder gives an empty listing, as an
+    object-store listing of an absent prefix would.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if extension:
-        reader = reader.option("pathGlobFilter", f"*.{extension}")
-    try:
-        return reader.load(escape_glob(folder)).select("path", "length")
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], "path string, length long")
-        raise
+    root = fs.qualify(spark, folder).rstrip("/") + "/"
+    found = [
+        (f.path, f.length)
+        for f in fs.list_files_recursive(spark, folder)
+        if f.path.startswith(root + prefix)
+        and _is_data(f.path[len(root):])
+        and (extension is None or f.path.endswith(f".{extension}"))
+    ]
+    return spark.createDataFrame(found, "path string, length long")
 
 
 def read_csv_typed(

@@ -40,12 +40,18 @@ def split_records(content: str, sep: str = ",", skip_lines: int = 0):
     ``record_no`` counts non-blank records from 1 (a record spanning lines
     counts once); ``raw`` is the record's exact text without its line end;
     ``well_formed`` is false for an unterminated quote or text after a
-    closing quote.  The first ``skip_lines`` records are skipped.
+    closing quote.  A carriage return ends a record only before a line feed.
+    The first ``skip_lines`` lines are skipped, blank ones included.
     """
-    unquoted = re.compile("[^" + re.escape(sep) + "\r\n]*")
+    unquoted = re.compile("[^{0}\r\n]*(?:\r(?!\n)[^{0}\r\n]*)*".format(re.escape(sep)))
     n = len(content)
     pos = 1 if content.startswith(BOM) else 0
     record_no = 0
+    for _ in range(skip_lines):
+        end = content.find("\n", pos)
+        end = n if end < 0 else end
+        record_no += content[pos:end] not in ("", "\r")
+        pos = min(n, end + 1)
     while pos < n:
         start = pos
         fields: list[str | None] = []
@@ -60,7 +66,7 @@ def split_records(content: str, sep: str = ",", skip_lines: int = 0):
                 else:
                     fields.append(m.group(1).replace('""', '"'))
                     pos = m.end()
-                    if pos < n and content[pos] not in (sep, "\n", "\r"):
+                    if pos < n and content[pos] not in (sep, "\n") and not content.startswith("\r\n", pos):
                         ok = False
                         pos = unquoted.match(content, pos).end()
             else:
@@ -75,7 +81,7 @@ def split_records(content: str, sep: str = ",", skip_lines: int = 0):
             if ch == sep:
                 pos += 1
                 continue
-            if ch == "\r" and content.startswith("\r\n", pos):
+            if ch == "\r":
                 end, ending = pos, "\r\n"
                 pos += 2
             else:
@@ -86,8 +92,6 @@ def split_records(content: str, sep: str = ",", skip_lines: int = 0):
         if raw == "":
             continue
         record_no += 1
-        if record_no <= skip_lines:
-            continue
         yield record_no, raw, ending == "\r\n", ok, fields
 
 

@@ -7,12 +7,13 @@ import decimal
 import os
 import tempfile
 
+import pyarrow.fs as pafs
 import pytest
 from pyspark.sql import functions as F
 
 from dayport import fs
 from dayport.functions import csvtext
-from dayport.operators.deliver import deliver_folder, resume_folder
+from dayport.operators.deliver import copy_file, deliver_folder, resume_folder
 from dayport.operators.export import (
     RecordTooLargeError,
     read_csv_folder,
@@ -246,3 +247,41 @@ def test_parquet_day_export_replaces_only_its_day_and_empty_day_stays_readable(s
     export_parquet_day(df, "updated_at", "2024-01-20", out)
     empty = spark.read.parquet(f"{out}/exported_data_2024-01-20.parquet")
     assert empty.count() == 0 and empty.columns == ["id", "updated_at"]
+
+
+def test_one_wide_record_does_not_multiply_the_files(spark, tmp_path):
+    rows = [(i, "x" * 20) for i in range(1000)] + [(1000, "y" * 930)]
+    df = spark.createDataFrame(rows, "id int, note string").repartition(5)
+    files = write_capped_csv(df, str(tmp_path / "out"), max_file_bytes=1000)
+    total = sum(f.bytes for f in files)
+    assert max(f.bytes for f in files) <= 1000 and len(files) <= 2 * total // 1000 + 2
+    assert all(len(open(f.path.removeprefix("file:")).readlines()) > 1 for f in files), "no file has only a header"
+    assert sorted(tuple(r) for r in read_csv_folder(spark, str(tmp_path / "out"), df.schema).collect()) == rows
+
+
+def test_whole_folders_arrive_without_leftovers(spark, tmp_path):
+    # Made-up files: an empty one, one with a leading underscore, and an opener that fails once.
+    source = tmp_path / "src"
+    source.mkdir()
+    for name, data in {"a.csv": b"a\n", "empty.csv": b"", "_manifest.csv": b"m\n"}.items():
+        (source / name).write_bytes(data)
+    deliver_folder(spark, str(source), str(tmp_path / "dst"))
+    assert {p.name: p.read_bytes() for p in (tmp_path / "dst").iterdir() if not p.name.endswith(".crc")} == {
+        "a.csv": b"a\n", "empty.csv": b"", "_manifest.csv": b"m\n"
+    }
+
+    class Broken:
+        """A file system whose writes succeed and whose renames fail."""
+
+        def __init__(self):
+            self.fs = pafs.LocalFileSystem()
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+        def move(self, src, dst):
+            raise OSError("no rename")
+
+    with pytest.raises(OSError):
+        copy_file(str(source / "a.csv"), str(tmp_path / "x" / "a.csv"), opener=lambda uri: (Broken(), uri))
+    assert list((tmp_path / "x").iterdir()) == []

@@ -68,14 +68,16 @@ def test_listing_is_literal_and_skips_markers(spark, tmp_path):
     root = tmp_path / "tree"
     for name, data in {
         "k1.csv": b"a\n", "k_sub/n.csv": b"b\n", "other.csv": b"c\n", "*000.csv": b"d\n",
-        "_SUCCESS": b"", "k0.csv": b"",
+        "_SUCCESS": b"", "k0.csv": b"", "_manifest.csv": b"m\n", ".hidden.crc": b"x",
     }.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(data)
     listing = {os.path.relpath(r.path[len("file:"):], root) for r in list_files(spark, str(root)).collect()}
-    assert {p for p in listing if p.startswith("k")} == {"k1.csv", "k_sub/n.csv"}
-    assert "*000.csv" in listing and "_SUCCESS" not in listing
-    star = list_files(spark, str(root / "*000.csv")).collect()
+    assert {p for p in listing if p.startswith("k")} == {"k0.csv", "k1.csv", "k_sub/n.csv"}
+    assert "*000.csv" in listing and "_manifest.csv" in listing
+    assert "_SUCCESS" not in listing and ".hidden.crc" not in listing
+    assert list_files(spark, str(root), prefix="k_s").count() == 1
+    star = list_files(spark, str(root), prefix="*000").collect()
     assert [os.path.basename(r.path) for r in star] == ["*000.csv"]
     assert list_files(spark, str(root / "none")).count() == 0
 

@@ -145,3 +145,14 @@ def test_listing_prefixes_are_literal_at_larger_scale(spark, tables):
         ).fetchall())
         assert got == want
     assert storage.list_export_files(spark, big, "no/such/prefix/").count() == 0
+
+
+def test_preview_does_not_depend_on_scan_splits(spark, tables):
+    def rows(split: str) -> list:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            return rows_of(approx.sampled_export_preview(spark, tables, run_date="2024-04-11", fraction=0.3))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert rows("128m") == rows("64k") != []

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayport.functions.typemap import UnknownTypeError, spark_type_name
+from dayport.functions.typemap import UnknownTypeError, convert, spark_type_name
 from dayport.operators.load import LoadRejectedError, NoInputError, TargetMissingError
 from dayport.plans import loads
 from dayport.sources.landed import landed_records, split_records, type_records
@@ -243,3 +243,32 @@ def test_csv_to_parquet_rerun_replaces_partitions(spark, tables, tmp_path):
     assert once == twice and len(once) > 0
     days = [p.name for p in (tmp_path / "bookings_raw").iterdir() if p.name.startswith("created_day=")]
     assert "created_day=__HIVE_DEFAULT_PARTITION__" in days or all(r[-1] is not None for r in once)
+
+
+def test_columns_that_need_a_value_are_enforced(spark, target, tmp_path):
+    # Made-up records: the second has no id.
+    files = _files(spark, [("bkt/in/a.csv", "1,,,a\n,,,b\n")])
+    names = [f.name for f in TARGET.fields]
+    columns = spark.createDataFrame(
+        [("testload.t", i, n, "VARCHAR(10)", i > 0) for i, n in enumerate(names)],
+        "table_name string, ordinal int, column_name string, data_type string, nullable boolean",
+    )
+    with pytest.raises(LoadRejectedError):
+        loads.bulk_load(spark, _specs(spark), columns, files, 1)
+    assert spark.table(target).count() == 0
+    result = loads.load_valid(spark, _specs(spark), files, 1, str(tmp_path / "q"), columns)
+    assert (result.loaded, result.rejected) == (1, 1)
+
+
+def test_lone_carriage_returns_and_skipped_lines():
+    # Made-up text: a blank first line, and a carriage return inside a record.
+    records = list(split_records("\r\nhead,er\r\na\rb,c\r\n\n\"x\",y\r", skip_lines=2))
+    assert [(n, raw, crlf, ok, fields) for n, raw, crlf, ok, fields in records] == [
+        (2, "a\rb,c", True, True, ["a\rb", "c"]),
+        (3, '"x",y\r', False, True, ["x", "y\r"]),
+    ]
+
+
+def test_a_number_before_a_line_break_is_no_number(spark):
+    text = spark.createDataFrame([("5",), ("5\n",)], "t string")
+    assert [r[0] for r in text.select(convert(F.col("t"), T.LongType())).collect()] == [5, None]

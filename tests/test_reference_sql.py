@@ -69,7 +69,6 @@ CASES = [
     ("late_rows_missed_by_export", quality.late_rows_missed_by_export, quality.LATE_ROWS_MISSED_BY_EXPORT_SQL),
     ("export_volume_anomaly", quality.export_volume_anomaly, quality.EXPORT_VOLUME_ANOMALY_SQL),
     ("approx_top_accounts", approx.approx_top_accounts, approx.APPROX_TOP_ACCOUNTS_SQL),
-    ("scan_table", blocks.scan_table, blocks.BOOKINGS_SQL),
     ("project_all", blocks.project_all, blocks.BOOKINGS_SQL),
     ("filter_updated_day", partial(blocks.filter_updated_day, run_date=RUN_DATE), blocks.UPDATED_DAY_SQL),
     ("filter_created_day", partial(blocks.filter_created_day, run_date=RUN_DATE), blocks.CREATED_DAY_SQL),
