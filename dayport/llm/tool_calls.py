@@ -121,9 +121,12 @@ def _in_order(calls: DataFrame, longest_wait: int) -> DataFrame:
     moves after ``longest_wait`` rounds wait for each other and get no place.
     """
     waits = calls.select("conv_id", "call_id", F.explode("waits_for").alias("for_id")).checkpoint()
-    places = calls.select("conv_id", "call_id", F.struct("turn", F.lit(0).alias("step")).alias("place"), F.lit(False).alias("moved"))
-    for _ in range(longest_wait if not waits.isEmpty() else 0):
-        others = places.select("conv_id", F.col("call_id").alias("for_id"), F.col("place").alias("after"))
+    places = calls.select("conv_id", "call_id", F.struct("turn", F.lit(0).alias("step")).alias("place"), F.lit(True).alias("moved"))
+    if waits.isEmpty():
+        return calls.join(places.drop("moved"), ["conv_id", "call_id"])
+    for _ in range(longest_wait):
+        # Only a call that has just moved can move those that wait for it.
+        others = places.where("moved").select("conv_id", F.col("call_id").alias("for_id"), F.col("place").alias("after"))
         latest = (
             waits.join(others, ["conv_id", "for_id"])
             .groupBy("conv_id", "call_id")
