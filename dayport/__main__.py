@@ -38,6 +38,7 @@ JOBS = {
         loads.load_reject_report,
         loads.landed_file_profile,
         loads.bookings_csv_to_parquet,
+        loads.run_bulk_load,
         mirror.booking_mirror_upsert,
         storage.list_export_files,
         storage.orphaned_temporary_objects,

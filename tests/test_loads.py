@@ -272,3 +272,15 @@ def test_lone_carriage_returns_and_skipped_lines():
 def test_a_number_before_a_line_break_is_no_number(spark):
     text = spark.createDataFrame([("5",), ("5\n",)], "t string")
     assert [r[0] for r in text.select(convert(F.col("t"), T.LongType())).collect()] == [5, None]
+
+
+def test_a_load_runs_from_the_command_line(spark, target, tmp_path):
+    from dayport.__main__ import run
+
+    # Made-up tables: one spec, its columns, and one landed object.
+    _specs(spark).write.parquet(str(tmp_path / "load_specs.parquet"))
+    _files(spark, [("bkt/in/a.csv", "1,,,a\n2,,,b\n")]).write.parquet(str(tmp_path / "landed_files.parquet"))
+    columns = "table_name string, ordinal int, column_name string, data_type string, nullable boolean"
+    spark.createDataFrame([], columns).write.parquet(str(tmp_path / "target_columns.parquet"))
+    assert run(spark, ["run_bulk_load", "--tables", str(tmp_path), "--param", "spec_id=1"]) == 1
+    assert spark.table(target).count() == 2
