@@ -83,7 +83,9 @@ def fingerprint(text: str | Column, n: int = 5) -> Column:
     def low(bins: Column) -> Column:
         return F.transform(bins, lambda x: (F.coalesce(x, F.lit(0)).bitwiseAND(F.lit((1 << BITS) - 1)) - 128).cast("byte"))
 
-    hashed = _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(F.size(h) > 0, shingles(h)).otherwise(F.array().cast("array<bigint>")))
+    none = F.array().cast("array<bigint>")
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    hashed = _let(hashes, lambda h: F.when(F.size(h) > 0, shingles(h)).otherwise(none))
     sorted_ = _let(hashed, lambda s: F.sort_array(F.concat(s, empties)))
     return low(_let(_let(sorted_, smallest), dense))
 
@@ -124,7 +126,8 @@ def following(docs: DataFrame) -> DataFrame:
     firsts = ranged.groupBy("range").agg(F.min(row).alias("first"))
     order = Window.partitionBy(F.lit(0)).orderBy("range")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = firsts.select("range", F.coalesce(F.lead("first").over(order), F.first("first").over(whole)).alias("beyond"))
+    beyond = F.coalesce(F.lead("first").over(order), F.first("first").over(whole))
+    firsts = firsts.select("range", beyond.alias("beyond"))
     return (
         ranged.withColumn("next", F.lead(row).over(inside))
         .join(F.broadcast(firsts), "range")
@@ -179,7 +182,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         )
         # Fingerprints are small and serve twice: for the row and for the one before it.
         .checkpoint()
-    )
+    )
     others = prints.select(F.col("id").alias("to_id"), F.col("mark").alias("to_mark"), F.col("print").alias("next_print"))
     others = others.dropDuplicates(["to_id", "to_mark"])
     return prints.join(others, (prints.of_id == others.to_id) & (prints.of_mark == others.to_mark)).select(

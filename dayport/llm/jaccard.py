@@ -85,7 +85,9 @@ class Bands:
         self.top = self.high * 100 // percent  # the largest set that may be like one of the band
         most = (100 - percent) * (self.high + self.top) // (100 + percent)
         self.spare = most * 3 // 20 + 1
-        self.single, self.double = np.array([self._allocate(int(h), int(m + s + 1)) for h, m, s in zip(self.high, most, self.spare)]).T
+        weight = most + self.spare + 1
+        mixes = [self._allocate(size, w) for size, w in zip(self.high.tolist(), weight.tolist())]
+        self.single, self.double = np.array(mixes).T
 
     @staticmethod
     def _allocate(size: int, weight: int) -> tuple[int, int]:
@@ -174,7 +176,8 @@ def _digests(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 node = _set_hashes(element, count)
                 here = batch.slice(start, len(texts))
                 short = np.frombuffer(b"".join(node), np.int64)[::2]
-                columns = [here.column(0), here.column(1), pa.array(count.astype(np.int64)), pa.array(node, pa.binary()), pa.array(short)]
+                sizes = pa.array(count.astype(np.int64))
+                columns = [here.column(0), here.column(1), sizes, pa.array(node, pa.binary()), pa.array(short)]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "n_shingles", "node", "short"])
                 seen.append(element)
             if seen:
@@ -258,7 +261,8 @@ def _sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
                 raw, ends = element.tobytes(), 8 * np.cumsum(count)
                 found = [raw[b - 8 * c : b] for b, c in zip(ends.tolist(), count.tolist())]
                 here = batch.slice(start, len(texts))
-                columns = [here.column(0), here.column(1), pa.array(count.astype(np.int64)), pa.array(found, pa.binary())]
+                sizes = pa.array(count.astype(np.int64))
+                columns = [here.column(0), here.column(1), sizes, pa.array(found, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["group", "node", "size", "elements"])
 
     return build
@@ -317,7 +321,8 @@ def _compare(percent: int) -> Callable[[tuple, pa.Table], pa.Table]:
         sets = [np.frombuffer(e, np.uint64) for e in rows["elements"].to_pylist()]
         one_block = key[1].as_py() == key[2].as_py()
         pairs = links(sets, percent, None if one_block else rows["block"].to_numpy())
-        return pa.table({"a": pa.array([nodes[a] for a, _ in pairs], pa.binary()), "b": pa.array([nodes[b] for _, b in pairs], pa.binary())})
+        ends = ([nodes[pair[i]] for pair in pairs] for i in (0, 1))
+        return pa.table([pa.array(nodes, pa.binary()) for nodes in ends], ["a", "b"])
 
     return compare
 
@@ -337,7 +342,9 @@ def group_similar(
     ship_package(spark)
     work_root(spark)
     texts = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), text_or_empty(text_col).alias("text")
+        F.col(id_col).cast("long").alias("id"),
+        F.xxhash64(text_col).alias("mark"),
+        text_or_empty(text_col).alias("text"),
     )
     # Small rows that several later steps need.
     rows = texts.mapInArrow(_digests(n), "id long, mark long, n_shingles long, node binary, short long").checkpoint()
@@ -366,7 +373,10 @@ def group_similar(
     )
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / _DOCS), F.ceil(F.sum("size") / _ELEMENTS)).alias("blocks")
     chosen = chosen.join(chosen.groupBy("group").agg(blocks), "group").select(
-        F.struct("group", "blocks").alias("group"), "node", F.col("doc.id").alias("doc_id"), F.col("doc.mark").alias("doc_mark")
+        F.struct("group", "blocks").alias("group"),
+        "node",
+        F.col("doc.id").alias("doc_id"),
+        F.col("doc.mark").alias("doc_mark"),
     )
     same = texts.id.eqNullSafe(F.col("doc_id")) & (texts.mark == F.col("doc_mark"))
     block = F.pmod(F.xxhash64("node"), F.col("group.blocks"))

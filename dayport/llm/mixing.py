@@ -37,7 +37,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, c
     share ``share`` times all words.  None gets more than ``cap`` times its
     size; what is above is shared out again by weight.
     """
-    weight = F.element_at(F.array(*map(F.lit, map(float, weights))), ((F.col("rank") - 1) % len(weights) + 1).cast("int"))
+    weight = F.get(F.array(*map(F.lit, map(float, weights))), (F.col("rank") - 1) % len(weights))
     # The windows run over one small row for each source.
     everything = Window.partitionBy(F.lit(0))
     full = everything.orderBy(F.col("limit") / F.col("weight"), "rank")
@@ -49,13 +49,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, c
     # Sources fill up in order of limit over weight: a source is at its limit
     # if an equal level for it and all later ones would be above that.
     before = full.rowsBetween(Window.unboundedPreceding, -1)
-    rest = F.sum("source_size").over(everything) * F.lit(float(share)) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
+    words = F.sum("source_size").over(everything) * F.lit(float(share))
+    rest = words - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     open_weight = F.sum("weight").over(full.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     level = F.when(rest / open_weight < F.col("limit") / F.col("weight"), rest / open_weight)
     return (
         ranked.withColumn("level", level)
         .withColumn("first", F.first("level", ignorenulls=True).over(full))
-        .withColumn("target", F.when(F.col("first").isNull(), F.col("limit")).otherwise(F.col("first") * F.col("weight")))
+        .withColumn("target", F.coalesce(F.col("first") * F.col("weight"), "limit"))
         .select("source", "source_size", "n_docs", "rank", "target")
     )
 

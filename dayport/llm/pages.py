@@ -190,8 +190,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append(page[2])
                 last = page
             page = following
-        yield pa.RecordBatch.from_arrays([pa.array(rows, batch.schema.field(0).type), pa.array(texts, pa.string())], ["row", "text"])
         kind = batch.schema.field(0).type
+        yield pa.RecordBatch.from_arrays([pa.array(rows, kind), pa.array(texts, pa.string())], ["row", "text"])
     if page is not None:
         yield pa.RecordBatch.from_arrays([pa.array([page[2]], kind), pa.array([text((None, []))])], ["row", "text"])
 

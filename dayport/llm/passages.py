@@ -94,11 +94,15 @@ def _pack(k: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                     done = bucket[part[0]] < 0
                     # Differences of ids are small numbers, which compress well.
                     arrays = (np.diff(doc[part], prepend=0), mark[part], word_of_text[part].astype(np.int32))
-                    last = windows[part].astype(np.int32).tobytes() if done else b"\n".join([strings[i] for i in part.tolist()])
+                    if done:
+                        last = windows[part].astype(np.int32).tobytes()
+                    else:
+                        last = b"\n".join([strings[i] for i in part.tolist()])
                     body = b"".join([*(a.tobytes() for a in arrays), last])
                     packed = pa.Codec("zstd", compression_level=_LEVEL).compress(body, asbytes=True)
                     rows.append((int(bucket[part[0]]), len(part), len(body), packed))
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SCHEMA)], schema=_SCHEMA)
+                columns = [pa.array(c, field.type) for c, field in zip(zip(*rows), _SCHEMA)]
+                yield pa.RecordBatch.from_arrays(columns, schema=_SCHEMA)
 
     return pack
 
@@ -117,7 +121,8 @@ def _repeats(k: int) -> Callable[[pa.Table], pa.Table]:
             begins = (0, 8 * count, 12 * count)
             kinds = (np.int64, np.uint32, np.int32)
             parts.append([np.frombuffer(body, kind, count, at) for kind, at in zip(kinds, begins)])
-            strings += np.frombuffer(body, np.int32, count, 16 * count).tolist() if settled else body[16 * count :].split(b"\n")
+            last = body[16 * count :]
+            strings += np.frombuffer(last, np.int32).tolist() if settled else last.split(b"\n")
         doc = np.concatenate([np.cumsum(p[0]) for p in parts])
         mark, first = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
         if settled:

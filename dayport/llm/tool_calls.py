@@ -56,7 +56,8 @@ def problems(value: Any, schema: dict, at: str = "$") -> list[str]:
     kinds = schema.get("type")
     kinds = [kinds] if isinstance(kinds, str) else kinds
     value = _plain(value)
-    if kinds and not any(isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+    fits = (isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds or ())
+    if kinds and not any(fits):
         return [f"{at}: not {' or '.join(kinds)}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
@@ -121,7 +122,8 @@ def _in_order(calls: DataFrame, longest_wait: int) -> DataFrame:
     moves after ``longest_wait`` rounds wait for each other and get no place.
     """
     waits = calls.select("conv_id", "call_id", F.explode("waits_for").alias("for_id")).checkpoint()
-    places = calls.select("conv_id", "call_id", F.struct("turn", F.lit(0).alias("step")).alias("place"), F.lit(True).alias("moved"))
+    own = F.struct("turn", F.lit(0).alias("step")).alias("place")
+    places = calls.select("conv_id", "call_id", own, F.lit(True).alias("moved"))
     if waits.isEmpty():
         return calls.join(places.drop("moved"), ["conv_id", "call_id"])
     for _ in range(longest_wait):
@@ -130,17 +132,20 @@ def _in_order(calls: DataFrame, longest_wait: int) -> DataFrame:
         latest = (
             waits.join(others, ["conv_id", "for_id"])
             .groupBy("conv_id", "call_id")
-            .agg(F.max(F.struct(F.col("after.turn").alias("turn"), (F.col("after.step") + 1).alias("step"))).alias("after"))
+            .agg(F.max("after").alias("after"))
+            .withColumn("after", F.struct("after.turn", (F.col("after.step") + 1).alias("step")))
         )
         later = F.coalesce(F.col("after") > F.col("place"), F.lit(False))
+        place = F.when(later, F.col("after")).otherwise(F.col("place"))
         places = (
             places.join(latest, ["conv_id", "call_id"], "left")
-            .select("conv_id", "call_id", F.when(later, F.col("after")).otherwise(F.col("place")).alias("place"), later.alias("moved"))
+            .select("conv_id", "call_id", place.alias("place"), later.alias("moved"))
             .checkpoint()
         )
         if places.where("moved").isEmpty():
             break
-    return calls.join(places.withColumn("place", F.when(~F.col("moved"), F.col("place"))).drop("moved"), ["conv_id", "call_id"])
+    settled = places.select("conv_id", "call_id", F.when(~F.col("moved"), F.col("place")).alias("place"))
+    return calls.join(settled, ["conv_id", "call_id"])
 
 
 def link_tool_calls(

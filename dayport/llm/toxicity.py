@@ -31,7 +31,7 @@ INSULTS = (
     "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "filth", "idiot", "imbecile",
     "loser", "moron", "pathetic", "retard", "scum", "scumbag", "slut", "stupid", "trash", "vermin", "whore",
     "worthless",
-)
+)
 REPORTING = frozenset("called calls said says wrote quote quoted word term slur insult phrase reads means".split())
 AIMED = frozenset("you your you're youre u ur yourself du dich dein tu toi te vous eres usted".split())
 WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)?")

@@ -19,12 +19,12 @@ def test_odd_rows(spark):
     got = mark_copies(docs).collect()
     assert {(r.text, r.keep_id, r.group_size) for r in got if r.doc_id in (3, 4, 5)} == {
         ("Éa B", 3, 4), ("Éa b", 3, 4), ("éa b", 4, 1)
-    }
+    }
     left = drop_copies(docs)
     assert left.columns == docs.columns
     assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in left.collect()) == [
         (False, 3, "Éa b"), (False, 4, "éa b"), (False, 7, None), (True, 0, "x")
-    ]
+    ]
     assert mark_copies(docs.where("false")).collect() == []
 
 

@@ -12,7 +12,7 @@ from dayport.llm import pieces
 TEXTS = [
     "", " ", "a", " Hello  world ", "line\nbreaks\n\n and\ttabs", "Ärger façade 日本語 𝔘 ​", "word " * 50,
     "x" * 3000, "the literal ▁ sign", "zero\x00byte", "1234567890, 3.14!", "ThE qUiCk BrOwN",
-]
+]
 
 
 @pytest.fixture(scope="module")

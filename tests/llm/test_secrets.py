@@ -27,7 +27,7 @@ def test_index_skips_no_match():
     parts = [
         "password", "PassWD", "secret", "api_key", "APIKEY", "token", ": ", "=", "'", '"', " ", "é", "\n", "a1b2c3", "deadbeef" * 3,
         "AKIA" + "Q7" * 8, "AKIA", "eyJhbGciOiJI", ".", "ghp_" + "x1" * 18, "https://", "user:pass@host", "-----BEGIN PRIVATE KEY-----",
-    ]
+    ]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 12))) for _ in range(3000)]
     array = pa.array(["skipped", *texts]).slice(1)
     assert Scanner(RULES).scan(array) == [plain(t) for t in texts]

@@ -28,14 +28,14 @@ def test_links_and_order(spark):
         (1, 1, "a", "f", waits % "c", 0), (1, 3, "b", "f", '{"n": 2.0}', 0), (1, 5, "c", "f", waits % "b", 0),
         (1, 7, "x", "f", waits % "y", 0), (1, 7, "y", "f", waits % "x", 0), (2, 1, "a", "g", "{}", 0), (2, 1, "n", "f", None, 0),
         (2, 3, "j", "f", "{oops", 0), (2, 3, "b", "f", '{"n":1}', 0), (2, 4, "b", "f", '{"n":1}', 0), (None, 1, "a", "f", "{}", 0),
-    ]
+    ]
     results = [(1, 2, "a", "A"), (1, 4, "b", None), (1, 6, "c", "C"), (2, 9, "lost", "L"), (1, 8, "x", ""), (1, 8, "y", "")]
     linked = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), TOOLS).collect()
     got = {(r.conv_id, r.call_id): r for r in linked}
     assert {k: r.status for k, r in got.items()} == {
         (1, "a"): "ok", (1, "b"): "ok", (1, "c"): "ok", (1, "x"): "circular", (1, "y"): "circular", (2, "a"): "invalid",
         (2, "n"): "invalid", (2, "j"): "invalid", (2, "b"): "no result", (2, "lost"): "no call",
-    }
+    }
     order = sorted("abc", key=lambda c: (got[1, c].turn, got[1, c].step))
     assert order == ["b", "c", "a"] and got[2, "b"].n_rows == 2
     call = json.loads(got[1, "b"].call)["tool_calls"][0]
