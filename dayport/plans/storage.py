@@ -17,8 +17,6 @@ from dayport.session import pin_utc, read_table
 EXPORT_BUCKET = "lakeside-exports"
 CSV_EXPORT_ROOT = "lakeside-exports/data_directory/"
 LANDING_ROOT = "lakeside-landing/incoming/"
-# Largest table of repeated contents (one row each) that is broadcast.
-MAX_BROADCAST_GROUPS = 2_000_000
 
 
 def list_objects(objects: DataFrame, prefix: str) -> DataFrame:
@@ -201,11 +199,8 @@ def resent_objects(objects: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
         .where(F.col("_members") > 1)
         .select("etag", "size_bytes", F.col("_first.object_key").alias("original_key"))
     )
-    # One row per repeated content: broadcast it when its size is checked to
-    # be small, so a content shared by a third of all objects is not joined
-    # in one task; beyond that the shuffle join relies on AQE's skew split.
-    if originals.count() <= MAX_BROADCAST_GROUPS:
-        originals = F.broadcast(originals)
+    # One small row per repeated content: Spark broadcasts it when its bytes
+    # allow, and else splits a content that a third of all objects share.
     return (
         landed.join(originals, ["etag", "size_bytes"])
         .where(F.col("object_key") != F.col("original_key"))
