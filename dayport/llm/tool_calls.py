@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter, defaultdict
 from typing import Any
 
 import pyarrow as pa
@@ -28,6 +29,11 @@ _TYPES = {
     "number": (int, float),
     "integer": int,
 }
+_PLACE = "place:struct<turn:long,step:int>"
+#: Turns of a conversation whose calls are put in order together.
+_BLOCK = 10_000
+#: Calls without a turn stand before all others.
+_NO_TURN = float("-inf")
 
 
 def _plain(value: Any) -> Any:
@@ -114,43 +120,81 @@ def _checked(names: list, arguments: list, tools: dict[str, dict]) -> list[dict]
     return rows
 
 
-def _in_order(calls: DataFrame, longest_wait: int) -> DataFrame:
+def _settled(block: list[dict]) -> list[dict]:
+    """The places of a block's calls, but for those that wait for a call without a place.
+
+    Each entry is a call with one that it waits for, and that one's place if it is known.
+    """
+    places: dict[str, tuple] = {}
+    unknown: Counter = Counter()
+    waiting = defaultdict(list)
+    for entry in block:
+        id_, after = entry["call_id"], entry["after"]
+        place = places.get(id_, (_turn(entry["turn"]), 0))
+        if after is None:
+            unknown[id_] += 1
+            waiting[entry["for_id"]].append(id_)
+        else:
+            place = max(place, (_turn(after["turn"]), after["step"] + 1))
+        places[id_] = place
+    ready = [id_ for id_ in places if not unknown[id_]]
+    for id_ in ready:  # grows as calls are settled
+        turn, step = places[id_]
+        for other in waiting[id_]:
+            places[other] = max(places[other], (turn, step + 1))
+            unknown[other] -= 1
+            if not unknown[other]:
+                ready.append(other)
+    rows = ((id_, *places[id_]) for id_ in ready)
+    return [{"call_id": i, "place": {"turn": None if turn == _NO_TURN else turn, "step": step}} for i, turn, step in rows]
+
+
+def _turn(turn: int | None) -> float:
+    return _NO_TURN if turn is None else turn
+
+
+def _in_order(calls: DataFrame) -> DataFrame:
     """Add ``place`` (turn, step): each call stands after all it waits for.
 
-    A call stands at its own turn unless it waits for a later one.  Places are
-    handed on along the references until none changes; calls whose place still
-    moves after ``longest_wait`` rounds wait for each other and get no place.
+    A call stands at its own turn unless it waits for a later one.  It gets its
+    place once all it waits for have theirs.  Blocks of a conversation settle
+    what they can by themselves and then learn the places found in others, until
+    no block settles any more; the calls left are on a circle or wait for one.
     """
-    waits = calls.select("conv_id", "call_id", F.explode("waits_for").alias("for_id")).checkpoint()
-    own = F.struct("turn", F.lit(0).alias("step")).alias("place")
-    places = calls.select("conv_id", "call_id", own, F.lit(True).alias("moved"))
-    if waits.isEmpty():
-        return calls.join(places.drop("moved"), ["conv_id", "call_id"])
-    for _ in range(longest_wait):
-        # Only a call that has just moved can move those that wait for it.
-        others = places.where("moved").select("conv_id", F.col("call_id").alias("for_id"), F.col("place").alias("after"))
-        latest = (
-            waits.join(others, ["conv_id", "for_id"])
-            .groupBy("conv_id", "call_id")
-            .agg(F.max("after").alias("after"))
-            .withColumn("after", F.struct("after.turn", (F.col("after.step") + 1).alias("step")))
+    own = F.struct(F.col("turn").cast("long").alias("turn"), F.lit(0).alias("step"))
+    waits = calls.select("conv_id", "call_id", F.col("turn").cast("long").alias("turn"), F.explode("waits_for").alias("for_id"))
+    known = calls.select("conv_id", F.col("call_id").alias("for_id"), F.when(F.size("waits_for") == 0, own).alias("after"), F.lit(True).alias("known"))
+    # Nothing stands before an id that no call has.
+    nothing = F.struct(F.lit(None).cast("long").alias("turn"), F.lit(-1).alias("step"))
+    after = F.when(F.col("known"), F.col("after")).otherwise(nothing).alias("after")
+    waits = waits.join(known, ["conv_id", "for_id"], "left").select("conv_id", "call_id", "turn", "for_id", after).checkpoint()
+
+    @F.arrow_udf(f"array<struct<call_id:string,{_PLACE}>>")
+    def settled(blocks: pa.Array) -> pa.Array:
+        place = pa.struct([("turn", pa.int64()), ("step", pa.int32())])
+        kind = pa.list_(pa.struct([("call_id", pa.string()), ("place", place)]))
+        return pa.array([_settled(block) for block in blocks.to_pylist()], kind)
+
+    found = calls.where(F.size("waits_for") == 0).select("conv_id", "call_id", own.alias("place"))
+    while not waits.isEmpty():
+        blocks = waits.groupBy("conv_id", F.floor(F.col("turn") / _BLOCK)).agg(
+            F.collect_list(F.struct("call_id", "turn", "for_id", "after")).alias("block")
         )
-        later = F.coalesce(F.col("after") > F.col("place"), F.lit(False))
-        place = F.when(later, F.col("after")).otherwise(F.col("place"))
-        places = (
-            places.join(latest, ["conv_id", "call_id"], "left")
-            .select("conv_id", "call_id", place.alias("place"), later.alias("moved"))
+        new = blocks.select("conv_id", F.inline(settled("block"))).checkpoint()
+        if new.isEmpty():
+            break
+        found = found.unionByName(new)
+        others = new.select("conv_id", F.col("call_id").alias("for_id"), F.col("place").alias("found"))
+        waits = (
+            waits.join(new, ["conv_id", "call_id"], "left_anti")
+            .join(others, ["conv_id", "for_id"], "left")
+            .select("conv_id", "call_id", "turn", "for_id", F.coalesce("after", "found").alias("after"))
             .checkpoint()
         )
-        if places.where("moved").isEmpty():
-            break
-    settled = places.select("conv_id", "call_id", F.when(~F.col("moved"), F.col("place")).alias("place"))
-    return calls.join(settled, ["conv_id", "call_id"])
+    return calls.join(found, ["conv_id", "call_id"], "left")
 
 
-def link_tool_calls(
-    calls: DataFrame, results: DataFrame, tools: dict[str, dict], longest_wait: int = 50
-) -> DataFrame:
+def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:
     """One row for each call id, and for each result that no call asked for.
 
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text; null:
@@ -160,7 +204,7 @@ def link_tool_calls(
     there were.  ``tools`` maps a tool's name to the schema of its arguments.
 
     Returns conv_id, call_id, turn and step (the order; null for calls that wait
-    for each other and for results without a call), status (ok, invalid, no
+    for each other or for such calls, and for results without a call), status (ok, invalid, no
     result, circular, no call), problems, n_rows, and call and result as chat
     messages in canonical JSON.
     """
@@ -201,7 +245,7 @@ def link_tool_calls(
         .when(F.col("answer").isNull(), "no result")
         .otherwise("ok")
     )
-    linked = _in_order(unique, longest_wait).join(answers, ["conv_id", "call_id"], "full")
+    linked = _in_order(unique).join(answers, ["conv_id", "call_id"], "full")
     content = F.when(F.col("answer").isNotNull(), F.coalesce("answer.content", F.lit("")))
     return linked.withColumn("message", messages("call_id", "name", "canonical", content)).select(
         "conv_id",

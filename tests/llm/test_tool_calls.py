@@ -42,3 +42,20 @@ def test_links_and_order(spark):
     assert call["function"]["arguments"] == '{"n":2}' and json.loads(got[1, "b"].result)["content"] == ""
     empty = spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS)
     assert link_tool_calls(*empty, TOOLS).collect() == []
+
+
+def test_long_chains_and_circles_across_turns(spark):
+    waits = '{"n": {"$result": "%s"}}'
+    # Each call of the chain waits for the one before; some are many turns apart.
+    calls = [(1, 1 + i // 60 * 30_000, f"c{i}", "f", waits % f"c{i - 1}" if i else '{"n": 1}', 0) for i in range(130)]
+    calls += [(2, 1, "a", "f", waits % "b", 0), (2, 3, "b", "f", waits % "a", 0), (2, 5, "after", "f", waits % "b", 0)]
+    calls += [(2, 50_000, "far", "f", waits % "a", 0), (2, 7, "self", "f", waits % "self", 0), (2, 9, "free", "f", waits % "none", 0)]
+    linked = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), TOOLS).collect()
+    got = {(r.conv_id, r.call_id): r for r in linked}
+    assert {r.status for r in linked if r.conv_id == 1} == {"no result"}
+    order = sorted(range(130), key=lambda i: (got[1, f"c{i}"].turn, got[1, f"c{i}"].step))
+    assert order == list(range(130)) and got[1, "c59"].step == 59
+    assert {k: got[2, k].status for k in ("a", "b", "after", "far", "self", "free")} == {
+        "a": "circular", "b": "circular", "after": "circular", "far": "circular", "self": "circular", "free": "no result",
+    }
+    assert got[2, "a"].turn is None and (got[2, "free"].turn, got[2, "free"].step) == (9, 0)
