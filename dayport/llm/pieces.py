@@ -2,9 +2,12 @@
 
 An agenda holds the candidate merges of a word, best first.  Each candidate
 that comes up is skipped with a fixed probability, decided by a hash of the
-seed, the word's variant, the place and the piece: one text gets varied
-segmentations, yet the same on every run.  Whatever is skipped, the pieces
-spell the same text, so decoding loses nothing.
+seed, the document, the word's place in it and how many candidates came before:
+every occurrence of a word is cut afresh, yet in the same way on every run.
+Whatever is skipped, the pieces spell the same text, so decoding loses nothing.
+
+What a word becomes depends only on which of its candidates are skipped, mostly
+none or one, so workers keep the results for each word and its skipped candidates.
 
 The model file is read by the driver and sent along with the tasks; executors
 need no access to it.
@@ -14,9 +17,9 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Container
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +30,20 @@ from pyspark.sql import functions as F
 from dayport.llm.columns import text_or_empty
 from dayport.llm.words import mixed
 
-_SLOTS = 1 << 16
 _NEVER = 1 << 40
 _LETTER, _STOP = "[A-Za-z\u00C0-\u024F]", "[.,;:!?]"
 #: Characters up to which a list is quicker than a heap.
 _SHORT = 48
-#: Encoded words that a worker keeps, over all variants.
+#: Skipped candidates that are drawn for all words at once; few words need more.
+_DRAWN = 4
+#: Encoded words that a worker keeps, each with its skipped candidates.
 _KEPT = 900_000
 
 
-@lru_cache(maxsize=64)
-def skips(key: int, dropout: float) -> bytes:
-    """What a keyed hash decides for each slot: 1 if a candidate merge there is skipped.
-
-    A merge's slot follows from its piece and its place in the word.
-    """
-    if not dropout:
-        return b""
-    draws = mixed(np.arange(_SLOTS, dtype=np.uint64) + mixed(np.array([key], np.uint64)))
-    return (draws >> np.uint64(11) < np.uint64(int(dropout * (1 << 53)))).astype(np.uint8).tobytes()
+def gaps(keys: np.ndarray, dropout: float) -> np.ndarray:
+    """For each key, how many candidates are merged before the next one is skipped."""
+    draws = (mixed(keys) >> np.uint64(11)) * 2.0**-53
+    return np.minimum(np.log1p(-draws) / np.log1p(-dropout), _NEVER).astype(np.int64)
 
 
 class Pieces:
@@ -82,25 +80,30 @@ class Pieces:
         if apart and not any(re.search(_LETTER + _STOP, piece) for piece in self.ids):
             self.words = re.compile(rf" *{_LETTER}+(?={_STOP})|{self.words.pattern}")
 
-    def encode_word(self, word: str, key: int = 0, dropout: float = 0.0) -> bytes:
-        """The ids of a word's pieces, as 32-bit numbers."""
+    def encode_word(self, word: str, skip: Container[int] = ()) -> tuple[bytes, int]:
+        """The ids of a word's pieces, as 32-bit numbers, and how many candidate merges came up.
+
+        ``skip`` has the numbers of those that are skipped, counted from 0.
+        """
         merge = self._merge_short if len(word) <= _SHORT else self._merge_long
+        symbols, tried = merge(word, skip)
         ids, found = self.ids, []
-        for symbol in merge(word, skips(key, dropout)):
+        for symbol in symbols:
             known = ids.get(symbol)
             found.extend([known] if known is not None else [self.byte[b] for b in symbol.encode()])
-        return array("i", found).tobytes()
+        return array("i", found).tobytes(), tried
 
-    def _merge_short(self, word: str, skip: bytes) -> list[str]:
+    def _merge_short(self, word: str, skip: Container[int]) -> tuple[list[str], int]:
         """Merge with the agenda as a plain list: the rank of each neighbouring pair."""
-        rank, symbols = self.rank.get, list(word)
+        rank, symbols, tried = self.rank.get, list(word), 0
         agenda = [rank(a + b, _NEVER) for a, b in zip(word, word[1:])]
         while agenda:
             best = min(agenda)
             if best == _NEVER:
                 break
             i = agenda.index(best)
-            if skip and skip[best * 613 + i * 8191 & _SLOTS - 1]:
+            tried += 1
+            if tried - 1 in skip:
                 agenda[i] = _NEVER
                 continue
             symbols[i] = piece = symbols[i] + symbols.pop(i + 1)
@@ -109,11 +112,11 @@ class Pieces:
                 agenda[i] = rank(piece + symbols[i + 1], _NEVER)
             if i:
                 agenda[i - 1] = rank(symbols[i - 1] + piece, _NEVER)
-        return symbols
+        return symbols, tried
 
-    def _merge_long(self, word: str, skip: bytes) -> list[str]:
+    def _merge_long(self, word: str, skip: Container[int]) -> tuple[list[str], int]:
         """Merge with the agenda as a heap, for words without end."""
-        rank, symbols = self.rank, list(word)
+        rank, symbols, tried = self.rank, list(word), 0
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         agenda = [(rank[p], i, p) for i, p in enumerate(map("".join, zip(word, word[1:]))) if p in rank]
         heapify(agenda)
@@ -122,7 +125,8 @@ class Pieces:
             j = after[i]
             if j >= len(symbols) or not symbols[i] or symbols[i] + symbols[j] != piece:
                 continue
-            if skip and skip[best * 613 + i * 8191 & _SLOTS - 1]:
+            tried += 1
+            if tried - 1 in skip:
                 continue
             symbols[i], symbols[j] = piece, ""
             after[i] = k = after[j]
@@ -132,7 +136,7 @@ class Pieces:
                     heappush(agenda, (rank[p], i, p))
             if (h := before[i]) >= 0 and (p := symbols[h] + piece) in rank:
                 heappush(agenda, (rank[p], h, p))
-        return [symbol for symbol in symbols if symbol]
+        return [symbol for symbol in symbols if symbol], tried
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The UTF-8 text that the pieces spell, without the blank put before it."""
@@ -140,47 +144,79 @@ class Pieces:
         return b"".join([spelled[i] for i in ids.tolist()])[1:]
 
 
-class _Variant(dict):
-    """Encoded words of one variant, filled as they are asked for."""
-
-    def __init__(self, pieces: Pieces, key: int, dropout: float, most: int):
-        self.pieces, self.key, self.dropout, self.most = pieces, key, dropout, most
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        found = self.pieces.encode_word(word, self.key, self.dropout)
-        if len(word) < 64:
-            self[word] = found
-        return found
-
-
 class Encoder:
-    """Encodes texts; each word takes one of ``variants`` sets of dropped merges."""
+    """Encodes texts; every occurrence of a word draws anew which merges it skips."""
 
-    def __init__(self, model: bytes, dropout: float, seed: int, variants: int):
+    def __init__(self, model: bytes, dropout: float, seed: int):
         self.pieces = Pieces(model)
-        count = variants if dropout else 1
-        keys = mixed(np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(seed))
-        self.variants = [_Variant(self.pieces, int(key), dropout, _KEPT // count) for key in keys]
-
-    def encode(self, text: str) -> bytes:
+        self.dropout = dropout
+        self.seed = mixed(np.array([seed], np.int64).astype(np.uint64))
+        #: Ids and number of candidates of words without a skipped one, and by the word and the skipped ones.
+        self.plain: dict[str, tuple[bytes, int]] = {}
+        self.cut: dict[tuple, tuple[bytes, int]] = {}
+
+    def encode(self, text: str, key: int = 0) -> bytes:
+        """The ids of a text's pieces; ``key`` tells its document from others."""
         if not text:
             return b""
-        words = self.pieces.words.findall(" " + text)
-        if len(self.variants) == 1:
-            only = self.variants[0]
-            return b"".join([only[word] for word in words])
-        place = np.arange(len(words), dtype=np.uint64) + np.uint64(crc32(text.encode()) << 20)
-        chosen = (mixed(place) % np.uint64(len(self.variants))).tolist()
-        variants = self.variants
-        return b"".join([variants[v][word] for v, word in zip(chosen, words)])
+        words, plain = self.pieces.words.findall(" " + text), self.plain
+        if not self.dropout:
+            return b"".join([(plain.get(word) or self._keep(plain, word, self.pieces.encode_word(word)))[0] for word in words])
+        document = mixed(self.seed ^ np.array([key], np.int64).astype(np.uint64))
+        draws = mixed(document + np.arange(len(words), dtype=np.uint64))
+        # For each word the number of its first skipped candidate, its second, and so on.
+        levels = np.arange(_DRAWN)[:, None]
+        numbers = np.cumsum(gaps(draws + levels.astype(np.uint64), self.dropout), axis=0) + levels
+        first, *later = numbers.tolist()
+        found = []
+        for place, word in enumerate(words):
+            known = plain.get(word)
+            if known and known[1] <= first[place]:
+                found.append(known[0])
+            elif len(word) > _SHORT:
+                found.append(self._long(word, draws[place]))
+            else:
+                found.append(self._short(word, draws[place], [first[place], *[level[place] for level in later]]))
+        return b"".join(found)
+
+    def _keep(self, kept: dict, key: str | tuple, found: tuple[bytes, int]) -> tuple[bytes, int]:
+        if len(kept) >= _KEPT // 2:
+            kept.clear()
+        if len(key) < 64:
+            kept[key] = found
+        return found
+
+    def _short(self, word: str, draw: np.uint64, skip: list[int]) -> bytes:
+        """A word with its skipped candidates, looked up if the same ones were skipped before."""
+        known, level = self.plain.get(word), 0
+        while known and level < len(skip):
+            if known[1] <= skip[level]:
+                return known[0]
+            level += 1
+            known = self.cut.get((word, *skip[:level]))
+        ids, tried = self.pieces.encode_word(word, skip)
+        while skip[-1] < tried:
+            more = gaps(np.array([draw]) + np.uint64(len(skip)), self.dropout)
+            skip.append(skip[-1] + 1 + int(more[0]))
+            ids, tried = self.pieces.encode_word(word, skip)
+        used = sum(number < tried for number in skip)
+        if not used:
+            self._keep(self.plain, word, (ids, tried))
+        elif used < 3:  # the same three hardly come again
+            self._keep(self.cut, (word, *skip[:used]), (ids, tried))
+        return ids
+
+    def _long(self, word: str, draw: np.uint64) -> bytes:
+        """A word with many candidates, of which there are at most three for each character."""
+        numbers = mixed(np.arange(3 * len(word), dtype=np.uint64) + draw)
+        skip = np.flatnonzero(gaps(numbers, self.dropout) == 0)
+        return self.pieces.encode_word(word, set(skip.tolist()))[0]
 
 
 @lru_cache(maxsize=2)
-def _encoder(model: bytes, dropout: float, seed: int, variants: int) -> Encoder:
+def _encoder(model: bytes, dropout: float, seed: int) -> Encoder:
     """One encoder for each Python worker, with the words it knows."""
-    return Encoder(model, dropout, seed, variants)
+    return Encoder(model, dropout, seed)
 
 
 def read_model(path: str) -> bytes:
@@ -190,24 +226,27 @@ def read_model(path: str) -> bytes:
 
 
 def encode(
-    text: str | Column, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 3
+    text: str | Column, model: bytes, dropout: float = 0.1, seed: int = 0, key: str | Column | None = None
 ) -> Column:
     """The piece ids of a text, as an array of int; null and empty texts have none.
 
-    Without dropout these are the ids that SentencePiece itself gives, but for
-    texts that hold U+2581.
+    ``key`` is a column that tells documents apart, so that equal texts are cut
+    differently too; without it, equal texts are cut alike.  Without dropout
+    these are the ids that SentencePiece itself gives, but for texts that hold
+    U+2581.
     """
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model, dropout, seed, variants)
-        found = [encoder.encode(t.as_py()) for t in texts]
+    def ids(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        encoder = _encoder(model, dropout, seed)
+        found = [encoder.encode(t.as_py(), k) for t, k in zip(texts, keys.to_pylist())]
         offsets = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(found), np.int32))
         return pa.ListArray.from_arrays(pa.array(offsets), values)
 
+    text = text_or_empty(text)
     # Marked so that a plan that uses the ids twice doesn't work them out twice.
-    return ids.asNondeterministic()(text_or_empty(text))
+    return ids.asNondeterministic()(text, F.xxhash64(text) if key is None else F.xxhash64(key, text))
 
 
 def decode(ids: str | Column, model: bytes) -> Column:
@@ -218,7 +257,7 @@ def decode(ids: str | Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
-        pieces = _encoder(model, 0.0, 0, 1).pieces
+        pieces = _encoder(model, 0.0, 0).pieces
         return pa.array(
             [pieces.decode(row.values.to_numpy()).decode(errors="replace") if row.is_valid else "" for row in rows],
             pa.string(),

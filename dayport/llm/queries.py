@@ -97,7 +97,7 @@ def varied_pieces(spark: SparkSession, tables_dir: str, model_path: str | None =
     """Every document as piece ids with merge-dropout, and whether they decode to its text."""
     model = piece_model(model_path)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = docs.withColumn("pieces", pieces.encode("text", model))
+    coded = docs.withColumn("pieces", pieces.encode("text", model, key="doc_id"))
     return coded.select(
         "doc_id",
         F.size("pieces").cast("long").alias("n_pieces"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 import sentencepiece
@@ -25,7 +26,7 @@ def model() -> bytes:
 
 def test_same_ids_without_dropout(model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    encoder = pieces.Encoder(model, 0.0, 0, 1)
+    encoder = pieces.Encoder(model, 0.0, 0)
     for text in TEXTS:
         if "▁" not in text:
             assert memoryview(encoder.encode(text)).cast("i").tolist() == library.encode(text), text
@@ -43,3 +44,23 @@ def test_round_trip_with_dropout(spark, model):
     assert ids[1, 6] != ids[2, 6]
     words = [tuple(ids[1, 6][i : i + 3]) for i in range(len(ids[1, 6]))]
     assert len(set(words)) > 3, "the same word is cut in several ways"
+
+
+def test_every_occurrence_is_cut_afresh(spark, model):
+    plain, encoder = pieces.Encoder(model, 0.0, 0), pieces.Encoder(model, 0.1, 7)
+    word, count = " international", 4000
+    whole = plain.encode(word[1:])
+    draw = random.Random(3)
+    skips = [{i for i in range(3 * len(word)) if draw.random() < 0.1} for _ in range(count)]
+    expected = sum(encoder.pieces.encode_word(word, skip)[0] == whole for skip in skips)
+    cuts = [encoder.encode(word[1:], document) for document in range(count)]
+    assert len(set(cuts)) > 20
+    # As often whole as when each candidate is skipped by a coin of its own.
+    assert abs(sum(cut == whole for cut in cuts) - expected) < 0.05 * count
+    assert len({encoder.encode("x" * 300, document) for document in range(20)}) == 20
+    # What is kept from earlier texts doesn't change the ids.
+    fresh = pieces.Encoder(model, 0.1, 7)
+    assert cuts[-50:] == [fresh.encode(word[1:], document) for document in range(count - 50, count)]
+    docs = spark.createDataFrame([(i, "international relations " * 5) for i in range(9)], "id long, text string")
+    ids = docs.select(pieces.encode("text", model, key="id").alias("ids")).collect()
+    assert len({tuple(row.ids) for row in ids}) == 9
