@@ -4,7 +4,8 @@ Pages are sorted by host and URL path, so a page stands beside the ones whose
 addresses are most like its own, which mostly share its template.  Each page
 becomes a list of text lines, one for each block of its markup; the longest
 common subsequence with a neighbour's lines is what the template put there, and
-those lines are deleted.
+those lines are deleted.  Copies of a page are passed over for the next page that
+differs.
 
 Markup says more where it is there: lines in menus, headers, footers, sidebars,
 notices, adverts, forms and reader comments go in any case, and where a page
@@ -58,6 +59,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\bhidden\b""", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
 _TEXT, _ARTICLE = 0, 1
+#: Most rows that are handed on together.
+_ROWS = 1_000
 
 
 def _role(name: str, more: str, in_article: bool) -> int | None:
@@ -160,40 +163,53 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
     return common
 
 
-def main_text(page: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
+def main_text(page: list[tuple[str, bool]], neighbours: list[list[str]]) -> str:
     """A page's lines without those its neighbours share, joined by line feeds."""
+    if any(article for _, article in page):
+        return "\n".join(line for line, article in page if article)
     lines = [line for line, _ in page]
-    template: set[int] = set()
-    for other in neighbours:
-        common = shared_lines(lines, [line for line, _ in other])
-        # A page with the same lines throughout is a copy and shows no template.
-        if len(common) < 0.8 * len(lines):
-            template |= common
-    marked = any(article for _, article in page)
-    return "\n".join(line for i, (line, article) in enumerate(page) if (article if marked else i not in template))
+    template = set().union(*(shared_lines(lines, other) for other in neighbours))
+    return "\n".join(line for i, line in enumerate(lines) if i not in template)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted pages to their main text; each page waits for the one after it."""
-    last: tuple = (None, [])
-    page: tuple | None = None
+    """Sorted pages to their main text.
 
-    def text(after: tuple) -> str:
-        return main_text(page[1], [other[1] for other in (last, after) if other[0] == page[0] and other[1]])
+    Copies (pages with the same lines throughout) show no template, so they wait
+    together for the next page that differs.
+    """
+    before: tuple = (None, [])
+    host, lines, copies = None, [], []  # the copies at hand: rows and pages
+
+    def texts(after: tuple) -> list[tuple]:
+        neighbours = [other[1] for other in (before, after) if other[0] == host and other[1]]
+        known: dict[int, str] = {}
+        for _, page in copies:
+            if id(page) not in known:
+                known[id(page)] = main_text(page, neighbours)
+        return [(row, known[id(page)]) for row, page in copies]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r for r, _ in rows], kind), pa.array([t for _, t in rows], pa.string())], ["row", "text"])
 
     for batch in batches:
-        rows, texts = [], []
-        for row, host, html in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            following = (host, page_lines(html), row)
-            if page is not None:
-                texts.append(text(following))
-                rows.append(page[2])
-                last = page
-            page = following
-        kind = batch.schema.field(0).type
-        yield pa.RecordBatch.from_arrays([pa.array(rows, kind), pa.array(texts, pa.string())], ["row", "text"])
-    if page is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([page[2]], kind), pa.array([text((None, []))])], ["row", "text"])
+        kind, done = batch.schema.field(0).type, []
+        for row, new_host, html in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            page = page_lines(html)
+            new = [line for line, _ in page]
+            if not new:
+                done.append((row, ""))
+            elif new_host == host and new == lines:
+                copies.append((row, copies[-1][1] if page == copies[-1][1] else page))
+            else:
+                done += texts((new_host, new))
+                before = (host, lines)
+                host, lines, copies = new_host, new, [(row, page)]
+        for start in range(0, len(done), _ROWS):
+            yield batch_of(done[start : start + _ROWS])
+    done = texts((None, []))
+    for start in range(0, len(done), _ROWS):
+        yield batch_of(done[start : start + _ROWS])
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -41,3 +41,12 @@ def test_neighbours_show_the_template(spark):
     # All pages have "It ends." too, so it counts as the template's.
     assert sum(got[i] == f"Story {i} begins." for i in range(10, 16)) >= 4
     assert extract_text(pages.where("false")).collect() == []
+
+
+def test_short_story_in_a_large_template(spark):
+    template = "".join(f"<div>Template {i}</div>" for i in range(8))
+    stories = {i: f"<div>Story {i // 3}.</div><div>More of {i // 3}.</div>" for i in range(10, 40)}
+    # Three copies of each story stand next to each other.
+    rows = [(i, f"http://h.example/{i}", template + story, None) for i, story in stories.items()]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()}
+    assert got == {i: f"Story {i // 3}.\nMore of {i // 3}." for i in stories}
