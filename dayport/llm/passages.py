@@ -6,6 +6,11 @@ other, so they travel as one string, a super-k-mer, to the minimiser's bucket.
 Equal windows have equal minimisers and meet there; sorting places them next to
 each other, and comparing their words tells which documents share them.
 
+Some minimisers are so frequent that their windows would fill a bucket many times
+over.  Windows are therefore counted first, and those of heavy minimisers travel one
+by one, spread over several buckets by a hash of all their words, which equal
+windows share.
+
 A passage that a large part of the documents has would fill its bucket with
 equal strings.  Each task therefore remembers the smallest document in which it
 has met a string: larger ones are settled on the spot and only smaller ones sent.
@@ -22,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayport.llm.columns import text_or_empty, unused
-from dayport.llm.words import Words, chunks
+from dayport.llm.words import Words, chunks, mixed
 from dayport.session import ship_package
 
 _MINIMISER = 2
 #: Bytes of document text for each bucket; its strings take about three times as much.
 _BUCKET = 6 << 20
+#: Windows of a minimiser from which on they are spread, and slots for each bucket to count them in.
+_HEAVY, _SLOTS = 500_000, 16
 #: Bytes of text whose strings are packed together, and how hard.
 _TOGETHER, _LEVEL = 4 << 20, 6
 #: Strings that a task remembers.
@@ -57,7 +64,48 @@ def super_kmers(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return first, windows, least[first]
 
 
-def _pack(k: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count(k: int, slots: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Documents to the number of windows in each slot; a minimiser's windows share a slot."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            for _, texts in chunks(batch.column(0), _TOGETHER):
+                _, windows, minimiser = super_kmers(Words(texts), k)
+                np.add.at(total, (minimiser % np.uint64(slots)).astype(np.int64), windows)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["slot", "windows"])
+
+    return count
+
+
+def spread(
+    words: Words, k: int, found: tuple[np.ndarray, np.ndarray, np.ndarray], slots: int, heavy: dict[int, int]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Super-k-mers with those of heavy slots cut into single windows, and what their buckets follow from.
+
+    ``heavy`` has the number of buckets for each heavy slot.
+    """
+    first, windows, minimiser = found
+    if not heavy or not len(first):
+        return found
+    known = np.array(sorted(heavy), np.uint64)
+    parts = np.array([heavy[slot] for slot in sorted(heavy)], np.uint64)
+    slot = minimiser % np.uint64(slots)
+    at = np.minimum(np.searchsorted(known, slot), len(known) - 1)
+    cut = known[at] == slot
+    times = np.where(cut, windows, 1)
+    within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    first, key = np.repeat(first, times) + within, np.repeat(minimiser, times)
+    windows, parts, cut = (np.repeat(x, times) for x in (np.where(cut, 1, windows), parts[at], cut))
+    whole = np.zeros(int(cut.sum()), np.uint64)
+    for i in range(k):
+        whole = mixed(whole + words.hashes[first[cut] + i])
+    key[cut] = mixed(key[cut] + whole % parts[cut])
+    return first, windows, key
+
+
+def _pack(k: int, buckets: int, slots: int, heavy: dict[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Documents to packed strings for each bucket; bucket -1 - b holds windows already settled."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,14 +114,14 @@ def _pack(k: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             ids = batch.column(0).fill_null(_NO_ID).to_numpy()
             for start, texts in chunks(batch.column(1), _TOGETHER):
                 words = Words(texts)
-                first, windows, minimiser = super_kmers(words, k)
+                first, windows, key = spread(words, k, super_kmers(words, k), slots, heavy)
                 if not len(first):
                     continue
                 text = words.text[first]
                 doc = ids[start + text]
                 mark = np.array([crc32(t) for t in texts], np.uint32)[text]
                 begin, end = words.starts[first], words.ends[first + windows + k - 2]
-                bucket = (minimiser % np.uint64(buckets)).astype(np.int32)
+                bucket = (key % np.uint64(buckets)).astype(np.int32)
                 strings = [words.raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]
                 send = np.ones(len(first), bool)
                 for i, (string, d) in enumerate(zip(strings, doc.tolist())):
@@ -191,8 +239,14 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     docs = docs.drop("kept_text", "n_words", "n_removed")
     key, mark, found, cut = unused(docs, "key", "mark", "found", "cut")
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = max(1, total // _BUCKET)
+    slots, heavy = _SLOTS * buckets, {}
+    if buckets > 1:
+        counts = docs.select(text_or_empty(text_col)).mapInArrow(_count(k, slots), "slot long, windows long")
+        sums = counts.groupBy("slot").agg(F.sum("windows").alias("windows")).where(F.col("windows") > _HEAVY)
+        heavy = {row.slot: -(-row.windows // _HEAVY) for row in sums.collect()}
     packed = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text")).mapInArrow(
-        _pack(k, max(1, total // _BUCKET)), _PACKED
+        _pack(k, buckets, slots, heavy), _PACKED
     )
     repeats = (
         packed.groupBy("bucket")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
+from dayport.llm import passages
 from dayport.llm.passages import drop_repeats
 
 SCHEMA = "doc_id long, text string, found string"
@@ -60,3 +63,25 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert drop_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_windows_of_a_frequent_word_pair_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_BUCKET", 2_000)
+    monkeypatch.setattr(passages, "_HEAVY", 100)
+    # The pair with the smallest hash is in every window of these texts.
+    pairs = [f"x{i} y{i}" for i in range(20_000)]
+    hashes = passages.Words([" ".join(pairs).encode()]).runs(2)[::2]
+    pair, draw = pairs[int(hashes.argmin())], random.Random(8)
+    rows = [(i, f"a{draw.random()} {pair} b{draw.random()}") for i in range(1500)]
+    rows += [(2000 + i, text) for i, (_, text) in enumerate(rows[:40])]
+    sizes, pack = [], passages._pack
+
+    def noted(*options):
+        batch = pa.record_batch([pa.array([i for i, _ in rows]), pa.array([text for _, text in rows])], ["id", "text"])
+        for packed in pack(*options)([batch]):
+            sizes.extend(packed["strings"].to_pylist())
+        return pack(*options)
+
+    monkeypatch.setattr(passages, "_pack", noted)
+    check(spark, rows, 4)
+    assert sum(sizes) == len(rows) and max(sizes) < 500
