@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayport.llm import exact_dedup, fingerprints, jaccard, mixing, pages, passages, pieces, secrets, toxicity
+from dayport.llm import (
+    exact_dedup,
+    fingerprints,
+    jaccard,
+    languages,
+    manifest,
+    mixing,
+    pages,
+    passages,
+    pieces,
+    secrets,
+    toxicity,
+    vector_codes,
+)
 from dayport.session import read_table
 
 
@@ -115,3 +128,38 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited copy, and how alike they are."""
     return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, by codebooks fitted to all of them."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = vector_codes.with_group_error(vector_codes.compress(vectors, books))
+    return coded.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col("group_error").alias("label_error"),
+        F.lit(vector_codes.books_sha256(books)).alias("codebooks_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    kept_back = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    found = languages.identify(languages.train(docs.where(~kept_back)), "text")
+    return docs.select("doc_id", kept_back.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.margin"
+    )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and whether each passes the check when some are tampered with."""
+    docs = read_table(spark, tables_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    n_chars = F.when(tampered, F.col("n_chars").cast("long") + 1).otherwise(F.col("n_chars"))
+    found = manifest.dataset_manifest(
+        docs, ["doc_id", "source", "lang", "n_chars", "text"], changes={"n_chars": n_chars}
+    )
+    return found.drop("copied").withColumn("verified", F.col("folded_root") == F.col("root"))
