@@ -8,7 +8,10 @@ count twice: it is indexed with all its one-deletion neighbours, so that one
 difference still leaves a common signature.  Each band takes the mix of both
 kinds that costs least.
 
-Signatures only name candidates.  Sets that share some are brought together and
+Signatures only name candidates, many of them by chance.  Each set has a sketch:
+how many of its elements fall into each of some buckets.  Two sets differ in at
+least as many elements as their sketches do, so sets that share a signature stay
+together only if their sketches allow a link.  Those are then brought together and
 their overlaps counted; a link rests on these counts alone.
 """
 
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from dayport.llm.columns import text_or_empty, unused
 from dayport.llm.components import connected_components
 from dayport.llm.words import Words, chunks, mixed
-from dayport.session import ship_package, work_root
+from dayport.session import new_run_dir, ship_package, work_root
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -33,6 +36,10 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Documents and elements that one task compares at once; larger groups are
 #: split into blocks and compared block by block.
 _DOCS, _ELEMENTS = 4096, 4_000_000
+_DIGEST = ["id", "mark", "n_shingles", "node", "short", "sketch"]
+#: A set stands for others of a batch, or of a signature, that differ from it by
+#: up to this part of its size.
+_CLOSE, _NEAR = 1 / 20, 1 / 4
 #: The share of all sets that makes an element common.
 _COMMON = 0.005
 
@@ -161,8 +168,29 @@ def _bands(percent: int) -> Bands:
     return Bands(percent)
 
 
+def sketches(element: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
+    """For each set the number of its elements in each bucket, of which there are one to two for an element."""
+    bits = np.ceil(np.log2(np.maximum(count, 16))).astype(np.int64)
+    begin = np.concatenate([[0], np.cumsum(1 << bits)])
+    owner = np.repeat(np.arange(len(count)), count)
+    bucket = mixed(element + _ODD) >> (64 - bits).astype(np.uint64)[owner]
+    held = np.bincount(begin[owner] + bucket.astype(np.int64), minlength=begin[-1])
+    held = np.minimum(held, 255).astype(np.uint8)
+    return [held[a:b] for a, b in zip(begin.tolist(), begin[1:].tolist())]
+
+
+def at_least_apart(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many elements a set differs from others at least, by its sketch and theirs (as rows)."""
+    sketch, others = sketch.astype(np.int16), others.astype(np.int16)
+    while len(sketch) > others.shape[1]:
+        sketch = sketch[::2] + sketch[1::2]
+    while others.shape[1] > len(sketch):
+        others = others[:, ::2] + others[:, 1::2]
+    return np.abs(others - sketch).sum(axis=1, dtype=np.int64)
+
+
 def _digests(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, mark, text) to (id, mark, size of the set, its 128-bit hash, half of that).
+    """(id, mark, text) to (id, mark, size of the set, its 128-bit hash, half of that, its sketch).
 
     Rows without a hash count elements instead: ``short`` is one that at least
     ``_COMMON`` of a batch's sets hold, ``mark`` how many do.
@@ -177,8 +205,9 @@ def _digests(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 here = batch.slice(start, len(texts))
                 short = np.frombuffer(b"".join(node), np.int64)[::2]
                 sizes = pa.array(count.astype(np.int64))
-                columns = [here.column(0), here.column(1), sizes, pa.array(node, pa.binary()), pa.array(short)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "n_shingles", "node", "short"])
+                sketch = pa.array([held.tobytes() for held in sketches(element, count)], pa.binary())
+                columns = [here.column(0), here.column(1), sizes, pa.array(node, pa.binary()), pa.array(short), sketch]
+                yield pa.RecordBatch.from_arrays(columns, _DIGEST)
                 seen.append(element)
             if seen:
                 element, often = np.unique(np.concatenate(seen), return_counts=True)
@@ -186,8 +215,8 @@ def _digests(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 rows = int(found.sum())
                 empty = [pa.nulls(rows, kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
                 often, element = pa.array(often[found].astype(np.int64)), pa.array(element[found].view(np.int64))
-                columns = [empty[0], often, empty[1], empty[2], element]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "n_shingles", "node", "short"])
+                columns = [empty[0], often, empty[1], empty[2], element, empty[2]]
+                yield pa.RecordBatch.from_arrays(columns, _DIGEST)
 
     return digest
 
@@ -204,19 +233,20 @@ def _signed(
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Texts to rows (signature, node).
 
-    Within a batch only the first set of a signature goes on under it; each
-    other one shares a signature of their own with that set, so that what many
-    documents have becomes few rows.
+    Within a batch the first set of a signature also stands for the others that are
+    close to it: each of them shares a signature of their own with that set, so
+    that what many documents have becomes few rows.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
+            parts, sketch = [], {}
             for _, texts in chunks(batch.column(0)):
                 element, count = shingle_sets(texts, n)
                 node = np.frombuffer(b"".join(_set_hashes(element, count)), np.int64)[::2]
                 signature, owner = _bands(percent).signatures(element, count, common)
                 parts.append((signature.view(np.int64), node[owner]))
+                sketch |= zip(node.tolist(), zip(count.tolist(), sketches(element, count)))
             if not parts:
                 continue
             signature, node = (np.concatenate(p) for p in zip(*parts))
@@ -224,9 +254,14 @@ def _signed(
             signature, node = signature[order], node[order]
             new = np.diff(signature, prepend=~signature[:1]) != 0
             head = node[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-            tied = ~new & (node != head)
-            pairs = np.unique(np.stack([head[tied], node[tied]], axis=1), axis=0)
-            a, b = pairs[:, 0], pairs[:, 1]
+            tied = np.flatnonzero(~new & (node != head))
+            pairs, pair = np.unique(np.stack([head[tied], node[tied]], axis=1), axis=0, return_inverse=True)
+            close = np.zeros(len(pairs), bool)
+            for i, (a, b) in enumerate(pairs.tolist()):
+                size, held = sketch[a]
+                close[i] = at_least_apart(sketch[b][1], held[None])[0] <= size * _CLOSE
+            new[tied] = ~close[pair.ravel()]
+            a, b = pairs[close, 0], pairs[close, 1]
             own = mixed(mixed(a.view(np.uint64)) + b.view(np.uint64)).view(np.int64)
             columns = [np.concatenate([signature[new], own, own]), np.concatenate([node[new], a, b])]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "node"])
@@ -234,8 +269,8 @@ def _signed(
     return sign
 
 
-def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by signature to edges between each signature's first node and its others."""
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by signature, those whose signature several nodes have."""
     last = None
     for batch in batches:
         if not batch.num_rows:
@@ -247,8 +282,66 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if last is not None and signature[0] == last[0]:
             head = np.where(at == 0, last[1], head)
         last = (signature[-1], head[-1])
-        differ = head != node
-        yield pa.RecordBatch.from_arrays([pa.array(head[differ]), pa.array(node[differ])], ["a", "b"])
+        differ = np.flatnonzero(head != node)
+        first = differ[np.diff(signature[differ], prepend=~signature[differ[:1]]) != 0]
+        rows = [np.concatenate([signature[first], signature[differ]]), np.concatenate([head[first], node[differ]])]
+        yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["signature", "short"])
+
+
+class _Neighbours:
+    """The sets of one signature, as far as they came: a few stand for all others near them.
+
+    If two sets are similar, either one's stand-in is within reach of the other.
+    """
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.nodes: list[int] = []
+        self.groups = np.zeros(0, np.int64)
+        self.sketches = np.zeros((0, 1), np.uint8)
+        self.largest = 0
+
+    def add(self, node: int, size: int, sketch: np.ndarray) -> list[int]:
+        """Stand-ins that the set must be brought together with, one for each group of them."""
+        self.largest = max(self.largest, size)
+        if not self.nodes:
+            self.nodes, self.groups, self.sketches = [node], np.zeros(1, np.int64), sketch[None]
+            return []
+        apart = at_least_apart(sketch, self.sketches)
+        # Both sets may stand for close ones, whose partners are at most this far.
+        most = self.largest * (1 + _CLOSE) * (100 - self.percent) / self.percent
+        within = np.flatnonzero(apart <= most + self.largest * (_NEAR + 2 * _CLOSE))
+        groups, first = np.unique(self.groups[within], return_index=True)
+        found = [self.nodes[i] for i in within[first].tolist()]
+        if len(groups):
+            self.groups[np.isin(self.groups, groups)] = groups[0]
+        if apart.min() > self.largest * _NEAR:
+            while len(sketch) > self.sketches.shape[1]:
+                sketch = np.minimum(sketch[::2].astype(np.int16) + sketch[1::2], 255).astype(np.uint8)
+            while self.sketches.shape[1] > len(sketch):
+                held = self.sketches.astype(np.int16)
+                self.sketches = np.minimum(held[:, ::2] + held[:, 1::2], 255).astype(np.uint8)
+            self.groups = np.append(self.groups, groups[0] if len(groups) else len(self.nodes))
+            self.nodes.append(node)
+            self.sketches = np.concatenate([self.sketches, sketch[None]])
+        return [other for other in found if other != node]
+
+
+def _candidates(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (signature, node, size, sketch) sorted by signature to edges between sets that may be similar."""
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, known = None, _Neighbours(percent)
+        for batch in batches:
+            edges = set()
+            for signature, node, size, sketch in zip(*(column.to_pylist() for column in batch.columns)):
+                if signature != last:
+                    last, known = signature, _Neighbours(percent)
+                edges |= {(other, node) for other in known.add(node, size, np.frombuffer(sketch, np.uint8))}
+            a, b = zip(*edges) if edges else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return tie
 
 
 def _sets(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -347,7 +440,10 @@ def group_similar(
         text_or_empty(text_col).alias("text"),
     )
     # Small rows that several later steps need.
-    rows = texts.mapInArrow(_digests(n), "id long, mark long, n_shingles long, node binary, short long").checkpoint()
+    digests_dir = new_run_dir(spark, "jaccard")
+    schema = "id long, mark long, n_shingles long, node binary, short long, sketch binary"
+    texts.mapInArrow(_digests(n), schema).write.parquet(digests_dir)
+    rows = spark.read.parquet(digests_dir)
     digests = rows.where("node IS NOT NULL")
     # Of all elements, those that one set in 1 / _COMMON holds: as many as an
     # average set has, times 1 / _COMMON, at most.
@@ -355,12 +451,22 @@ def group_similar(
     common = often.where(F.col("sets") >= _COMMON * digests.count()).select("short").toPandas()
     common = np.sort(common.short.to_numpy(np.int64).view(np.uint64))
 
-    edges = (
+    shared = (
         texts.select("text")
         .mapInArrow(_signed(n, percent, common), "signature long, node long")
         .repartition("signature")
         .sortWithinPartitions("signature")
-        .mapInArrow(_tie, "a long, b long")
+        .mapInArrow(_shared, "signature long, short long")
+    )
+    sketched = digests.where("n_shingles > 0").groupBy("short").agg(
+        F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
+    )
+    edges = (
+        shared.join(sketched, "short")
+        .select("signature", "short", "size", "sketch")
+        .repartition("signature")
+        .sortWithinPartitions("signature")
+        .mapInArrow(_candidates(percent), "a long, b long")
     )
     candidates = connected_components(edges)
 

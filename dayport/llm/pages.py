@@ -29,7 +29,7 @@ from dayport.llm.columns import text_or_empty
 from dayport.session import ship_package
 
 #: Elements whose content is no text of the page.
-RAW = "script style noscript template iframe svg canvas object textarea select title math audio video".split()
+RAW = "script style noscript template iframe svg canvas object textarea select title audio video".split()
 #: Elements that start a line of their own.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -42,18 +42,21 @@ ASIDE = frozenset("nav aside footer form dialog menu button head".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 MARKS = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer discussion disqus footer gdpr login menu modal nav navbar navigation "
+    "consent cookie cookies copyright disclaimer disqus footer gdpr login menu modal nav navbar navigation "
     "newsletter notice notices notification pager pagination popup promo promoted promotion recommended related "
     "replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toc toolbar widget".split()
 )
 #: Marks that an article may bear for its own headline.
 HEADS = frozenset("header masthead topbar".split())
 
+# What a tag holds after its name.  It ends at the next tag, so that broken markup is
+# read once only.
+_MORE = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<raw>{'|'.join(RAW)})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    rf"|<(?P<raw>{'|'.join(RAW)})\b{_MORE}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)(?P<more>{_MORE})>"
+    r"|<[!?/][^<>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\bhidden\b""", re.IGNORECASE)
@@ -91,6 +94,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # name, keeps its text, is in an article
+    opened: Counter = Counter()  # names on the stack
     keeps, article, at = True, False, 0
 
     def close() -> None:
@@ -101,6 +105,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             parts.clear()
 
     def pop(index: int) -> tuple[bool, bool]:
+        opened.subtract(name for name, *_ in stack[index:])
         del stack[index:]
         return stack[-1][1:] if stack else (True, False)
 
@@ -116,6 +121,8 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if name in BLOCKS:
             close()
         if token["end"]:
+            if not opened[name]:
+                continue
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
                     keeps, article = pop(i)
@@ -127,6 +134,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             if name in BLOCKS or role is None:
                 keeps, article = keeps and role is not None, article or role == _ARTICLE
                 stack.append((name, keeps, article))
+                opened[name] += 1
     if keeps and at < len(html):
         parts.append(html[at:])
     close()

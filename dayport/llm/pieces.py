@@ -36,8 +36,8 @@ _LETTER, _STOP = "[A-Za-z\u00C0-\u024F]", "[.,;:!?]"
 _SHORT = 48
 #: Skipped candidates that are drawn for all words at once; few words need more.
 _DRAWN = 4
-#: Encoded words that a worker keeps, each with its skipped candidates.
-_KEPT = 900_000
+#: Bytes of encoded words that a worker keeps, and what each takes beside its letters and ids.
+_KEPT, _ENTRY = 96 << 20, 320
 
 
 def gaps(keys: np.ndarray, dropout: float) -> np.ndarray:
@@ -154,6 +154,7 @@ class Encoder:
         #: Ids and number of candidates of words without a skipped one, and by the word and the skipped ones.
         self.plain: dict[str, tuple[bytes, int]] = {}
         self.cut: dict[tuple, tuple[bytes, int]] = {}
+        self.held = 0
 
     def encode(self, text: str, key: int = 0) -> bytes:
         """The ids of a text's pieces; ``key`` tells its document from others."""
@@ -180,10 +181,13 @@ class Encoder:
         return b"".join(found)
 
     def _keep(self, kept: dict, key: str | tuple, found: tuple[bytes, int]) -> tuple[bytes, int]:
-        if len(kept) >= _KEPT // 2:
-            kept.clear()
         if len(key) < 64:
             kept[key] = found
+            self.held += _ENTRY + len(found[0])
+            if self.held > _KEPT:
+                self.plain.clear()
+                self.cut.clear()
+                self.held = 0
         return found
 
     def _short(self, word: str, draw: np.uint64, skip: list[int]) -> bytes:
@@ -231,7 +235,8 @@ def encode(
     """The piece ids of a text, as an array of int; null and empty texts have none.
 
     ``key`` is a column that tells documents apart, so that equal texts are cut
-    differently too; without it, equal texts are cut alike.  Without dropout
+    differently too, also rows that repeat the one before them; without it, equal
+    texts are cut alike.  Without dropout
     these are the ids that SentencePiece itself gives, but for texts that hold
     U+2581.
     """
@@ -239,7 +244,11 @@ def encode(
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array, keys: pa.Array) -> pa.Array:
         encoder = _encoder(model, dropout, seed)
-        found = [encoder.encode(t.as_py(), k) for t, k in zip(texts, keys.to_pylist())]
+        found, last, repeats = [], None, 0
+        for text, document in zip(texts, keys.to_pylist()):
+            repeats = repeats + 1 if document == last and key is not None else 0
+            last = document
+            found.append(encoder.encode(text.as_py(), document + repeats))
         offsets = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(found), np.int32))
         return pa.ListArray.from_arrays(pa.array(offsets), values)

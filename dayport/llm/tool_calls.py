@@ -10,6 +10,7 @@ blanks, one spelling for equal numbers.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections import Counter, defaultdict
 from typing import Any
@@ -50,12 +51,32 @@ def canonical(value: Any) -> str:
     return json.dumps(_plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+#: Keywords of a JSON schema that are checked, and those that say nothing about a value.
+_CHECKED = frozenset(
+    "type enum minimum maximum minLength maxLength pattern required properties additionalProperties items".split()
+)
+_NOTES = frozenset("title description default examples deprecated $schema $id $comment".split())
+
+
+def require_known(schema: dict, at: str = "$") -> None:
+    """Refuse a schema with keywords that would be passed over, as invalid values would then pass."""
+    unknown = sorted(schema.keys() - _CHECKED - _NOTES)
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        unknown.append("additionalProperties as a schema")
+    if unknown:
+        raise ValueError(f"unsupported in the schema at {at}: {', '.join(unknown)}")
+    for key, value in schema.get("properties", {}).items():
+        require_known(value, f"{at}.{key}")
+    if "items" in schema:
+        require_known(schema["items"], f"{at}[]")
+
+
 def problems(value: Any, schema: dict, at: str = "$") -> list[str]:
     """What keeps a value from fitting a JSON schema, each with its place.
 
     Knows type, enum, minimum, maximum, minLength, maxLength, pattern, required,
-    properties, additionalProperties and items.  A reference to another call's
-    result fits any schema.
+    properties, additionalProperties (true or false) and items.  A reference to
+    another call's result fits any schema.
     """
     if isinstance(value, dict) and value.keys() == {"$result"}:
         return []
@@ -101,9 +122,13 @@ def _load(text: str | None) -> Any:
     """Parsed JSON; numbers that JSON doesn't have are refused."""
 
     def refuse(name: str) -> None:
-        raise ValueError(f"{name} is no JSON")
+        raise ValueError(f"{name} is no number of JSON")
+
+    def number(digits: str) -> float:
+        value = float(digits)
+        return value if math.isfinite(value) else refuse(digits)
 
-    return json.loads(text or "{}", parse_constant=refuse)
+    return json.loads(text or "{}", parse_constant=refuse, parse_float=number)
 
 
 def _checked(names: list, arguments: list, tools: dict[str, dict]) -> list[dict]:
@@ -154,7 +179,7 @@ def _turn(turn: int | None) -> float:
 
 
 def _in_order(calls: DataFrame) -> DataFrame:
-    """Add ``place`` (turn, step): each call stands after all it waits for.
+    """Add ``place`` (turn, step), each call after all it waits for, and ``missing``, ids that no call has.
 
     A call stands at its own turn unless it waits for a later one.  It gets its
     place once all it waits for have theirs.  Blocks of a conversation settle
@@ -175,6 +200,7 @@ def _in_order(calls: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("call_id", pa.string()), ("place", place)]))
         return pa.array([_settled(block) for block in blocks.to_pylist()], kind)
 
+    missing = waits.where("after.step = -1").groupBy("conv_id", "call_id").agg(F.sort_array(F.collect_set("for_id")).alias("missing"))
     found = calls.where(F.size("waits_for") == 0).select("conv_id", "call_id", own.alias("place"))
     while not waits.isEmpty():
         blocks = waits.groupBy("conv_id", F.floor(F.col("turn") / _BLOCK)).agg(
@@ -191,7 +217,7 @@ def _in_order(calls: DataFrame) -> DataFrame:
             .select("conv_id", "call_id", "turn", "for_id", F.coalesce("after", "found").alias("after"))
             .checkpoint()
         )
-    return calls.join(found, ["conv_id", "call_id"], "left")
+    return calls.join(found, ["conv_id", "call_id"], "left").join(missing, ["conv_id", "call_id"], "left")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:
@@ -201,13 +227,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
     none), ``results`` conv_id, call_id, turn and content; other columns are
     ignored.  Rows without conv_id or call_id can't be linked and are left out.
     Of rows with one id the first by turn counts, and ``n_rows`` says how many
-    there were.  ``tools`` maps a tool's name to the schema of its arguments.
+    there were.  ``tools`` maps a tool's name to the schema of its arguments; a
+    schema that can't be checked in full is refused.  A call that refers to an id
+    without a call is invalid.
 
     Returns conv_id, call_id, turn and step (the order; null for calls that wait
     for each other or for such calls, and for results without a call), status (ok, invalid, no
     result, circular, no call), problems, n_rows, and call and result as chat
     messages in canonical JSON.
     """
+    for name, schema in tools.items():
+        require_known(schema, name)
     ship_package(calls.sparkSession)
     work_root(calls.sparkSession)
 
@@ -245,7 +275,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
         .when(F.col("answer").isNull(), "no result")
         .otherwise("ok")
     )
-    linked = _in_order(unique).join(answers, ["conv_id", "call_id"], "full")
+    lost = F.transform(F.coalesce("missing", F.array().cast("array<string>")), lambda id_: F.concat(F.lit("no call "), id_))
+    ordered = _in_order(unique).withColumn("problems", F.concat("problems", lost))
+    linked = ordered.join(answers, ["conv_id", "call_id"], "full")
     content = F.when(F.col("answer").isNotNull(), F.coalesce("answer.content", F.lit("")))
     return linked.withColumn("message", messages("call_id", "name", "canonical", content)).select(
         "conv_id",

@@ -132,14 +132,14 @@ class Model:
             words = [m[0] for m in matches]
             for i, m in enumerate(matches):
                 if kind := hits.get(words[i]):
-                    near = words[max(0, i - 8) : i + 9]
+                    before, after = words[max(0, i - 8) : i], words[i + 1 : i + 9]
                     marked = lower[m.start() - 1 : m.start()] in QUOTES and lower[m.end() : m.end() + 1] in QUOTES
                     marked = marked and 0 < m.start() and m.end() < len(lower)
-                    if marked or not REPORTING.isdisjoint(near[:8]):
+                    if marked or not REPORTING.isdisjoint(before):
                         count["quoted"] += 1
                     else:
                         count[kind] += 1
-                        count["aimed"] += not AIMED.isdisjoint(near)
+                        count["aimed"] += not AIMED.isdisjoint(before + after)
             count["any"] = count["exact"] + count["stem"] > 0
             count["length"] = len(words) * count["any"]
         return [float(np.log1p(count[name])) for name in NAMES]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from dayport.llm.pages import extract_text, page_lines, shared_lines
 
 SCHEMA = "page_id long, url string, html string, text string"
@@ -24,6 +26,20 @@ def test_markup_rules_out_what_is_no_article():
     assert lines(html) == ["Head", "Text", "end"]
 
 
+def test_sections_of_an_article_stay():
+    html = """<article><section id="discussion"><h2>Discussion</h2><p>We found <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</section>
+      <section id="comments"><p>first!</section></article>"""
+    assert lines(html) == ["Discussion", "We found x=2."]
+
+
+def test_broken_pages_take_seconds():
+    start = time.monotonic()
+    for piece in ("<a ", '<a "', "<a '", "<!", "</", "<div></p>", "<p", "<!-", "<script", "<div x='"):
+        page_lines(piece * (1_000_000 // len(piece)))
+    page_lines("<div>" * 100_000 + "</p>" * 100_000)
+    assert time.monotonic() - start < 60
+
+
 def test_longest_common_subsequence():
     assert shared_lines(list("abcbd"), list("xbbcda")) == {1, 3, 4} or shared_lines(list("abcbd"), list("xbbcda")) == {1, 2, 4}
     assert shared_lines([], ["a"]) == set()

@@ -64,3 +64,15 @@ def test_every_occurrence_is_cut_afresh(spark, model):
     docs = spark.createDataFrame([(i, "international relations " * 5) for i in range(9)], "id long, text string")
     ids = docs.select(pieces.encode("text", model, key="id").alias("ids")).collect()
     assert len({tuple(row.ids) for row in ids}) == 9
+    repeated = spark.createDataFrame([(1, "international relations " * 5)] * 3, "id long, text string").coalesce(1)
+    ids = repeated.select(pieces.encode("text", model, key="id").alias("ids")).collect()
+    assert len({tuple(row.ids) for row in ids}) == 3
+
+
+def test_kept_words_are_bounded(model, monkeypatch):
+    monkeypatch.setattr(pieces, "_KEPT", 20_000)
+    encoder, plain = pieces.Encoder(model, 0.1, 1), pieces.Encoder(model, 0.1, 1)
+    for i in range(300):
+        text = f"word{i} other{i} " * 3
+        assert encoder.encode(text, i) == plain.encode(text, i)
+        assert len(encoder.plain) + len(encoder.cut) < 100

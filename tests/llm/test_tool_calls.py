@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from dayport.llm.tool_calls import canonical, link_tool_calls, problems
 
 TOOLS = {"f": {"type": "object", "properties": {"n": {"type": "integer", "minimum": 0}}, "required": ["n"]}}
@@ -22,19 +24,25 @@ def test_problems():
     assert problems({"n": -1}, TOOLS["f"]) == ["$.n: out of range"]
 
 
+def test_schemas_that_cannot_be_checked_are_refused(spark):
+    for schema in ({"anyOf": []}, {"properties": {"n": {"const": 1}}}, {"items": {"minItems": 1}}, {"additionalProperties": {}}):
+        with pytest.raises(ValueError, match="unsupported"):
+            link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), {"f": schema})
+
+
 def test_links_and_order(spark):
     waits = '{"n": {"$result": "%s"}}'
     calls = [
         (1, 1, "a", "f", waits % "c", 0), (1, 3, "b", "f", '{"n": 2.0}', 0), (1, 5, "c", "f", waits % "b", 0),
         (1, 7, "x", "f", waits % "y", 0), (1, 7, "y", "f", waits % "x", 0), (2, 1, "a", "g", "{}", 0), (2, 1, "n", "f", None, 0),
-        (2, 3, "j", "f", "{oops", 0), (2, 3, "b", "f", '{"n":1}', 0), (2, 4, "b", "f", '{"n":1}', 0), (None, 1, "a", "f", "{}", 0),
+        (2, 3, "j", "f", "{oops", 0), (2, 3, "huge", "f", '{"n":1e999}', 0), (2, 3, "b", "f", '{"n":1}', 0), (2, 4, "b", "f", '{"n":1}', 0), (None, 1, "a", "f", "{}", 0),
     ]
     results = [(1, 2, "a", "A"), (1, 4, "b", None), (1, 6, "c", "C"), (2, 9, "lost", "L"), (1, 8, "x", ""), (1, 8, "y", "")]
     linked = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), TOOLS).collect()
     got = {(r.conv_id, r.call_id): r for r in linked}
     assert {k: r.status for k, r in got.items()} == {
         (1, "a"): "ok", (1, "b"): "ok", (1, "c"): "ok", (1, "x"): "circular", (1, "y"): "circular", (2, "a"): "invalid",
-        (2, "n"): "invalid", (2, "j"): "invalid", (2, "b"): "no result", (2, "lost"): "no call",
+        (2, "n"): "invalid", (2, "j"): "invalid", (2, "huge"): "invalid", (2, "b"): "no result", (2, "lost"): "no call",
     }
     order = sorted("abc", key=lambda c: (got[1, c].turn, got[1, c].step))
     assert order == ["b", "c", "a"] and got[2, "b"].n_rows == 2
@@ -56,6 +64,7 @@ def test_long_chains_and_circles_across_turns(spark):
     order = sorted(range(130), key=lambda i: (got[1, f"c{i}"].turn, got[1, f"c{i}"].step))
     assert order == list(range(130)) and got[1, "c59"].step == 59
     assert {k: got[2, k].status for k in ("a", "b", "after", "far", "self", "free")} == {
-        "a": "circular", "b": "circular", "after": "circular", "far": "circular", "self": "circular", "free": "no result",
+        "a": "circular", "b": "circular", "after": "circular", "far": "circular", "self": "circular", "free": "invalid",
     }
+    assert got[2, "free"].problems == ["no call none"]
     assert got[2, "a"].turn is None and (got[2, "free"].turn, got[2, "free"].step) == (9, 0)

@@ -43,6 +43,13 @@ def test_quotation_scores_lower():
     assert low < 0.5 < high
 
 
+def test_only_words_before_a_term_report_it():
+    model = toxicity.Model()
+    text = "idiot he said and left the room"
+    assert model.features(text)[:5] == model.features("one two three four five six seven eight nine " + text)[:5]
+    assert model.features(text)[3] == 0 < model.features("he said idiot")[3]
+
+
 def test_held_out_accuracy(spark, tables):
     scores = queries.toxicity_scores(spark, tables)
     labels = read_table(spark, tables, "labels")
