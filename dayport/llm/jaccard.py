@@ -169,8 +169,8 @@ def _bands(percent: int) -> Bands:
 
 
 def sketches(element: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
-    """For each set the number of its elements in each bucket, of which there are one to two for an element."""
-    bits = np.ceil(np.log2(np.maximum(count, 16))).astype(np.int64)
+    """For each set the number of its elements in each bucket, of which there are half as many to as many."""
+    bits = np.log2(np.maximum(count, 16)).astype(np.int64)
     begin = np.concatenate([[0], np.cumsum(1 << bits)])
     owner = np.repeat(np.arange(len(count)), count)
     bucket = mixed(element + _ODD) >> (64 - bits).astype(np.uint64)[owner]
@@ -270,21 +270,25 @@ def _signed(
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by signature, those whose signature several nodes have."""
-    last = None
+    """Of rows sorted by signature and node, those whose signature several nodes have, once each."""
+    last = head = None  # the row before, and the first node of its signature
+    alone = True  # whether that node is the only one so far
     for batch in batches:
         if not batch.num_rows:
             continue
         signature, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        new = np.diff(signature, prepend=~signature[:1]) != 0
-        at = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        head = node[at]
-        if last is not None and signature[0] == last[0]:
-            head = np.where(at == 0, last[1], head)
-        last = (signature[-1], head[-1])
-        differ = np.flatnonzero(head != node)
-        first = differ[np.diff(signature[differ], prepend=~signature[differ[:1]]) != 0]
-        rows = [np.concatenate([signature[first], signature[differ]]), np.concatenate([head[first], node[differ]])]
+        before = last or (~int(signature[0]), 0)
+        new = np.diff(signature, prepend=before[0]) != 0
+        row = np.flatnonzero(new | (np.diff(node, prepend=before[1]) != 0))
+        last = int(signature[-1]), int(node[-1])
+        if not len(row):
+            continue
+        signature, node, new = signature[row], node[row], new[row]
+        at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+        heads = np.where(at < 0, 0 if head is None else head, node[at])
+        second = ~new & np.concatenate([[alone], new[:-1]])
+        head, alone = heads[-1], bool(new[-1])
+        rows = [np.concatenate([signature[second], signature[~new]]), np.concatenate([heads[second], node[~new]])]
         yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["signature", "short"])
 
 
@@ -451,13 +455,20 @@ def group_similar(
     common = often.where(F.col("sets") >= _COMMON * digests.count()).select("short").toPandas()
     common = np.sort(common.short.to_numpy(np.int64).view(np.uint64))
 
-    shared = (
+    signed_dir = new_run_dir(spark, "jaccard")
+    (
         texts.select("text")
         .mapInArrow(_signed(n, percent, common), "signature long, node long")
         .repartition("signature")
-        .sortWithinPartitions("signature")
+        .sortWithinPartitions("signature", "node")
         .mapInArrow(_shared, "signature long, short long")
+        .write.parquet(signed_dir)
     )
+    shared = spark.read.parquet(signed_dir)
+    # Similar sets share many signatures: of those with the same sets, one will do.
+    names = [F.bit_xor(F.xxhash64("short", F.lit(salt))).alias(f"sets_{salt}") for salt in (1, 2)]
+    telling = shared.groupBy("signature").agg(*names).groupBy("sets_1", "sets_2").agg(F.min("signature").alias("signature"))
+    shared = shared.join(telling.select("signature"), "signature")
     sketched = digests.where("n_shingles > 0").groupBy("short").agg(
         F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dayport.llm import jaccard
@@ -83,3 +84,16 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(*row, "x") for row in rows], SCHEMA)
     assert sorted(r.doc_id for r in jaccard.keep_one_of_each(docs).collect()) == [2, 4, 5, 9]
     assert jaccard.keep_one_of_each(docs.where("false")).collect() == []
+
+
+def test_signatures_of_several_sets():
+    for seed in range(200):
+        draw = random.Random(seed)
+        rows = sorted((draw.randint(-3, 4), draw.randint(-2, 3)) for _ in range(draw.randint(0, 40)))
+        batches, at = [], 0
+        while at < len(rows):
+            run = rows[at : (at := at + draw.randint(1, 7))]
+            batches.append(pa.RecordBatch.from_pylist([{"signature": s, "node": n} for s, n in run]))
+        found = [tuple(row.values()) for batch in jaccard._shared(batches) for row in batch.to_pylist()]
+        expected = [row for row in set(rows) if len({n for s, n in rows if s == row[0]}) > 1]
+        assert sorted(found) == sorted(expected)
