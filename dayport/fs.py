@@ -196,3 +196,22 @@ def publish_if_absent(spark: SparkSession, staged: str, dest: str) -> bool:
         return False
     rename(spark, staged, dest)
     return True
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an existing one is never replaced."""
+    fs, jp = _fs(spark, path)
+    out = fs.create(jp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def delete_own_version(spark: SparkSession, path: str, made: set[str]) -> None:
+    """Delete a version folder that is among those the current run made."""
+    if path not in made:
+        raise ValueError(f"refusing to delete {path}: another run made it")
+    fs, jp = _fs(spark, path)
+    if fs.exists(jp):
+        fs.delete(jp, True)

@@ -220,7 +220,7 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
         )
         written = {}
         for g in sorted(files_per_group):
-            group_dir = f"{out_root}/_grp={_partition_text(g)}"
+            group_dir = f"{out_root}/_grp={partition_text(g)}"
             staged_dest = fs.staging_sibling(dest_of[g])
             fs.mkdirs(spark, staged_dest)
             files = _flatten(spark, group_dir, staged_dest, extension, out_root)
@@ -253,7 +253,7 @@ def write_capped_csv(
     return out[_ONE_GROUP]
 
 
-def _partition_text(value: str) -> str:
+def partition_text(value: str) -> str:
     """How Spark names a string partition value in a folder name."""
     if value == "":
         return "__HIVE_DEFAULT_PARTITION__"
