@@ -215,3 +215,49 @@ SELECT export_day, files, delivered, first_written, last_delivered,
   CASE WHEN delivered = files THEN (epoch_us(last_delivered) - epoch_us(first_written)) / 1e6 END AS latency_s
 FROM g
 """
+
+
+def manifest_differences(manifest: DataFrame, delivered: DataFrame, folder: str = "data_directory") -> DataFrame:
+    """Files of delivered day folders that don't match what the day's export wrote.
+
+    ``manifest`` lists export_day, file_name, size_bytes and md5; ``delivered`` what
+    the file server holds (remote_path, size_bytes, md5).  Only folders of days in the manifest are looked at.
+    Names compare exactly, digests without regard to case; one that the server didn't tell differs from nothing.
+    """
+    path = F.regexp_extract("remote_path", rf"(?s)^\Q{folder}\E/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/(.*)$", 1)
+    held = delivered.withColumn("export_day", path.try_cast("date")).select(
+        "export_day",
+        F.expr(f"substring(remote_path, {len(folder) + 13})").alias("file_name"),
+        F.col("size_bytes").alias("delivered_bytes"),
+        F.lower("md5").alias("delivered_md5"),
+    )
+    held = held.join(manifest.select("export_day").distinct(), "export_day", "left_semi")
+    wanted = manifest.select(
+        "export_day", "file_name", F.col("size_bytes").alias("expected_bytes"), F.lower("md5").alias("expected_md5")
+    )
+    differs = (F.col("expected_bytes") != F.col("delivered_bytes")) | F.coalesce(
+        F.col("expected_md5") != F.col("delivered_md5"), F.lit(False)
+    )
+    finding = (
+        F.when(F.col("delivered_bytes").isNull(), "missing").when(F.col("expected_bytes").isNull(), "extra").when(differs, "different")
+    )
+    both = wanted.join(held, ["export_day", "file_name"], "full").withColumn("finding", finding)
+    return both.where("finding IS NOT NULL").select("export_day", "file_name", "finding", "expected_bytes", "delivered_bytes")
+
+
+def delivery_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, extra and differing files of every delivered day folder."""
+    return manifest_differences(read_table(spark, tables_dir, "export_manifests"), read_table(spark, tables_dir, "delivered_files"))
+
+
+#: What delivery_manifest_check returns.
+DELIVERY_MANIFEST_CHECK_SQL = r"""
+WITH days AS (SELECT DISTINCT export_day, 'data_directory/' || CAST(export_day AS VARCHAR) || '/' AS folder FROM export_manifests),
+d AS (SELECT export_day, substr(remote_path, length(folder) + 1) AS file_name, size_bytes, lower(md5) AS md5
+      FROM delivered_files JOIN days ON starts_with(remote_path, folder))
+SELECT export_day, file_name,
+       CASE WHEN d.size_bytes IS NULL THEN 'missing' WHEN m.size_bytes IS NULL THEN 'extra' ELSE 'different' END AS finding,
+       m.size_bytes AS expected_bytes, d.size_bytes AS delivered_bytes
+FROM export_manifests m FULL JOIN d USING (export_day, file_name)
+WHERE m.size_bytes IS NULL OR d.size_bytes IS NULL OR m.size_bytes <> d.size_bytes OR coalesce(lower(m.md5) <> d.md5, false)
+"""

@@ -9,9 +9,11 @@ see exactly the published output.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dayport import fs
 from dayport.functions.days import (
@@ -21,8 +23,11 @@ from dayport.functions.days import (
     dated_name,
     previous_day,
 )
+from dayport.functions.typemap import exact_cast
 from dayport.operators.export import write_parquet_folder
 from dayport.session import new_run_dir, pin_utc, read_table
+from dayport.sources.files import escape_glob
+from dayport.sources.tables import quote_ident
 
 
 def export_parquet_day(
@@ -108,21 +113,42 @@ def daily_accounts_parquet_export(
 
 
 def read_day_folders(spark: SparkSession, root: str, days: list[dt.date], schema) -> DataFrame:
-    """Union of the given days' export folders, with ``export_day`` first."""
-    parts = [
-        spark.read.schema(schema)
-        .parquet(f"{root.rstrip('/')}/{dated_name(PARQUET_DAY_TEMPLATE, d)}")
-        .select(F.lit(d).alias("export_day"), "*")
-        for d in days
-    ]
-    if not parts:
-        return spark.createDataFrame([], "export_day date").join(
-            spark.createDataFrame([], schema), how="cross"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The given days' export folders in one scan, with ``export_day`` (from the folder's name) first."""
+    if not days:
+        return spark.createDataFrame([], T.StructType([T.StructField("export_day", T.DateType()), *schema.fields]))
+    paths = [escape_glob(f"{root.rstrip('/')}/{dated_name(PARQUET_DAY_TEMPLATE, d)}") for d in days]
+    return spark.read.schema(schema).parquet(*paths).select(_folder_day().alias("export_day"), "*")
+
+
+def _folder_day() -> Column:
+    """The day in the name of the folder that a row's file lies in."""
+    return F.to_date(F.regexp_extract("_metadata.file_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*/[^/]*$", 1))
+
+
+def read_across_schemas(spark: SparkSession, root: str, days: list[dt.date], schema: T.StructType) -> DataFrame:
+    """Like :func:`read_day_folders`, for folders whose columns or types changed over time.
+
+    Columns are matched by name.  One that a folder lacks is NULL there, and one
+    that ``schema`` lacks is passed over.  A stored value that doesn't fit today's
+    type exactly fails the job.  Folders with the same columns are read in one scan.
+    """
+    paths = [escape_glob(f"{root.rstrip('/')}/{dated_name(PARQUET_DAY_TEMPLATE, d)}") for d in days]
+    with ThreadPoolExecutor(8) as pool:  # a file's footer for each day
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    alike: dict[str, list[int]] = {}
+    for i, stored in enumerate(schemas):
+        alike.setdefault(stored.json(), []).append(i)
+    found = read_day_folders(spark, root, [], schema)
+    for members in alike.values():
+        stored = schemas[members[0]]
+        has = {field.name: field.dataType for field in stored}
+        columns = [
+            (exact_cast(F.col(quote_ident(f.name)), has[f.name], f.dataType, f.name) if f.name in has else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema
+        ]
+        rows = spark.read.schema(stored).parquet(*[paths[i] for i in members])
+        found = found.unionByName(rows.select(_folder_day().alias("export_day"), *columns))
+    return found
 
 
 def export_day_range(

@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayport.functions.days import PARQUET_DAY_TEMPLATE, as_date, dated_name, day_range
+from dayport.functions.days import PARQUET_DAY_TEMPLATE, dated_name
 from dayport.operators.versions import VersionedFolders
-from dayport.session import new_run_dir, pin_utc, read_table
 
 _PREFIX, _SUFFIX = PARQUET_DAY_TEMPLATE.split("{day}")
 
@@ -40,43 +39,6 @@ def publish_days(store: VersionedFolders, df: DataFrame, ts_col: str, days: list
     return version
 
 
-def versioned_publish(
-    spark: SparkSession,
-    tables_dir: str,
-    back_from: str | dt.date,
-    back_to: str | dt.date,
-    run_time: str = "12:30:00",
-    out_root: str | None = None,
-) -> DataFrame:
-    """Publish every day's bookings as the daily run found them, rerun all days, and take some reruns back.
-
-    The first version of a day holds the rows that had landed by ``run_time``
-    of the day after, the second all of them.  Days from ``back_from`` to ``back_to`` then
-    go back to their first version.  Returns what readers see afterwards.
-    """
-    pin_utc(spark)
-    bookings = read_table(spark, tables_dir, "bookings")
-    store = VersionedFolders(spark, out_root or new_run_dir(spark, "versioned_publish"))
-    days = days_of(bookings, "updated_at")
-    run = F.to_timestamp(F.concat(F.date_add(F.to_date("updated_at"), 1).cast("string"), F.lit(f" {run_time}")))
-    first = publish_days(store, bookings.where(F.col("loaded_at") < run), "updated_at", days)
-    publish_days(store, bookings, "updated_at", days)
-    back = {dated_name(PARQUET_DAY_TEMPLATE, day): first for day in day_range(back_from, back_to) if day in set(days)}
-    store.publish(back)
-    return store.read(bookings.schema).select(day_of_folder("folder").alias("export_day"), "version", *bookings.columns)
-
-
-#: What versioned_publish returns when April 2024 is taken back.
-VERSIONED_PUBLISH_SQL = """
-SELECT CAST(updated_at AS DATE) AS export_day,
-       CASE WHEN updated_at >= TIMESTAMP '2024-04-01' AND updated_at < TIMESTAMP '2024-05-01' THEN 1 ELSE 2 END AS version, *
-FROM bookings
-WHERE updated_at IS NOT NULL
-  AND (updated_at < TIMESTAMP '2024-04-01' OR updated_at >= TIMESTAMP '2024-05-01'
-       OR loaded_at < CAST(CAST(updated_at AS DATE) AS TIMESTAMP) + INTERVAL '36 hours 30 minutes')
-"""
-
-
 def deleted_accounts(accounts: DataFrame) -> DataFrame:
     """Ids of accounts whose latest row says deleted; of several latest rows, all must."""
     kept = ~F.coalesce("deleted", F.lit(False))
@@ -109,25 +71,3 @@ def erase_rows(store: VersionedFolders, erased: DataFrame, schema, key: str) ->
         store.publish(dict.fromkeys(rewritten, version))
     store.drop(holding)
     return rewritten
-
-
-def erase_deleted_accounts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Export every update day of bookings, then erase all bookings of deleted accounts from the exports."""
-    pin_utc(spark)
-    bookings = read_table(spark, tables_dir, "bookings")
-    store = VersionedFolders(spark, out_root or new_run_dir(spark, "erase_deleted_accounts"))
-    publish_days(store, bookings, "updated_at", days_of(bookings, "updated_at"))
-    erase_rows(store, deleted_accounts(read_table(spark, tables_dir, "accounts")), bookings.schema, "account_id")
-    return store.read(bookings.schema).select(day_of_folder("folder").alias("export_day"), *bookings.columns)
-
-
-#: What erase_deleted_accounts returns.
-ERASE_DELETED_ACCOUNTS_SQL = """
-WITH latest AS (
-    SELECT account_id, coalesce(deleted, false) AS deleted,
-           rank() OVER (PARTITION BY account_id ORDER BY updated_at DESC NULLS LAST) AS place
-    FROM accounts),
-erased AS (SELECT account_id FROM latest WHERE place = 1 GROUP BY account_id HAVING bool_and(deleted))
-SELECT CAST(updated_at AS DATE) AS export_day, * FROM bookings b
-WHERE updated_at IS NOT NULL AND NOT EXISTS (SELECT 1 FROM erased e WHERE e.account_id = b.account_id)
-"""

@@ -6,11 +6,13 @@ settings are escaped so ``*``, ``?``, ``[`` or ``{`` in them stay literal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayport import fs
 from dayport.functions import csvtext
+from dayport.functions.typemap import convert, exact_cast
 
 _GLOB_CHARS = "\\*?[]{}"
 
@@ -64,18 +66,50 @@ def read_csv_typed(
     return spark.read.schema(schema).options(**opts).csv([escape_glob(p) for p in plist])
 
 
+def required(value: Column, field: T.StructField) -> Column:
+    """``value``, failing the job where the column needs one and has none."""
+    if field.nullable:
+        return value
+    return F.coalesce(value, F.raise_error(F.lit(f"{field.name} needs a value")).cast(field.dataType))
+
+
 def read_parquet_objects(spark: SparkSession, storage_root: str, prefix: str, schema: T.StructType) -> DataFrame:
     """Parquet objects whose key starts with ``prefix``, bound by position to ``schema``.
 
     ``prefix`` is a key prefix, not necessarily a folder: every file whose
-    path starts with ``<storage_root>/<prefix>`` is read.  Values are cast to
-    the target's types; a value that does not fit fails the read.
+    path starts with ``<storage_root>/<prefix>`` is read.  A value that the
+    target's type can't hold exactly fails the read, as does a missing one where the target needs it.
     """
     pattern = escape_glob(f"{storage_root.rstrip('/')}/{prefix}") + "*"
     df = spark.read.option("recursiveFileLookup", "true").parquet(pattern)
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"objects have {len(df.columns)} columns, the target {len(schema.fields)}")
-    return df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+    pairs = zip(df.schema, schema)
+    return df.select(
+        *[required(exact_cast(df[has.name], has.dataType, f.dataType, f.name), f).alias(f.name) for has, f in pairs]
+    )
+
+
+def read_csv_objects(
+    spark: SparkSession, storage_root: str, prefix: str, schema: T.StructType, sep: str = ",", header: bool = False
+) -> DataFrame:
+    """CSV objects whose key starts with ``prefix``, bound by position to ``schema``.
+
+    Spark's reader takes them as streams, so a file may be of any size.  A record with
+    too few or too many fields, a value that isn't one of its column's type, and a missing
+    one where the target needs it fail the read.
+    """
+    texts = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(schema))])
+    options = csvtext.read_options(sep, header, schema)
+    pattern = escape_glob(f"{storage_root.rstrip('/')}/{prefix}") + "*"
+    df = spark.read.schema(texts).options(**options).option("recursiveFileLookup", "true").csv(pattern)
+
+    def typed(text: Column, field: T.StructField) -> Column:
+        value = convert(text, field.dataType)
+        bad = F.raise_error(F.concat(F.lit(f"{field.name}: "), text, F.lit(f" is no {field.dataType.simpleString()}")))
+        return required(F.when(text.isNull() | value.isNotNull(), value).otherwise(bad.cast(field.dataType)), field)
+
+    return df.select(*[typed(df[text], field).alias(field.name) for text, field in zip(df.columns, schema)])
 
 
 def read_with_options(
