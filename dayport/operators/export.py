@@ -93,6 +93,7 @@ def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataF
         .agg(
             F.sum("_width").alias("bytes"), F.max("_width").alias("maxw"),
             F.sum(small).alias("small"), F.max(small).alias("max_small"), F.sum(wide).alias("wide"),
+            F.max_by(small, F.when(wide == 0, F.col("_rid"))).alias("last_small"),
         )
         .withColumn("_base", F.coalesce(F.sum("small").over(before), F.lit(0)).cast("long"))
         .withColumn("_wide", F.coalesce(F.sum("wide").over(before), F.lit(0)).cast("long"))
@@ -102,6 +103,7 @@ def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataF
     groups = offsets.groupBy("_grp").agg(
         F.sum("bytes").alias("total"), F.max("maxw").alias("maxw"), F.sum("small").alias("small"),
         F.max("max_small").alias("max_small"), F.sum("wide").alias("wide"),
+        F.max_by("last_small", F.when(F.col("small") > 0, F.col("_pid"))).alias("last_small"),
     ).collect()
     if not groups:
         fs.delete_own_run_dir(spark, offsets_dir)
@@ -117,7 +119,8 @@ def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataF
         # A group that fits whole goes to one file.
         whole = g.total <= free
         budgets[g._grp] = 0 if whole else free - g.max_small + 1
-        shared[g._grp] = 1 if whole else -(-g.small // budgets[g._grp])
+        # Every window up to the last record's start has a record in it.
+        shared[g._grp] = 1 if whole else (g.small - g.last_small) // budgets[g._grp] + 1 if g.small else 0
         files_per_group[g._grp] = shared[g._grp] + (0 if whole else g.wide)
 
     def of_group(values: dict) -> Column:
@@ -203,10 +206,9 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
     # 3. One task per file; the header row sorts first in each file.
     lines = assigned.select("_grp", "_file", F.lit(1).alias("_ord"), F.col("_record").alias("value"))
     if header:
-        # One for each file that has records, and for each group without any.
-        columns = (F.lit(0).alias("_ord"), F.lit(head).alias("value"))
-        bare = spark.createDataFrame([(g, 0) for g in sorted(empty)], "_grp string, _file long")
-        lines = lines.unionByName(assigned.select("_grp", "_file").distinct().unionByName(bare).select("*", *columns))
+        counts = spark.createDataFrame(sorted(files_per_group.items()), "_grp string, n long")
+        files = counts.select("_grp", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("_file"))
+        lines = lines.unionByName(files.select("*", F.lit(0).alias("_ord"), F.lit(head).alias("value")))
     out_root = fs.staging_sibling(dest if group_col is None else next(iter(dest_of.values())))
     try:
         (

@@ -74,10 +74,10 @@ class VersionedFolders:
     def path(self, folder: str, version: int) -> str:
         return f"{self.root}/{folder}/version={version}"
 
-    def write(self, df: DataFrame, folder: Column, folders: list[str]) -> int:
+    def write(self, df: DataFrame, folder: Column, folders: list[str], helper: str | None = None) -> int:
         """Write the rows of some folders as a new version of each, which nobody sees yet.
 
-        ``folder`` names each row's folder; rows of folders not listed aren't
+        ``folder`` names each row's folder ; the column ``helper``, if any, serves it and isn't written.  Rows of folders not listed aren't
         written, and listed folders without rows get an empty version.  All are
         written in one pass over ``df``.  Returns the version's number.
         """
@@ -86,7 +86,7 @@ class VersionedFolders:
         staged = fs.staging_sibling(f"{self.root}/run")
         try:
             (
-                df.withColumn("_folder", folder)
+                df.select(*[c for c in df.columns if c != helper], folder.alias("_folder"))
                 .where(F.col("_folder").isin(folders))
                 .hint("rebalance", "_folder")
                 .write.partitionBy("_folder")

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dayport.functions.days import PARQUET_DAY_TEMPLATE, dated_name
 from dayport.operators.versions import VersionedFolders
@@ -67,7 +68,45 @@ def erase_rows(store: VersionedFolders, erased: DataFrame, schema, key: str) ->
     if rewritten:
         rows = store.read(schema, {folder: seen[folder] for folder in rewritten})
         kept = rows.join(erased, key, "left_anti").select("folder", *schema.names)
-        version = store.write(kept.withColumnRenamed("folder", "_of"), F.col("_of"), rewritten)
+        version = store.write(kept.withColumnRenamed("folder", "_of"), F.col("_of"), rewritten, helper="_of")
         store.publish(dict.fromkeys(rewritten, version))
     store.drop(holding)
     return rewritten
+
+
+def start_warehouse(store: VersionedFolders, rows: DataFrame) -> None:
+    """Publish a table as the warehouse folder that :func:`archive_old` moves rows out of."""
+    store.publish({_WAREHOUSE: store.write(rows, F.lit(_WAREHOUSE), [_WAREHOUSE])})
+
+
+_WAREHOUSE = "warehouse"
+
+
+def archive_old(store: VersionedFolders, schema: T.StructType, key: str, changed: str, cutoff: str) -> str | None:
+    """Move all rows of keys that last changed before ``cutoff`` from the warehouse folder to an archive folder.
+
+    A key is old if each of its rows has a ``changed`` time before the cutoff.  What moves
+    forms an archive folder of its own; earlier ones stay as they are.  Both sides are written
+    and counted first and then switched to in one step, so a run that stops anywhere has
+    changed nothing.  Returns the new folder, or None if nothing is old.
+    """
+    warehouse = store.read(schema, {_WAREHOUSE: store.published()[_WAREHOUSE]}).select(*schema.names)
+    before = F.coalesce(F.col(changed) < F.lit(cutoff).cast(schema[changed].dataType), F.lit(False))
+    keys = warehouse.groupBy(F.col(key).alias("_key")).agg(F.bool_and(before).alias("_old"))
+    archive = f"archive-{sum(name.startswith('archive-') for name in store.published()) + 1:06d}"
+    marked = warehouse.join(keys, F.col(key).eqNullSafe(F.col("_key")))
+    folder = F.when(F.col("_old"), archive).otherwise(_WAREHOUSE)
+    if keys.where("_old").isEmpty():
+        return None
+    version = store.write(marked.select(*schema.names, folder.alias("_to")), F.col("_to"), [archive, _WAREHOUSE], helper="_to")
+    written = store.read(schema, dict.fromkeys([archive, _WAREHOUSE], version)).count()
+    if written != (held := warehouse.count()):
+        raise RuntimeError(f"{written} rows were written of {held}; the warehouse stays as it is")
+    store.publish(dict.fromkeys([archive, _WAREHOUSE], version))
+    return archive
+
+
+def read_places(store: VersionedFolders, schema: T.StructType) -> DataFrame:
+    """All rows with their ``place``, archive or warehouse."""
+    place = F.when(F.col("folder") == _WAREHOUSE, _WAREHOUSE).otherwise("archive")
+    return store.read(schema).select(place.alias("place"), *schema.names)

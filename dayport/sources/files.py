@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from dayport import fs
 from dayport.functions import csvtext
 from dayport.functions.typemap import convert, exact_cast
+from dayport.session import ship_package
 
 _GLOB_CHARS = "\\*?[]{}"
 
@@ -27,6 +28,23 @@ def _is_data(relative: str) -> bool:
     return not any(part.startswith(".") or part in ("_SUCCESS", "_temporary") for part in relative.split("/"))
 
 
+def _below(batches):
+    """Folders to the files below them, each task listing its own."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+
+    from dayport.operators.deliver import resolve_uri
+
+    for batch in batches:
+        for folder in batch.column(0).to_pylist():
+            files, path = resolve_uri(folder)
+            infos = files.get_file_info(pafs.FileSelector(path, recursive=True, allow_not_found=True))
+            found = [(folder + i.path[len(path):], i.size) for i in infos if i.type == pafs.FileType.File]
+            for start in range(0, len(found), 10_000):
+                paths, sizes = zip(*found[start : start + 10_000])
+                yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(sizes, pa.int64())], ["path", "length"])
+
+
 def list_files(spark: SparkSession, folder: str, extension: str | None = None, prefix: str = "") -> DataFrame:
     """Files below ``folder`` as ``(path, length)``, listed without reading them.
 
@@ -35,16 +53,23 @@ def list_files(spark: SparkSession, folder: str, extension: str | None = None, p
     Spark write are not.  ``prefix`` keeps files whose path below the folder
     starts with it, literally.  A missing folder gives an empty listing, as an
     object-store listing of an absent prefix would.
+
+    The driver lists the folder's direct children only; tasks list its subfolders.
     """
     root = fs.qualify(spark, folder).rstrip("/") + "/"
-    found = [
-        (f.path, f.length)
-        for f in fs.list_files_recursive(spark, folder)
-        if f.path.startswith(root + prefix)
-        and _is_data(f.path[len(root):])
-        and (extension is None or f.path.endswith(f".{extension}"))
-    ]
-    return spark.createDataFrame(found, "path string, length long")
+    children = fs.list_dir(spark, folder)
+    found = spark.createDataFrame([(f.path, f.length) for f in children if not f.is_dir], "path string, length long")
+    # Only subfolders that the prefix leads into, or that it may be part of.
+    folders = [f.path.rstrip("/") for f in children if f.is_dir and _is_data(f.path.rstrip("/")[len(root):])]
+    folders = [f for f in folders if (name := f[len(root):] + "/").startswith(prefix) or prefix.startswith(name)]
+    if folders:
+        ship_package(spark)
+        spread = spark.createDataFrame([(f,) for f in folders], "path string").repartition(min(len(folders), 1000))
+        found = found.unionByName(spread.mapInArrow(_below, "path string, length long"))
+    relative = F.substring("path", len(root) + 1, F.lit(1 << 30))
+    left_out = F.exists(F.split(relative, "/"), lambda part: part.startswith(".") | part.isin("_SUCCESS", "_temporary"))
+    found = found.where(F.startswith(relative, F.lit(prefix)) & ~left_out)
+    return found if extension is None else found.where(F.endswith("path", F.lit(f".{extension}")))
 
 
 def read_csv_typed(

@@ -94,3 +94,22 @@ def test_deleted_accounts_with_ties(spark):
     accounts = [(1, t, True), (1, None, False), (2, t, True), (2, t, False), (3, None, True), (4, t, None), (None, t, True)]
     table = spark.createDataFrame(accounts, "account_id long, updated_at timestamp_ntz, deleted boolean")
     assert sorted(r.account_id for r in publishing.deleted_accounts(table).collect()) == [1, 3]
+
+
+def test_archiving_moves_whole_keys_once(spark, tmp_path, rows, monkeypatch):
+    store = VersionedFolders(spark, str(tmp_path))
+    publishing.start_warehouse(store, rows)
+    old = rows.where("account_id = 9999").schema, "note", "updated_at"
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "publish", lambda _: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            publishing.archive_old(store, *old, "2024-02-29")
+    assert publishing.read_places(store, rows.schema).where("place = 'archive'").isEmpty()
+    assert publishing.archive_old(store, *old, "2024-02-29") == "archive-000001"
+    assert publishing.archive_old(store, *old, "2024-02-29") is None
+    first = files_below(f"{tmp_path}/archive-000001")
+    assert publishing.archive_old(store, *old, "2024-02-29 12:00:00") == "archive-000002"
+    assert files_below(f"{tmp_path}/archive-000001") == first
+    found = publishing.read_places(store, rows.schema)
+    assert rows_of(found.drop("place")) == rows_of(rows)
+    assert {(r.place, r.old) for r in found.select("place", (F.col("updated_at") < "2024-02-29 12:00:00").alias("old")).distinct().collect()} == {("archive", True), ("warehouse", False)}
