@@ -3,11 +3,12 @@
 Normalised texts are dealt out by ranges whose borders Spark samples from the
 texts themselves, and each range is sorted on disk if it must be.  Equal texts
 then lie next to each other, and comparing each text with its neighbour finds
-the groups; no digest decides whether two texts are equal.
+the groups.
 
 A text that fills more than its share of the rows would end up in one task.
-Such texts are counted beforehand (partial counts per task, then one small row
-per text), and their rows are spread over several neighbouring ranges.
+Such texts are counted beforehand, by their SHA-256 (partial counts per task, then
+one small row per text), and their rows are spread over several neighbouring ranges.
+Their group size and the row that stays come from these counts.
 """
 
 from __future__ import annotations
