@@ -3,6 +3,13 @@
     python -m dayport daily_parquet_export --tables /data/tables \
         --param run_date=2024-04-11 --param out_root=s3a://bucket/path/to
 
+Jobs over catalog tables and files take no table folder:
+
+    python -m dayport publish_table_day --param schema=sales --param table=orders \
+        --param ts_col=updated_at --param out_root=s3a://bucket/exports
+    python -m dayport load_files --param storage_root=s3a:// --param bucket=landing \
+        --param key=incoming/orders/ --param table=orders --param options=csv
+
 ``--param name=value`` passes a keyword argument (numbers are converted);
 without ``run_date`` the daily jobs use today in UTC.  With ``--output``
 the job's resulting rows are also written there as Parquet; otherwise the
@@ -16,7 +23,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dayport.plans import approx, csvjobs, delivery, exports, loads, mirror, quality, runs, storage
+from dayport.plans import approx, csvjobs, delivery, exports, history, ledger, loads, migration, mirror, publishing, quality, runs, storage
 
 JOBS = {
     fn.__name__: fn
@@ -65,8 +72,13 @@ JOBS = {
         approx.approx_note_width_quantiles,
         approx.approx_top_accounts,
         approx.sampled_export_preview,
+        delivery.delivery_manifest_check,
+        history.bookings_with_account_then,
+        ledger.load_ledger,
     )
 }
+#: Jobs whose parameters name all they read.
+CATALOG_JOBS = {fn.__name__: fn for fn in (publishing.publish_table_day, loads.load_files, migration.migrate_schema)}
 
 
 def _value(text: str):
@@ -80,11 +92,14 @@ def _value(text: str):
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="python -m dayport", description="Run one dayport job.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder of the Parquet tables the job reads")
+    parser.add_argument("job", choices=sorted(JOBS | CATALOG_JOBS))
+    parser.add_argument("--tables", help="folder of the Parquet tables the job reads")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--output", help="also write the job's rows here as Parquet")
-    return parser.parse_args(argv)
+    args = parser.parse_args(argv)
+    if args.job in JOBS and args.tables is None:
+        parser.error(f"{args.job} needs --tables")
+    return args
 
 
 def run(spark: SparkSession, argv: list[str]) -> int:
@@ -96,7 +111,7 @@ def run(spark: SparkSession, argv: list[str]) -> int:
         if not sep:
             raise SystemExit(f"--param needs NAME=VALUE, got {item!r}")
         params[name] = _value(value)
-    result = JOBS[args.job](spark, args.tables, **params)
+    result = CATALOG_JOBS[args.job](spark, **params) if args.job in CATALOG_JOBS else JOBS[args.job](spark, args.tables, **params)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
         return spark.read.parquet(args.output).count()

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayport.functions.days import PARQUET_DAY_TEMPLATE, dated_name
+from dayport.functions.days import PARQUET_DAY_TEMPLATE, dated_name, day_slice, previous_day
 from dayport.operators.versions import VersionedFolders
+from dayport.session import pin_utc
+from dayport.sources.tables import read_catalog_table
 
 _PREFIX, _SUFFIX = PARQUET_DAY_TEMPLATE.split("{day}")
 
@@ -40,6 +42,22 @@ def publish_days(store: VersionedFolders, df: DataFrame, ts_col: str, days: list
     return version
 
 
+def publish_table_day(
+    spark: SparkSession, schema: str, table: str, ts_col: str, out_root: str, run_date: str | dt.date | None = None
+) -> DataFrame:
+    """Publish the rows of any catalog table that fall on the day before ``run_date``.
+
+    Readers of the day's folder go from its last version to this one in one step.
+    Returns the rows that they now see.
+    """
+    pin_utc(spark)
+    rows, day = read_catalog_table(spark, schema, table), previous_day(run_date)
+    store = VersionedFolders(spark, out_root)
+    publish_days(store, day_slice(rows, ts_col, day), ts_col, [day])
+    name = dated_name(PARQUET_DAY_TEMPLATE, day)
+    return store.read(rows.schema, {name: store.published()[name]}).select(*rows.columns)
+
+
 def deleted_accounts(accounts: DataFrame) -> DataFrame:
     """Ids of accounts whose latest row says deleted; of several latest rows, all must."""
     kept = ~F.coalesce("deleted", F.lit(False))

@@ -119,3 +119,21 @@ def test_delivery_through_a_client(spark, tmp_path):
         assert sorted(r.destination for r in receipts.collect()) == ["made-up://day/a.csv", "made-up://day/sub/b *.csv"]
         found = sorted(str(p.relative_to(base)) for p in (tmp_path / "server/day").rglob("*") if p.is_file())
         assert found == ["day/a.csv", "day/sub/b *.csv"]
+
+
+def test_any_table_from_the_command_line(spark, tmp_path, database):
+    from dayport.__main__ import run
+
+    day = dt.datetime(2024, 5, 1, 23)
+    spark.createDataFrame([(1, day), (2, day + dt.timedelta(hours=2))], "id long, at timestamp_ntz").write.saveAsTable(f"{database}.t")
+    spark.createDataFrame([], "id long, at timestamp_ntz").write.saveAsTable(f"{database}.copy")
+
+    def params(**values) -> list[str]:
+        return [part for name, value in values.items() for part in ("--param", f"{name}={value}")]
+
+    publish = params(schema=database, table="t", ts_col="at", run_date="2024-05-02", out_root=tmp_path / "bucket/out")
+    assert run(spark, ["publish_table_day", *publish]) == run(spark, ["publish_table_day", *publish]) == 1
+    key = "out/exported_data_2024-05-01.parquet/version=2/"
+    load = params(storage_root=tmp_path, bucket="bucket", key=key, table="copy", schema=database, options="parquet")
+    assert run(spark, ["load_files", *load]) == 1
+    assert [r.id for r in spark.table(f"{database}.copy").collect()] == [1]
