@@ -1,10 +1,11 @@
 """Toxicity scores from a lexicon that tolerates misspellings.
 
-The lexicon holds whole words, matched up to one edit, and word stems learned
-from labelled documents, matched as they are.  All terms lie in tries, and one
-automaton walks them with every word: its states are the sets of (trie node,
-edits left) that Levenshtein automata of all terms would be in together, made
-when first needed and kept.  Most words leave the automaton after a few letters.
+The lexicon holds whole words and word stems learned from labelled documents.
+Words and longer stems are matched up to one edit, short stems as they are.  All
+terms lie in tries, and one automaton walks them with every word: its states are
+the sets of (trie node, edits left) that Levenshtein automata of all terms would
+be in together, made when first needed and kept.  Most words leave the automaton
+after a few letters.
 
 Each hit is weighed by the words around it: a slur in quotation marks or after
 "called" or "the word" is a quotation, one near "you" is aimed at somebody.  A
@@ -39,6 +40,8 @@ QUOTES = "\"“”„«»‘`"
 
 #: Letters of the stems that are learned, from the start of a word.
 STEMS = (4, 5, 6, 7)
+#: Letters from which on a stem may be misspelled.
+LONG = 6
 NAMES = ("exact", "misspelled", "stem", "quoted", "aimed", "any", "length")
 
 
@@ -46,9 +49,10 @@ class Lexicon:
     """All terms as one automaton; ``look_up`` says how a word matches."""
 
     def __init__(self, words: tuple[str, ...], stems: tuple[str, ...]):
-        self.children: list[dict[str, int]] = [{}, {}]
+        self.children: list[dict[str, int]] = [{}, {}, {}]
         self.ends: set[int] = set()
-        for root, terms in ((0, words), (1, stems)):
+        short = [stem for stem in stems if len(stem) < LONG]
+        for root, terms in ((0, words), (1, short), (2, [stem for stem in stems if len(stem) >= LONG])):
             for term in terms:
                 node = root
                 for letter in term:
@@ -57,8 +61,11 @@ class Lexicon:
                         self.children.append({})
                     node = self.children[node][letter]
                 self.ends.add(node)
-        self.stem_ends = {node for node in self.ends if node in self._below(1)}
-        self.start = self._closed({(0, 1), (1, 0)})
+        # A stem's end as it is reached without an edit, and with one.
+        long = self.ends & self._below(2)
+        self.stem_ends = {(node, 0) for node in self.ends & self._below(1)} | {(node, 1) for node in long}
+        self.near_ends = {(node, 0) for node in long}
+        self.start = self._closed({(0, 1), (1, 0), (2, 1)})
         self.steps: dict[tuple[frozenset, str], frozenset] = {}
         self.seen: dict[str, str] = {}
 
@@ -96,18 +103,20 @@ class Lexicon:
         return known
 
     def _walk(self, word: str) -> str:
-        state = self.start
+        state, near = self.start, False
         for letter in word:
             after = self.steps.get((state, letter))
             if after is None:
                 after = self.steps[state, letter] = self._step(state, letter)
             state = after
-            if not state:
-                return ""
-            if not self.stem_ends.isdisjoint(node for node, _ in state):
+            if not self.stem_ends.isdisjoint(state):
                 return "stem"
-        edits = [left for node, left in state if node in self.ends]
-        return ("exact" if max(edits) else "misspelled") if edits else ""
+            near = near or not self.near_ends.isdisjoint(state)
+            if not state:
+                break
+        if any(left and node in self.ends for node, left in state):
+            return "exact"
+        return "misspelled" if near or any(node in self.ends for node, _ in state) else ""
 
 
 @dataclass

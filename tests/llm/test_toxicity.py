@@ -23,16 +23,17 @@ def distance(a: str, b: str) -> int:
 
 def test_automaton_finds_words_within_one_edit():
     terms = ("idiot", "scum", "loser", "lose")
-    lexicon = toxicity.Lexicon(terms, ("vequ",))
+    lexicon = toxicity.Lexicon(terms, ("vequ", "morvast"))
     draw = random.Random(1)
     for _ in range(5000):
-        word = list(draw.choice([*terms, "vequilla", "other"]))
+        word = list(draw.choice([*terms, "vequilla", "morvastic", "morvast", "other"]))
         for _ in range(draw.randint(0, 2)):
             at = draw.randrange(len(word) + 1)
             word[at : at + draw.randint(0, 1)] = draw.choice(["", "x", "s", "o"])
         word = "".join(word)
         near = min(distance(word, t) for t in terms)
-        want = "stem" if word.startswith("vequ") else {0: "exact", 1: "misspelled"}.get(near, "")
+        near = min(near, *(max(1, distance(word[:n], "morvast")) for n in range(len(word) + 1)))
+        want = "stem" if word.startswith(("vequ", "morvast")) else {0: "exact", 1: "misspelled"}.get(near, "")
         assert lexicon.look_up(word) == want, word
 
 
