@@ -65,16 +65,17 @@ def super_kmers(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _count(k: int, slots: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Documents to the number of windows in each slot; a minimiser's windows share a slot."""
+    """Documents to the windows in the slots that they meet; a minimiser's windows share a slot."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(slots, np.int64)
         for batch in batches:
             for _, texts in chunks(batch.column(0), _TOGETHER):
                 _, windows, minimiser = super_kmers(Words(texts), k)
-                np.add.at(total, (minimiser % np.uint64(slots)).astype(np.int64), windows)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["slot", "windows"])
+                slot = (minimiser % np.uint64(slots)).astype(np.int64)
+                order = np.argsort(slot)
+                first = np.flatnonzero(np.diff(slot[order], prepend=-1))
+                total = np.add.reduceat(windows[order], first) if len(first) else windows
+                yield pa.RecordBatch.from_arrays([pa.array(slot[order[first]]), pa.array(total)], ["slot", "windows"])
 
     return count
 
