@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from dayport.llm.columns import text_or_empty, unused
 from dayport.llm.components import connected_components
 from dayport.llm.words import Words, chunks, mixed
-from dayport.session import new_run_dir, ship_package, work_root
+from dayport.session import new_run_dir, ship_package, shuffles_freed, work_root
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
@@ -456,14 +456,15 @@ def group_similar(
     common = np.sort(common.short.to_numpy(np.int64).view(np.uint64))
 
     signed_dir = new_run_dir(spark, "jaccard")
-    (
-        texts.select("text")
-        .mapInArrow(_signed(n, percent, common), "signature long, node long")
-        .repartition("signature")
-        .sortWithinPartitions("signature", "node")
-        .mapInArrow(_shared, "signature long, short long")
-        .write.parquet(signed_dir)
-    )
+    with shuffles_freed(spark):
+        (
+            texts.select("text")
+            .mapInArrow(_signed(n, percent, common), "signature long, node long")
+            .repartition("signature")
+            .sortWithinPartitions("signature", "node")
+            .mapInArrow(_shared, "signature long, short long")
+            .write.parquet(signed_dir)
+        )
     shared = spark.read.parquet(signed_dir)
     # Similar sets share many signatures: of those with the same sets, one will do.
     names = [F.bit_xor(F.xxhash64("short", F.lit(salt))).alias(f"sets_{salt}") for salt in (1, 2)]
