@@ -21,6 +21,7 @@ from dayport.operators.export import (
     write_capped_csv_groups,
     write_parallel_csv,
 )
+from dayport.sources.files import read_csv_typed
 
 from conftest import rows_of
 
@@ -285,3 +286,11 @@ def test_whole_folders_arrive_without_leftovers(spark, tmp_path):
     with pytest.raises(OSError):
         copy_file(str(source / "a.csv"), str(tmp_path / "x" / "a.csv"), opener=lambda uri: (Broken(), uri))
     assert list((tmp_path / "x").iterdir()) == []
+
+
+def test_line_breaks_in_the_first_record_of_a_file_without_header(spark, tmp_path):
+    rows = [(1, "a\r\nb"), (2, "c\rd"), (3, "e\nf"), (4, None)]
+    df = spark.createDataFrame(rows, "id long, note string").coalesce(1)
+    write_capped_csv(df, str(tmp_path / "out"), header=False)
+    assert rows_of(read_csv_folder(spark, str(tmp_path / "out"), df.schema, header=False)) == rows_of(df)
+    assert rows_of(read_csv_typed(spark, str(tmp_path / "out"), df.schema, line_sep="\n")) == rows_of(df)
