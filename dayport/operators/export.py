@@ -26,6 +26,8 @@ from dayport.functions import csvtext
 from dayport.session import new_run_dir
 
 FIVE_GB = 5 * 10**9
+#: What one task writes: a file is the work of one task, so larger exports get more files.
+WRITER_BYTES = 128 * 10**6
 # Group name of a single-folder export.
 _ONE_GROUP = "all"
 
@@ -50,6 +52,11 @@ def _writers(df: DataFrame, writers: int | None, rebalance: bool = False) -> Dat
     return df
 
 
+def at_least(df: DataFrame, writers: int) -> DataFrame:
+    """``df`` dealt evenly to ``writers`` tasks, or to as many as it is scanned by if these are more."""
+    return df.repartition(max(writers, df.rdd.getNumPartitions()))
+
+
 def write_parquet_folder(df: DataFrame, dest: str, writers: int | None = None, rebalance: bool = False) -> str:
     """Write ``df`` as Parquet at ``dest``, replacing the folder as a whole."""
     spark = df.sparkSession
@@ -70,19 +77,26 @@ class CsvFile:
     bytes: int
 
 
-def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataFrame, dict, str | None]:
+def _of_group(values: dict[str, int]) -> Column:
+    """The value of a row's group."""
+    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v).cast("long"))])[F.col("_grp")]
+
+
+def _assign_files(
+    staged: DataFrame, cap: int, header_bytes: int, writer_bytes: int | None
+) -> tuple[DataFrame, dict, str | None]:
     """Give each staged record a file number so no file exceeds ``cap``.
 
-    A record that takes more than half of what a file holds gets a file of its
+    Files of several records don't exceed ``writer_bytes`` either.  A record that takes more than half of what a file holds gets a file of its
     own.  The others are ordered by their row id (input partition, then
     position); those whose start offsets fall in the same window of ``budget``
     bytes share a file, which bounds each file by ``header + budget +
-    max_width - 1 = cap`` and fills it at least by half.  The per-partition
+    max_width - 1``, the limit, and fills it at least by half.  The per-partition
     totals stay distributed (a running sum over them gives each partition's
     base offset); only one row per group reaches the driver.
     """
     spark = staged.sparkSession
-    free = cap - header_bytes
+    free = min(cap, max(writer_bytes or cap, 2 * header_bytes)) - header_bytes
     pid = F.shiftright(F.col("_rid"), 33)
     wide = (2 * F.col("_width") > free).cast("long")
     small = F.when(wide == 0, F.col("_width")).otherwise(0)
@@ -109,7 +123,7 @@ def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataF
         fs.delete_own_run_dir(spark, offsets_dir)
         return staged.withColumn("_file", F.lit(0).cast("long")), {}, None
     max_width = max(g.maxw for g in groups)
-    if max_width > free:
+    if max_width > cap - header_bytes:
         fs.delete_own_run_dir(spark, offsets_dir)
         raise RecordTooLargeError(
             f"a record of {max_width} bytes plus a {header_bytes}-byte header exceeds the {cap}-byte cap"
@@ -123,13 +137,10 @@ def _assign_files(staged: DataFrame, cap: int, header_bytes: int) -> tuple[DataF
         shared[g._grp] = 1 if whole else (g.small - g.last_small) // budgets[g._grp] + 1 if g.small else 0
         files_per_group[g._grp] = shared[g._grp] + (0 if whole else g.wide)
 
-    def of_group(values: dict) -> Column:
-        return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v).cast("long"))])[F.col("_grp")]
-
     w = Window.partitionBy("_grp", "_pid").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("_base") + F.sum(small).over(w) - F.col("_width")
-    own = of_group(shared) + F.col("_wide") + F.sum(wide).over(w) - 1
-    budget = of_group(budgets)
+    own = _of_group(shared) + F.col("_wide") + F.sum(wide).over(w) - 1
+    budget = _of_group(budgets)
     file_no = F.when(budget == 0, 0).when(wide == 1, own).otherwise(F.floor(start / budget)).cast("long")
     assigned = (
         staged.withColumn("_pid", pid)
@@ -150,6 +161,7 @@ def write_capped_csv_groups(
     extension: str = "csv",
     header: bool = True,
     empty_groups: list[str] | None = None,
+    writer_bytes: int | None = WRITER_BYTES,
 ) -> dict[str, list[CsvFile]]:
     """Write each group of ``df`` as its own folder of size-capped CSV files.
 
@@ -159,6 +171,10 @@ def write_capped_csv_groups(
     folder is then published on its own.  Every file starts with the header
     and holds whole records; groups in ``empty_groups`` without rows (and a
     single-folder export of an empty input) get one header-only file.
+
+    A file is written by one task.  So that this takes no longer for a large
+    export, files end at ``writer_bytes`` even if the cap is higher; None gives as
+    few files as the cap allows.
     """
     spark = df.sparkSession
     csvtext.check_exportable(df.drop(group_col).schema if group_col else df.schema)
@@ -182,18 +198,18 @@ def write_capped_csv_groups(
     try:
         return _write_assigned(
             spark, spark.read.parquet(rows_dir), head, header_bytes, max_file_bytes, dest, group_col,
-            dest_of, empty_groups, extension,
+            dest_of, empty_groups, extension, writer_bytes,
         )
     finally:
         fs.delete_own_run_dir(spark, rows_dir)
 
 
 def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, group_col, dest_of,
-                    empty_groups, extension) -> dict[str, list[CsvFile]]:
+                    empty_groups, extension, writer_bytes) -> dict[str, list[CsvFile]]:
     """Steps 2 and 3 of :func:`write_capped_csv_groups` over the staged records."""
     header = head is not None
     # 2. File numbers from per-group byte offsets.
-    assigned, files_per_group, offsets_dir = _assign_files(staged, max_file_bytes, header_bytes)
+    assigned, files_per_group, offsets_dir = _assign_files(staged, max_file_bytes, header_bytes, writer_bytes)
     empty = set(empty_groups or []) - set(files_per_group)
     files_per_group |= dict.fromkeys(empty, 1)
     unknown = set(files_per_group) - set(dest_of)
@@ -201,7 +217,10 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
         if offsets_dir is not None:
             fs.delete_own_run_dir(spark, offsets_dir)
         raise ValueError(f"no destination for groups {sorted(unknown)}")
-    n_files = sum(files_per_group.values())
+    # Files are numbered through all groups and dealt out evenly.
+    n_files, first = 0, {}
+    for g, n in sorted(files_per_group.items()):
+        first[g], n_files = n_files, n_files + n
 
     # 3. One task per file; the header row sorts first in each file.
     lines = assigned.select("_grp", "_file", F.lit(1).alias("_ord"), F.col("_record").alias("value"))
@@ -212,7 +231,7 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
     out_root = fs.staging_sibling(dest if group_col is None else next(iter(dest_of.values())))
     try:
         (
-            lines.repartition(max(1, n_files), "_grp", "_file")
+            lines.repartitionById(max(1, n_files), (_of_group(first) + F.col("_file")).cast("int"))
             .sortWithinPartitions("_grp", "_file", "_ord")
             .select("_grp", "_file", "value")
             .write.partitionBy("_grp", "_file")
@@ -242,15 +261,18 @@ def write_capped_csv(
     sep: str = ",",
     extension: str = "csv",
     header: bool = True,
+    writer_bytes: int | None = WRITER_BYTES,
 ) -> list[CsvFile]:
     """Write ``df`` as CSV files of at most ``max_file_bytes`` each.
 
     Every file starts with the header and holds whole records.  Fails before
     writing anything when the source has nested columns or when one record
-    plus the header exceeds the cap.  Replaces ``dest`` as a whole.
+    plus the header exceeds the cap.  Replaces ``dest`` as a whole.  Large exports
+    get more files than the cap asks for (see :func:`write_capped_csv_groups`).
     """
     out = write_capped_csv_groups(
-        df, None, None, dest, max_file_bytes=max_file_bytes, sep=sep, extension=extension, header=header
+        df, None, None, dest, max_file_bytes=max_file_bytes, sep=sep, extension=extension, header=header,
+        writer_bytes=writer_bytes,
     )
     return out[_ONE_GROUP]
 

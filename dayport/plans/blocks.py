@@ -23,7 +23,7 @@ from dayport.functions.days import (
     previous_day_col,
 )
 from dayport.operators.deliver import deliver_folder
-from dayport.operators.export import read_csv_folder, write_capped_csv, write_parquet_folder
+from dayport.operators.export import at_least, read_csv_folder, write_capped_csv, write_parallel_csv, write_parquet_folder
 from dayport.session import new_run_dir, pin_utc, read_table
 
 
@@ -68,14 +68,15 @@ def dated_path_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_parquet(spark: SparkSession, tables_dir: str, writers: int | None = None) -> DataFrame:
-    """Round trip of bookings through a replaceable Parquet folder."""
+    """Round trip of bookings through a replaceable Parquet folder, by ``writers`` tasks at least."""
     dest = f"{new_run_dir(spark, 'export_parquet')}/bookings.parquet"
-    write_parquet_folder(read_table(spark, tables_dir, "bookings"), dest, writers)
+    bookings = read_table(spark, tables_dir, "bookings")
+    write_parquet_folder(bookings if writers is None else at_least(bookings, writers), dest)
     return spark.read.parquet(dest)
 
 
 def export_parallel(spark: SparkSession, tables_dir: str, writers: int = 4) -> DataFrame:
-    """The same round trip written by ``writers`` parallel writers."""
+    """The same round trip written by ``writers`` parallel writers, or more if the table is large."""
     return export_parquet(spark, tables_dir, writers)
 
 
@@ -108,7 +109,8 @@ def export_csv_delimiter(spark: SparkSession, tables_dir: str, sep: str = ";") -
 def export_single_file(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
     """The day's slice as one file (the cap is never reached)."""
     pin_utc(spark)
-    return _csv_round_trip(spark, filter_created_day(spark, tables_dir, run_date), "export_single_file")
+    day = filter_created_day(spark, tables_dir, run_date)
+    return _csv_round_trip(spark, day, "export_single_file", writer_bytes=None)
 
 
 def export_max_file_size(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None,
@@ -140,13 +142,11 @@ def export_replace(spark: SparkSession, tables_dir: str, run_date: str | dt.date
 
 
 def deliver_files(spark: SparkSession, tables_dir: str, writers: int = 4) -> DataFrame:
-    """Export bookings as several CSV files, deliver them, read the copies."""
+    """Export bookings as ``writers`` CSV files or more, deliver them, read the copies."""
     pin_utc(spark)
     bookings = read_table(spark, tables_dir, "bookings")
     root = new_run_dir(spark, "deliver_files")
-    from dayport.operators.export import write_parallel_csv
-
-    write_parallel_csv(bookings.repartition(writers), f"{root}/export")
+    write_parallel_csv(at_least(bookings, writers), f"{root}/export")
     deliver_folder(spark, f"{root}/export", f"{root}/remote")
     return read_csv_folder(spark, f"{root}/remote", bookings.schema)
 

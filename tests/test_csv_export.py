@@ -16,6 +16,7 @@ from dayport.functions import csvtext
 from dayport.operators.deliver import copy_file, deliver_folder, resume_folder
 from dayport.operators.export import (
     RecordTooLargeError,
+    at_least,
     read_csv_folder,
     write_capped_csv,
     write_capped_csv_groups,
@@ -288,9 +289,24 @@ def test_whole_folders_arrive_without_leftovers(spark, tmp_path):
     assert list((tmp_path / "x").iterdir()) == []
 
 
+def test_large_exports_get_more_files_than_the_cap_asks_for(spark, tmp_path):
+    rows = [(i, "x" * 90) for i in range(500)] + [(500, "y" * 30_000)]
+    df = spark.createDataFrame(rows, "id long, note string")
+    files = write_capped_csv(df, str(tmp_path / "out"), writer_bytes=10_000)
+    assert len(files) > 5
+    assert [f.bytes > 10_000 for f in files].count(True) == 1
+    assert rows_of(read_csv_folder(spark, str(tmp_path / "out"), df.schema)) == rows_of(df)
+    assert len(write_capped_csv(df, str(tmp_path / "few"), writer_bytes=None)) == 1
+
+
 def test_line_breaks_in_the_first_record_of_a_file_without_header(spark, tmp_path):
     rows = [(1, "a\r\nb"), (2, "c\rd"), (3, "e\nf"), (4, None)]
     df = spark.createDataFrame(rows, "id long, note string").coalesce(1)
     write_capped_csv(df, str(tmp_path / "out"), header=False)
     assert rows_of(read_csv_folder(spark, str(tmp_path / "out"), df.schema, header=False)) == rows_of(df)
     assert rows_of(read_csv_typed(spark, str(tmp_path / "out"), df.schema, line_sep="\n")) == rows_of(df)
+
+
+def test_large_tables_get_more_writers(spark):
+    assert at_least(spark.range(9).repartition(12), 4).rdd.getNumPartitions() == 12
+    assert at_least(spark.range(9).coalesce(1), 4).rdd.getNumPartitions() == 4
