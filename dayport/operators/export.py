@@ -28,6 +28,8 @@ from dayport.session import new_run_dir
 FIVE_GB = 5 * 10**9
 #: What one task writes: a file is the work of one task, so larger exports get more files.
 WRITER_BYTES = 128 * 10**6
+#: Records are added up in blocks of 2 to this power, so that no task sorts a whole input partition.
+_BLOCK_BITS = 16
 # Group name of a single-folder export.
 _ONE_GROUP = "all"
 
@@ -84,26 +86,28 @@ def _of_group(values: dict[str, int]) -> Column:
 
 def _assign_files(
     staged: DataFrame, cap: int, header_bytes: int, writer_bytes: int | None
-) -> tuple[DataFrame, dict, str | None]:
+) -> tuple[DataFrame, dict[str, int], dict[str, int], str | None]:
     """Give each staged record a file number so no file exceeds ``cap``.
 
     Files of several records don't exceed ``writer_bytes`` either.  A record that takes more than half of what a file holds gets a file of its
     own.  The others are ordered by their row id (input partition, then
-    position); those whose start offsets fall in the same window of ``budget``
+    position) and added up in blocks of consecutive ids; those whose start offsets fall in the same window of ``budget``
     bytes share a file, which bounds each file by ``header + budget +
-    max_width - 1``, the limit, and fills it at least by half.  The per-partition
-    totals stay distributed (a running sum over them gives each partition's
+    max_width - 1``, the limit, and fills it at least by half.  The blocks'
+    totals stay distributed (a running sum over them gives each block's
     base offset); only one row per group reaches the driver.
+
+    Returns the records with their file, each group's number of files and bytes, and the folder of the totals.
     """
     spark = staged.sparkSession
     free = min(cap, max(writer_bytes or cap, 2 * header_bytes)) - header_bytes
-    pid = F.shiftright(F.col("_rid"), 33)
+    block = F.shiftright(F.col("_rid"), _BLOCK_BITS)
     wide = (2 * F.col("_width") > free).cast("long")
     small = F.when(wide == 0, F.col("_width")).otherwise(0)
-    before = Window.partitionBy("_grp").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_grp").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets_dir = new_run_dir(spark, "csv-offsets")
     (
-        staged.groupBy("_grp", pid.alias("_pid"))
+        staged.groupBy("_grp", block.alias("_block"))
         .agg(
             F.sum("_width").alias("bytes"), F.max("_width").alias("maxw"),
             F.sum(small).alias("small"), F.max(small).alias("max_small"), F.sum(wide).alias("wide"),
@@ -117,11 +121,11 @@ def _assign_files(
     groups = offsets.groupBy("_grp").agg(
         F.sum("bytes").alias("total"), F.max("maxw").alias("maxw"), F.sum("small").alias("small"),
         F.max("max_small").alias("max_small"), F.sum("wide").alias("wide"),
-        F.max_by("last_small", F.when(F.col("small") > 0, F.col("_pid"))).alias("last_small"),
+        F.max_by("last_small", F.when(F.col("small") > 0, F.col("_block"))).alias("last_small"),
     ).collect()
     if not groups:
         fs.delete_own_run_dir(spark, offsets_dir)
-        return staged.withColumn("_file", F.lit(0).cast("long")), {}, None
+        return staged.withColumn("_file", F.lit(0).cast("long")), {}, {}, None
     max_width = max(g.maxw for g in groups)
     if max_width > cap - header_bytes:
         fs.delete_own_run_dir(spark, offsets_dir)
@@ -137,18 +141,18 @@ def _assign_files(
         shared[g._grp] = 1 if whole else (g.small - g.last_small) // budgets[g._grp] + 1 if g.small else 0
         files_per_group[g._grp] = shared[g._grp] + (0 if whole else g.wide)
 
-    w = Window.partitionBy("_grp", "_pid").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("_grp", "_block").orderBy("_rid").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("_base") + F.sum(small).over(w) - F.col("_width")
     own = _of_group(shared) + F.col("_wide") + F.sum(wide).over(w) - 1
     budget = _of_group(budgets)
     file_no = F.when(budget == 0, 0).when(wide == 1, own).otherwise(F.floor(start / budget)).cast("long")
     assigned = (
-        staged.withColumn("_pid", pid)
-        .join(offsets.select("_grp", "_pid", "_base", "_wide"), ["_grp", "_pid"])
+        staged.withColumn("_block", block)
+        .join(offsets.select("_grp", "_block", "_base", "_wide"), ["_grp", "_block"])
         .withColumn("_file", file_no)
-        .drop("_pid", "_base", "_wide")
+        .drop("_block", "_base", "_wide")
     )
-    return assigned, files_per_group, offsets_dir
+    return assigned, files_per_group, {g._grp: g.total for g in groups}, offsets_dir
 
 
 def write_capped_csv_groups(
@@ -209,7 +213,7 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
     """Steps 2 and 3 of :func:`write_capped_csv_groups` over the staged records."""
     header = head is not None
     # 2. File numbers from per-group byte offsets.
-    assigned, files_per_group, offsets_dir = _assign_files(staged, max_file_bytes, header_bytes, writer_bytes)
+    assigned, files_per_group, _, offsets_dir = _assign_files(staged, max_file_bytes, header_bytes, writer_bytes)
     empty = set(empty_groups or []) - set(files_per_group)
     files_per_group |= dict.fromkeys(empty, 1)
     unknown = set(files_per_group) - set(dest_of)
