@@ -54,9 +54,14 @@ def _writers(df: DataFrame, writers: int | None, rebalance: bool = False) -> Dat
     return df
 
 
-def at_least(df: DataFrame, writers: int) -> DataFrame:
-    """``df`` dealt evenly to ``writers`` tasks, or to as many as it is scanned by if these are more."""
-    return df.repartition(max(writers, df.rdd.getNumPartitions()))
+def at_least(df: DataFrame, writers: int, per_split: int = 1) -> DataFrame:
+    """``df`` dealt evenly to ``writers`` tasks, or to as many as it is scanned by if these are more.
+
+    With ``per_split`` a large table gets that many tasks for each one that scans it: rows
+    written as text take several times the space that they had in a compressed table.
+    """
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(max(writers, splits * per_split if splits > 1 else 1))
 
 
 def write_parquet_folder(df: DataFrame, dest: str, writers: int | None = None, rebalance: bool = False) -> str:

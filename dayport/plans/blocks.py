@@ -146,7 +146,7 @@ def deliver_files(spark: SparkSession, tables_dir: str, writers: int = 4) -> Dat
     pin_utc(spark)
     bookings = read_table(spark, tables_dir, "bookings")
     root = new_run_dir(spark, "deliver_files")
-    write_parallel_csv(at_least(bookings, writers), f"{root}/export")
+    write_parallel_csv(at_least(bookings, writers, per_split=4), f"{root}/export")
     deliver_folder(spark, f"{root}/export", f"{root}/remote")
     return read_csv_folder(spark, f"{root}/remote", bookings.schema)
 

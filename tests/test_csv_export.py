@@ -310,3 +310,4 @@ def test_line_breaks_in_the_first_record_of_a_file_without_header(spark, tmp_pat
 def test_large_tables_get_more_writers(spark):
     assert at_least(spark.range(9).repartition(12), 4).rdd.getNumPartitions() == 12
     assert at_least(spark.range(9).coalesce(1), 4).rdd.getNumPartitions() == 4
+    assert at_least(spark.range(9).repartition(3), 4, per_split=4).rdd.getNumPartitions() == 12
