@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from dayport.functions.typemap import UnknownTypeError, convert, spark_type_name
 from dayport.operators.load import LoadRejectedError, NoInputError, TargetMissingError
 from dayport.plans import loads
-from dayport.sources.landed import landed_records, split_records, type_records
+from dayport.sources.landed import ARROW_BATCH_BYTES, _splitter, landed_records, split_records, type_records
 
 from conftest import rows_of
 
@@ -284,3 +284,14 @@ def test_a_load_runs_from_the_command_line(spark, target, tmp_path):
     spark.createDataFrame([], columns).write.parquet(str(tmp_path / "target_columns.parquet"))
     assert run(spark, ["run_bulk_load", "--tables", str(tmp_path), "--param", "spec_id=1"]) == 1
     assert spark.table(target).count() == 2
+
+
+def test_workers_hold_few_objects_and_records_at_once(spark):
+    import pyarrow as pa
+
+    objects = pa.RecordBatch.from_pydict({"object_key": ["a", "b"], "content": ["1,x\n", f"2,{'y' * 1000}\n" * 5000]})
+    parts = list(_splitter(",", 0)([objects]))
+    assert sum(p.num_rows for p in parts) == 5001 and max(p.nbytes for p in parts) < 6_000_000
+    spark.conf.unset(ARROW_BATCH_BYTES)
+    landed_records(spark.createDataFrame([("a", "1")], "object_key string, content string"))
+    assert int(spark.conf.get(ARROW_BATCH_BYTES)) <= 4 * 1024 * 1024
