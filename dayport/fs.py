@@ -14,6 +14,7 @@ this same run created.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -76,6 +77,12 @@ def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(out, key=lambda f: f.path)
 
 
+def list_folders(spark: SparkSession, paths: list[str]) -> list[FileInfo]:
+    """Direct children of many folders, several listed at a time."""
+    with ThreadPoolExecutor(16) as pool:
+        return [f for found in pool.map(lambda path: list_dir(spark, path), paths) for f in found]
+
+
 def list_files_recursive(spark: SparkSession, path: str) -> list[FileInfo]:
     """All files below a folder (driver-side; for one finished output folder)."""
     fs, jp = _fs(spark, path)
@@ -106,6 +113,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def rename_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+    """Rename many files, several at a time, into folders that exist."""
+
+    def move(pair: tuple[str, str]) -> None:
+        fs, source = _fs(spark, pair[0])
+        if not fs.rename(source, _jpath(spark, pair[1])):
+            raise OSError(f"could not rename {pair[0]} to {pair[1]}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(move, pairs))
+
+
 def delete_own_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder created by the current run (and only that)."""
     fs, jp = _fs(spark, path)

@@ -28,6 +28,8 @@ from dayport.session import new_run_dir
 FIVE_GB = 5 * 10**9
 #: What one task writes: a file is the work of one task, so larger exports get more files.
 WRITER_BYTES = 128 * 10**6
+#: Small files are written one after another by tasks of about this size.
+_TASK_BYTES = 16 * 10**6
 #: Records are added up in blocks of 2 to this power, so that no task sorts a whole input partition.
 _BLOCK_BITS = 16
 # Group name of a single-folder export.
@@ -218,7 +220,7 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
     """Steps 2 and 3 of :func:`write_capped_csv_groups` over the staged records."""
     header = head is not None
     # 2. File numbers from per-group byte offsets.
-    assigned, files_per_group, _, offsets_dir = _assign_files(staged, max_file_bytes, header_bytes, writer_bytes)
+    assigned, files_per_group, bytes_per_group, offsets_dir = _assign_files(staged, max_file_bytes, header_bytes, writer_bytes)
     empty = set(empty_groups or []) - set(files_per_group)
     files_per_group |= dict.fromkeys(empty, 1)
     unknown = set(files_per_group) - set(dest_of)
@@ -226,36 +228,52 @@ def _write_assigned(spark, staged, head, header_bytes, max_file_bytes, dest, gro
         if offsets_dir is not None:
             fs.delete_own_run_dir(spark, offsets_dir)
         raise ValueError(f"no destination for groups {sorted(unknown)}")
-    # Files are numbered through all groups and dealt out evenly.
-    n_files, first = 0, {}
+    # Files and tasks are numbered through all groups.  A group's files are of about the same size.
+    n_files, n_tasks, first_file, first_task, tasks = 0, 0, {}, {}, {}
     for g, n in sorted(files_per_group.items()):
-        first[g], n_files = n_files, n_files + n
+        tasks[g] = max(1, min(n, -(-bytes_per_group.get(g, 0) // _TASK_BYTES)))
+        first_file[g], n_files = n_files, n_files + n
+        first_task[g], n_tasks = n_tasks, n_tasks + tasks[g]
 
-    # 3. One task per file; the header row sorts first in each file.
+    # 3. Each file is written by one task; the header row sorts first in it.
     lines = assigned.select("_grp", "_file", F.lit(1).alias("_ord"), F.col("_record").alias("value"))
     if header:
         counts = spark.createDataFrame(sorted(files_per_group.items()), "_grp string, n long")
         files = counts.select("_grp", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("_file"))
         lines = lines.unionByName(files.select("*", F.lit(0).alias("_ord"), F.lit(head).alias("value")))
+    task = _of_group(first_task) + F.floor(F.col("_file") * _of_group(tasks) / _of_group(files_per_group))
     out_root = fs.staging_sibling(dest if group_col is None else next(iter(dest_of.values())))
     try:
         (
-            lines.repartitionById(max(1, n_files), (_of_group(first) + F.col("_file")).cast("int"))
-            .sortWithinPartitions("_grp", "_file", "_ord")
-            .select("_grp", "_file", "value")
-            .write.partitionBy("_grp", "_file")
+            lines.select((_of_group(first_file) + F.col("_file")).alias("_id"), "_ord", "value", task.cast("int").alias("_task"))
+            .repartitionById(max(1, n_tasks), F.col("_task"))
+            .sortWithinPartitions("_id", "_ord")
+            .select("_id", "value")
+            .write.partitionBy("_id")
             .option("compression", "none")
             .option("maxRecordsPerFile", 0)
             .text(out_root)
         )
-        written = {}
-        for g in sorted(files_per_group):
-            group_dir = f"{out_root}/_grp={partition_text(g)}"
-            staged_dest = fs.staging_sibling(dest_of[g])
+        folders = [f.path for f in fs.list_dir(spark, out_root) if f.is_dir]
+        parts = {
+            int(f.path.rsplit("/", 2)[1].removeprefix("_id=")): f
+            for f in fs.list_folders(spark, folders)
+            if _is_data(f.path)
+        }
+        staged_dests = {g: fs.staging_sibling(dest_of[g]) for g in sorted(files_per_group)}
+        written, renames = {}, []
+        for g, staged_dest in staged_dests.items():
             fs.mkdirs(spark, staged_dest)
-            files = _flatten(spark, group_dir, staged_dest, extension, out_root)
+            written[g] = []
+            for k in range(files_per_group[g]):
+                # A file without header that no record starts in doesn't exist.
+                if (part := parts.get(first_file[g] + k)) is not None:
+                    name = f"part-{k:05d}.{extension}"
+                    renames.append((part.path, f"{staged_dest}/{name}"))
+                    written[g].append(CsvFile(name, f"{dest_of[g].rstrip('/')}/{name}", part.length))
+        fs.rename_files(spark, renames)
+        for g, staged_dest in staged_dests.items():
             fs.publish(spark, staged_dest, dest_of[g])
-            written[g] = [CsvFile(f.name, f"{dest_of[g].rstrip('/')}/{f.name}", f.bytes) for f in files]
     finally:
         fs.delete_own_staging(spark, out_root)
         if offsets_dir is not None:
@@ -346,22 +364,6 @@ def write_parallel_csv(df: DataFrame, dest: str, sep: str = ",", extension: str
     return files
 
 
-def _flatten(spark, group_dir: str, target: str, extension: str, staging_root: str) -> list[CsvFile]:
-    """Move ``_file=K/part-*`` of one group to ``<target>/part-KKKKK.<ext>``."""
-    out = []
-    for sub in fs.list_dir(spark, group_dir):
-        if not sub.is_dir or "_file=" not in sub.path:
-            continue
-        k = int(sub.path.rstrip("/").rsplit("_file=", 1)[1])
-        parts = [f for f in fs.list_dir(spark, sub.path) if not f.is_dir and _is_data(f.path)]
-        for i, part in enumerate(parts):
-            suffix = "" if len(parts) == 1 else f"-{i:03d}"
-            name = f"part-{k:05d}{suffix}.{extension}"
-            fs.rename(spark, part.path, f"{target}/{name}")
-            out.append(CsvFile(name, f"{target}/{name}", part.length))
-    return sorted(out, key=lambda f: f.name)
-
-
 def _is_data(path: str) -> bool:
     name = path.rsplit("/", 1)[-1]
     return not (name.startswith("_") or name.startswith("."))

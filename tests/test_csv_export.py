@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dayport import fs
 from dayport.functions import csvtext
+from dayport.operators import export
 from dayport.operators.deliver import copy_file, deliver_folder, resume_folder
 from dayport.operators.export import (
     RecordTooLargeError,
@@ -311,3 +312,16 @@ def test_large_tables_get_more_writers(spark):
     assert at_least(spark.range(9).repartition(12), 4).rdd.getNumPartitions() == 12
     assert at_least(spark.range(9).coalesce(1), 4).rdd.getNumPartitions() == 4
     assert at_least(spark.range(9).repartition(3), 4, per_split=4).rdd.getNumPartitions() == 12
+
+
+def test_small_files_share_a_task(spark, tmp_path, monkeypatch):
+    # Records are added up in many blocks, and files are written by far fewer tasks.
+    monkeypatch.setattr(export, "_BLOCK_BITS", 4)
+    tasks, deal = [], type(spark.range(1)).repartitionById
+    monkeypatch.setattr(type(spark.range(1)), "repartitionById", lambda df, n, by: tasks.append(n) or deal(df, n, by))
+    df = spark.range(600).selectExpr("id", "repeat('x', cast(id % 50 as int)) AS note").repartition(3)
+    files = write_capped_csv(df, str(tmp_path / "out"), max_file_bytes=500)
+    assert tasks == [1] and len(files) > 40
+    texts = [open(path, newline="").read() for path in _files(str(tmp_path / "out"))]
+    assert len(texts) == len(files) and all(t.startswith("id,note\n") and len(t) <= 500 for t in texts)
+    assert rows_of(read_csv_folder(spark, str(tmp_path / "out"), df.schema)) == rows_of(df)
