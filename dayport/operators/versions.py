@@ -125,13 +125,12 @@ class VersionedFolders:
         named = T.StructType([T.StructField("folder", T.StringType()), T.StructField("version", T.IntegerType())])
         if not paths:
             return self.spark.createDataFrame([], T.StructType(named.fields + schema.fields))
-        file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        # <folder>/version=<n>/<file>: taken from the end, as this is worked out for every row.
+        end = F.substring_index("_metadata.file_path", "/", -3)
+        folder = F.url_decode(F.replace(F.substring_index(end, "/", 1), F.lit("+"), F.lit("%2B")))
+        version = F.substring_index(F.substring_index(F.substring_index(end, "/", -2), "/", 1), "=", -1)
         rows = self.spark.read.schema(schema).parquet(*[escape_glob(p) for p in paths])
-        return rows.select(
-            F.regexp_extract(file, r"([^/]+)/version=\d+/[^/]+$", 1).alias("folder"),
-            F.regexp_extract(file, r"/version=(\d+)/[^/]+$", 1).cast("int").alias("version"),
-            "*",
-        )
+        return rows.select(folder.alias("folder"), version.cast("int").alias("version"), "*")
 
     def drop(self, versions: dict[str, list[int]]) -> None:
         """Delete versions that this run wrote and nobody sees."""

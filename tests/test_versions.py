@@ -113,3 +113,12 @@ def test_archiving_moves_whole_keys_once(spark, tmp_path, rows, monkeypatch):
     found = publishing.read_places(store, rows.schema)
     assert rows_of(found.drop("place")) == rows_of(rows)
     assert {(r.place, r.old) for r in found.select("place", (F.col("updated_at") < "2024-02-29 12:00:00").alias("old")).distinct().collect()} == {("archive", True), ("warehouse", False)}
+
+
+def test_folder_names_are_read_back_without_a_search_in_each_row(spark, tmp_path, rows, capsys):
+    store, name = VersionedFolders(spark, str(tmp_path)), "a b+c=%2F"
+    store.publish({name: store.write(rows, F.lit(name), [name])})
+    found = store.read(rows.schema)
+    assert [tuple(r) for r in found.select("folder", "version").distinct().collect()] == [(name, 1)]
+    found.explain()
+    assert "regexp" not in capsys.readouterr().out
