@@ -77,6 +77,12 @@ def list_dir(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(out, key=lambda f: f.path)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a folder; 0 if it doesn't exist."""
+    fs, jp = _fs(spark, path)
+    return int(fs.getContentSummary(jp).getLength()) if fs.exists(jp) else 0
+
+
 def list_folders(spark: SparkSession, paths: list[str]) -> list[FileInfo]:
     """Direct children of many folders, several listed at a time."""
     with ThreadPoolExecutor(16) as pool:

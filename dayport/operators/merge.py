@@ -1,13 +1,15 @@
 """Upsert into a current-state table: one row per key, the latest change wins.
 
 The table is kept merge-on-read: a folded ``base`` plus one ``delta`` per
-merge.  A merge reduces its changes to one row per key (``max_by``, combined
+merge.  A merge reduces its changes to one row per key (``max``, combined
 map-side) and writes them as a delta named by its label -- the day or the
 micro-batch -- so its cost follows the size of the changes, not of the
 table, and merging the same label again replaces that delta (idempotent).
 Reading reduces base and deltas by key in one partially-aggregated shuffle.
 Folding rewrites the base from that reduction and retires the folded deltas;
-a reader between the two steps still sees the same current state.
+a reader between the two steps still sees the same current state.  A fold may be
+put off while the deltas are smaller than the base (:func:`fold_due`), so that
+a growing table isn't rewritten over and over for few changes.
 
 Ordering: per key the greatest row by the ordering columns, NULL lowest,
 with the whole row as a final tie-break so the result is deterministic.
@@ -36,12 +38,8 @@ def rank_of(order_cols: list[str], columns: list[str]) -> Column:
 
 def latest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
     """One row per key: the greatest by ``order_cols`` (NULLs lowest)."""
-    cols = df.columns
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]), rank_of(order_cols, cols)).alias("_r"))
-        .select("_r.*")
-    )
+    # The rank ends in the row itself, so each row is shuffled once.
+    return df.groupBy(key).agg(F.max(rank_of(order_cols, df.columns)).alias("_r")).select("_r._row.*")
 
 
 def _deltas(spark: SparkSession, table: str) -> list[str]:
@@ -119,6 +117,12 @@ def read_current(spark: SparkSession, table: str, schema: T.StructType, key: str
     return latest_per_key(rows, key, order_cols)
 
 
+def fold_due(spark: SparkSession, table: str) -> bool:
+    """Whether the deltas hold at least as many bytes as the base."""
+    root = table.rstrip("/")
+    return sum(fs.size_of(spark, d) for d in _deltas(spark, table)) >= fs.size_of(spark, f"{root}/{BASE}")
+
+
 def fold(
     spark: SparkSession,
     table: str,

@@ -8,8 +8,8 @@ Each merge writes only that day's changes (merge-on-read, see
 mirror; re-applying a day replaces its own delta and changes nothing.  A
 run over many days scans the source once: all days' slices are written in
 one pass and then merged day by day, in order, by renaming each day's
-folder into place.  The mirror is folded every ``fold_every`` days and at
-the end of the run.
+folder into place.  The mirror is folded at the end of the run, and every
+``fold_every`` days if by then the new days hold as much as the base.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dayport import fs
 from dayport.functions.days import day_range, day_slice
-from dayport.operators.merge import adopt_delta, fold, read_current, write_delta
+from dayport.operators.merge import adopt_delta, fold, fold_due, read_current, write_delta
 from dayport.session import new_run_dir, pin_utc, read_table
 
 KEY = "booking_id"
@@ -75,7 +75,7 @@ def merge_days(spark: SparkSession, mirror: str, source: DataFrame, days: list[d
             folder = f"{stage}/_day={day.isoformat()}"
             if fs.exists(spark, folder):
                 adopt_delta(spark, mirror, folder, f"day={day.isoformat()}", own)
-            if i % fold_every == 0:
+            if i % fold_every == 0 and fold_due(spark, mirror):
                 fold(spark, mirror, source.schema, KEY, ORDER, own)
     finally:
         fs.delete_own_staging(spark, stage)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dayport.operators.versions import VersionedFolders
-from dayport.plans import publishing
+from dayport.plans import mirror, publishing
 
 from conftest import rows_of
 
@@ -122,3 +122,19 @@ def test_folder_names_are_read_back_without_a_search_in_each_row(spark, tmp_path
     assert [tuple(r) for r in found.select("folder", "version").distinct().collect()] == [(name, 1)]
     found.explain()
     assert "regexp" not in capsys.readouterr().out
+
+
+def test_a_large_base_is_not_rewritten_for_few_changes(spark, tmp_path, monkeypatch):
+    folds, fold = [], mirror.fold
+    monkeypatch.setattr(mirror, "fold", lambda *a: folds.append(a) or fold(*a))
+    day = F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 8).cast("int")).cast("timestamp_ntz")
+    source = spark.range(16_000).select(
+        (F.col("id") % 15_000).alias("booking_id"), day.alias("updated_at"), day.alias("loaded_at"), F.rand(1).alias("amount")
+    )
+    table = str(tmp_path / "mirror")
+    mirror.merge_days(spark, table, source, publishing.days_of(source, "updated_at"), fold_every=1)
+    assert 1 <= len(folds) <= 4
+    found = mirror.read_mirror(spark, table, source.schema)
+    assert found.count() == 15_000
+    latest = source.groupBy("booking_id").agg(F.max("updated_at"))
+    assert rows_of(found.select("booking_id", "updated_at")) == rows_of(latest)
