@@ -11,7 +11,7 @@ A failure is any attempt whose outcome is not ``ok`` (lost attempts too).
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayport.session import pin_utc, read_table
+from dayport.session import new_run_dir, pin_utc, read_table
 
 NUMERIC = ["log_size", "hour", "weekday", "retry_no", "prior_failures", "path_writers", "age_hours"]
 
@@ -76,8 +76,11 @@ def train_and_score(attempts: DataFrame, objects: DataFrame, holdout: float = 0.
     """Fit on older attempts; score the newest.  Returns (scores, held-out AUC)."""
     feats = attempt_features(attempts, objects).withColumn("_t", F.unix_seconds("started_at").cast("double"))
     train, test = split_by_time(feats, holdout)
-    model = _pipeline().fit(train)
-    scored = model.transform(test)
+    # A fitted regression keeps a summary that refers to the session, which can't be sent to tasks once
+    # the session has observed a write; a model read back from its files has none.
+    saved = new_run_dir(attempts.sparkSession, "failure-model")
+    _pipeline().fit(train).write().save(saved)
+    scored = PipelineModel.load(saved).transform(test)
     auc = BinaryClassificationEvaluator(labelCol="failed", rawPredictionCol="rawPrediction").evaluate(scored)
     out = scored.select(
         "attempt_id",

@@ -8,6 +8,7 @@ import math
 import os
 
 import pandas as pd
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from dayport.plans import approx, csvjobs, failure_model, loads, quality
@@ -130,6 +131,13 @@ def test_failure_model_not_worse_than_base_rate(spark, tables_small, tables):
     assert 0.0 <= auc <= 1.0
 
 
+def test_failure_model_scores_after_an_observed_write(spark, tables_small):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 3
+    assert failure_model.delivery_failure_model(spark, tables_small).count() > 0
+
+
 def test_listing_prefixes_are_literal_at_larger_scale(spark, tables):
     import duckdb
 
